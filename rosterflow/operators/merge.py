@@ -44,6 +44,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.keys import normalize_key
 from rosterflow.operators.enrich import RECORD_FIELDS
 from rosterflow.operators.ranking import DEFAULT_BUCKET_WIDTH, prefix_aggregate, rank_within
+from rosterflow.session import materialize
 
 # Sheet header of each record field.
 FIELD_HEADERS = {
@@ -168,17 +169,19 @@ class MergeResult:
 def plan_targets(records: DataFrame, roster: DataFrame,
                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> tuple[DataFrame, DataFrame]:
     """Decide the target row of every record; returns (targets, created)."""
-    rec = match_flags(records)
-    keyed = roster_with_keys(roster)
+    rec = materialize(match_flags(records))
+    keyed = materialize(roster_with_keys(roster))
 
     # 1. Email records: existing rows first, else one new row per key.
-    email_recs = rec.where(F.col("can_email")).join(existing_email_rows(keyed), [*SHEET, "email_key"], "left")
+    email_recs = materialize(
+        rec.where(F.col("can_email")).join(existing_email_rows(keyed), [*SHEET, "email_key"], "left"))
     email_hit = email_recs.where(F.col("existing_pos").isNotNull())
     email_new = email_recs.where(F.col("existing_pos").isNull())
-    email_groups = (email_new.groupBy(*SHEET, "email_key")
-                    .agg(F.min("seq").alias("created_seq"),
-                         F.min_by(F.col("full_name"), F.when(F.col("full_name").isNotNull(), F.col("seq"))).alias("name"),
-                         F.min(F.when(F.col("full_name").isNotNull(), F.col("seq"))).alias("since")))
+    email_groups = materialize(
+        email_new.groupBy(*SHEET, "email_key")
+        .agg(F.min("seq").alias("created_seq"),
+             F.min_by(F.col("full_name"), F.when(F.col("full_name").isNotNull(), F.col("seq"))).alias("name"),
+             F.min(F.when(F.col("full_name").isNotNull(), F.col("seq"))).alias("since")))
 
     # Records with an email that cannot be matched, and name-less records
     # without an email, each create their own row (unless they carry nothing).
@@ -204,24 +207,25 @@ def plan_targets(records: DataFrame, roster: DataFrame,
     named_keyless = (keyless_email.where(F.col("full_name").isNotNull())
                      .select(*SHEET, normalize_key("full_name").alias("name_key"), F.col("seq").alias("since"),
                              F.lit(None).cast("long").alias("row_pos"), F.col("seq").alias("created_seq")))
-    named = (named_before.unionByName(named_by_fill).unionByName(named_new_email)
-             .unionByName(named_keyless).where(F.col("name_key").isNotNull()))
+    named = materialize(named_before.unionByName(named_by_fill).unionByName(named_new_email)
+                        .unionByName(named_keyless).where(F.col("name_key").isNotNull()))
 
     # 3. Per name, the earliest name-only record creates a row if no row had
     #    that name before it.
     name_recs = rec.where(F.col("can_name"))
     first_by_name = name_recs.groupBy(*SHEET, "name_key").agg(F.min("seq").alias("first_seq"))
     earliest_named = named.groupBy(*SHEET, "name_key").agg(F.min("since").alias("min_since"))
-    name_creators = (first_by_name.join(earliest_named, [*SHEET, "name_key"], "left")
-                     .where(F.col("min_since").isNull() | (F.col("min_since") > F.col("first_seq")))
-                     .select(*SHEET, "name_key", F.col("first_seq").alias("created_seq")))
+    name_creators = materialize(
+        first_by_name.join(earliest_named, [*SHEET, "name_key"], "left")
+        .where(F.col("min_since").isNull() | (F.col("min_since") > F.col("first_seq")))
+        .select(*SHEET, "name_key", F.col("first_seq").alias("created_seq")))
 
     # 4. Place all created rows.
     creators = (email_groups.select(*SHEET, "created_seq")
                 .unionByName(keyless_email.select(*SHEET, F.col("seq").alias("created_seq")))
                 .unionByName(keyless_plain.select(*SHEET, F.col("seq").alias("created_seq")))
                 .unionByName(name_creators.select(*SHEET, "created_seq")))
-    created = place_created_rows(creators, keyed, bucket_width)
+    created = materialize(place_created_rows(creators, keyed, bucket_width))
 
     # 5. Other name-only records: running minimum of positions of rows that
     #    had the name strictly before the record.
@@ -256,7 +260,7 @@ def plan_targets(records: DataFrame, roster: DataFrame,
                      .select(F.col("created_seq").alias("seq"), *SHEET, "row_pos", F.lit(True).alias("created")))
         .unionByName(name_targets.select("seq", *SHEET, "row_pos", F.lit(False).alias("created")))
     )
-    return targets, created
+    return materialize(targets), created
 
 
 def fold_records(records: DataFrame, targets: DataFrame) -> DataFrame:
@@ -281,6 +285,6 @@ def roster_merge(records: DataFrame, roster: DataFrame,
                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> MergeResult:
     """Merge prepared, conformed records into the roster (see module doc)."""
     targets, created = plan_targets(records, roster, bucket_width)
-    folded = fold_records(records, targets)
+    folded = materialize(fold_records(records, targets))
     merged = apply_fold(roster, folded)
     return MergeResult(targets=targets, created=created, folded=folded, merged=merged)

@@ -35,6 +35,11 @@ def prepare_batch(enrollments: DataFrame, users: DataFrame, grants: DataFrame,
         "seq", "student_name_0", "student_name_1", "contact_key", "email", "email_key", "name_key",
         "program", "session", "workbook", "headers")
     incoming = enrich(ok, users, grants).withColumn("has_email", F.col("email").isNotNull())
-    records = conform_to_headers(incoming).select(
+    return PreparedBatch(routed=routed, incoming=incoming, records=records_from(incoming),
+                         rejects=rejected_rows(routed))
+
+
+def records_from(incoming: DataFrame) -> DataFrame:
+    """Merge input: incoming records conformed to their sheet's headers."""
+    return conform_to_headers(incoming).select(
         "seq", "program", "session", "headers", "has_email", "email_key", "name_key", *RECORD_FIELDS)
-    return PreparedBatch(routed=routed, incoming=incoming, records=records, rejects=rejected_rows(routed))

@@ -102,3 +102,19 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan:
+    without it every branch would repeat the work, and the plan tree grows
+    with each reuse.  Unlike ``checkpoint()``, which computes the data a
+    second time to save it, the rows are computed once.  The files live on
+    shared storage, so a lost executor does not lose them.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    path = f"{root}/rosterflow-stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
