@@ -122,3 +122,54 @@ def weekly_window_distribute(spark: SparkSession, folder: str, as_of: dt.datetim
     ds.distribute(spark, week, t[tb.USERS], t[tb.GRANTS], t[tb.PROGRAMS], t[tb.SHEETS], store,
                   weekly_run_id(as_of))
     return st.read_roster(spark, store.roster)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def _report_store(spark: SparkSession, folder: str, kind: str, job: str) -> DataFrame:
+    from rosterflow.plans.reports import report_extract
+
+    pages = tb.read_table(spark, folder, tb.PAGES)
+    # Phone numbers keep their leading zeros: they are never made numeric.
+    extract = report_extract(pages, kind, exclude_from_inference=("custom_fields_phone_number",))
+    path = new_work_dir(spark, job) + "/store"
+    store_extract_runs(spark, extract, path)
+    return st.read_store(spark, path)
+
+
+def ingest_enrollment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored enrollment report pages -> typed rows -> the raw enrollment store."""
+    return _report_store(spark, folder, "enrollments", "ingest_enrollments")
+
+
+def ingest_user_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored user report pages -> typed profile rows -> the raw user store."""
+    return _report_store(spark, folder, "users", "ingest_users")
+
+
+def pages_to_rosters(spark: SparkSession, folder: str) -> DataFrame:
+    """The full run: extract both reports from stored pages, store them, and
+    distribute this batch of enrollments against every stored user."""
+    from rosterflow.plans.reports import report_extract
+
+    t = _inputs(spark, folder)
+    pages = tb.read_table(spark, folder, tb.PAGES)
+    root = new_work_dir(spark, "pages_to_rosters")
+    keep_text = ("custom_fields_phone_number",)
+    enrollments = report_extract(pages, "enrollments", keep_text)
+    users = report_extract(pages, "users", keep_text)
+    # Pages continue the stored user report: their store order follows it.
+    base = t[tb.USERS].agg(F.max("seq")).first()[0] or 0
+    users = users.withColumn("seq", F.col("seq") + F.lit(base))
+    store_extract_runs(spark, enrollments, root + "/raw_enrollments")
+    store_extract_runs(spark, t[tb.USERS], root + "/raw_users")
+    store_extract_runs(spark, users, root + "/raw_users")
+    all_users = st.read_store(spark, root + "/raw_users")
+    for c in ["custom_fields_organization", "custom_fields_title", "custom_fields_phone_number",
+              "custom_fields_mailing_address", "custom_fields_indigenous_self_declaration"]:
+        if c not in all_users.columns:
+            all_users = all_users.withColumn(c, F.lit(None).cast("string"))
+    store = ds.create_store(spark, root + "/rosters", t[tb.ROSTER])
+    ds.distribute(spark, enrollments, all_users, t[tb.GRANTS], t[tb.PROGRAMS], t[tb.SHEETS], store, "pages-run")
+    return st.read_roster(spark, store.roster)
