@@ -122,5 +122,6 @@ def report_extract(pages: DataFrame, kind: str, exclude_from_inference: tuple[st
                             ["seq", "run_id", "page_no", "row_no", "extracted_at"], labels)
     table = materialize(table)
     candidates = [column_name(c) for c in labels if column_name(c) not in exclude_from_inference]
-    types = {r.column_name: r.inferred_type for r in infer_numeric_types(table, candidates).collect()}
+    types = ({r.column_name: r.inferred_type for r in infer_numeric_types(table, candidates).collect()}
+             if candidates else {})
     return apply_numeric_types(table, types)
