@@ -256,7 +256,7 @@ WITH ordered AS (
   WINDOW w AS (PARTITION BY student_name_1, account_name, product_name_0, product_name_1, enrolled_at
                ORDER BY seq))
 SELECT min(seq) AS first_seq, student_name_1, product_name_1, enrolled_at,
-       arg_min(status, seq) AS first_status, arg_max(status, seq) AS last_status,
+       arg_min_null(status, seq) AS first_status, arg_max_null(status, seq) AS last_status,
        sum(CASE WHEN rn > 1 AND prev IS DISTINCT FROM status THEN 1 ELSE 0 END)::BIGINT AS changes
 FROM ordered
 GROUP BY student_name_1, account_name, product_name_0, product_name_1, enrolled_at
@@ -353,7 +353,7 @@ def grants_without_enrollment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 GRANTS_WITHOUT_ENROLLMENT_SQL = f"""
-SELECT email_key, max(row_no) AS row_no, arg_max(grant_amount, row_no) AS grant_amount, count(*) AS rows
+SELECT email_key, max(row_no) AS row_no, arg_max_null(grant_amount, row_no) AS grant_amount, count(*) AS rows
 FROM (SELECT {NORM('email')} AS email_key, row_no, grant_amount FROM grant_awards WHERE email IS NOT NULL) g
 WHERE NOT EXISTS (SELECT 1 FROM enrollment_extracts e WHERE {NORM(EMAIL_OF('e.student_name_1'))} = g.email_key)
 GROUP BY email_key
