@@ -375,7 +375,10 @@ def merge_fill_blanks(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_non_null_per_identity(spark: SparkSession, folder: str) -> DataFrame:
     """All records of one email on one sheet folded to the earliest non-NULL values."""
-    recs = _batch(spark, folder).records.where(F.col("email_key").isNotNull() & (F.col("email_key") != F.lit("")))
+    # The key is the record's email as it would be written: NULL where the
+    # sheet has no email header.
+    recs = _batch(spark, folder).records.withColumn("email_key", normalize_key("email"))
+    recs = recs.where(F.col("email_key").isNotNull() & (F.col("email_key") != F.lit("")))
     return (recs.groupBy("program", "session", "email_key")
             .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("records"),
                  *mg.first_non_null(en.RECORD_FIELDS)))
@@ -415,3 +418,88 @@ def sheet_header_audit(spark: SparkSession, folder: str) -> DataFrame:
         wanted, lambda w: normalize_key(h) == normalize_key(w)))
     return (sheets.select("program", "session", missing.alias("missing"), near.alias("near_miss"))
             .where(F.size("missing") > 0))
+
+
+# ---------------------------------------------------------------- DuckDB statements of the roster queries
+
+_ROUTED_RECORDS_SQL = f"""
+(SELECT r.*, s.headers FROM ({ENRICH_ENROLLMENTS_SQL}) r
+ JOIN program_catalog c ON c.program = r.program
+ JOIN (SELECT DISTINCT program, session, headers FROM roster_sheets) s
+   ON s.program = r.program AND s.session = r.session)
+"""
+
+_CONFORMED_SQL = f"""
+(SELECT seq, program, session,
+        CASE WHEN list_contains(headers, 'Full Name') THEN full_name END AS full_name,
+        CASE WHEN list_contains(headers, 'Email Address') THEN email END AS email,
+        CASE WHEN list_contains(headers, 'Organization') THEN organization END AS organization,
+        CASE WHEN list_contains(headers, 'Title') THEN title END AS title,
+        CASE WHEN list_contains(headers, 'Phone Number') THEN phone END AS phone,
+        CASE WHEN list_contains(headers, 'Mailing Address') THEN mailing_address END AS mailing_address,
+        CASE WHEN list_contains(headers, 'Self-Identify as Indigenous?') THEN self_declared END AS self_declared,
+        CASE WHEN list_contains(headers, 'Received FSG?') THEN received_grant END AS received_grant,
+        CASE WHEN list_contains(headers, 'Grant Amount Received') THEN grant_amount END AS grant_amount
+ FROM {_ROUTED_RECORDS_SQL})
+"""
+
+CONFORM_TO_HEADERS_SQL = f"SELECT * FROM {_CONFORMED_SQL}"
+
+FIRST_NON_NULL_PER_IDENTITY_SQL = f"""
+SELECT program, session, {NORM('email')} AS email_key, min(seq) AS first_seq, count(*) AS records,
+       arg_min(full_name, seq) AS full_name, arg_min(email, seq) AS email,
+       arg_min(organization, seq) AS organization, arg_min(title, seq) AS title,
+       arg_min(phone, seq) AS phone, arg_min(mailing_address, seq) AS mailing_address,
+       arg_min(self_declared, seq) AS self_declared, arg_min(received_grant, seq) AS received_grant,
+       arg_min(grant_amount, seq) AS grant_amount
+FROM {_CONFORMED_SQL}
+WHERE nullif({NORM('email')}, '') IS NOT NULL
+GROUP BY program, session, {NORM('email')}
+"""
+
+_ROUTED_ROWS_SQL = f"""
+(SELECT e.seq, {PROGRAM_OF('e.account_name')} AS program, {SESSION_OF('e.product_name_0')} AS session,
+        {EMAIL_OF('e.student_name_1')} AS email, e.student_name_0, s.headers
+ FROM enrollment_extracts e
+ JOIN program_catalog c ON c.program = {PROGRAM_OF('e.account_name')}
+ JOIN (SELECT DISTINCT program, session, headers FROM roster_sheets) s
+   ON s.program = c.program AND s.session = {SESSION_OF('e.product_name_0')}
+ WHERE e.student_name_1 IS NOT NULL)
+"""
+
+MATCH_ROSTER_BY_EMAIL_SQL = f"""
+SELECT r.seq, r.program, r.session,
+       CASE WHEN list_contains(r.headers, 'Email Address') THEN
+         (SELECT min(x.row_pos) FROM roster_rows x
+          WHERE x.program = r.program AND x.session = r.session AND {NORM('x.email')} = {NORM('r.email')})
+       END AS target_row_pos
+FROM {_ROUTED_ROWS_SQL} r
+WHERE r.email IS NOT NULL AND {NORM('r.email')} <> ''
+"""
+
+MATCH_ROSTER_BY_NAME_SQL = f"""
+SELECT r.seq, r.program, r.session,
+       CASE WHEN list_contains(r.headers, 'Full Name') AND {NORM('r.student_name_0')} <> '' THEN
+         (SELECT min(x.row_pos) FROM roster_rows x
+          WHERE x.program = r.program AND x.session = r.session
+            AND {NORM('x.full_name')} = {NORM('r.student_name_0')})
+       END AS target_row_pos
+FROM {_ROUTED_ROWS_SQL} r
+WHERE r.email IS NULL
+"""
+
+ROSTER_FREE_SLOTS_SQL = """
+WITH r AS (
+  SELECT program, session, row_pos,
+         (full_name IS NOT NULL OR email IS NOT NULL OR organization IS NOT NULL OR title IS NOT NULL
+          OR phone IS NOT NULL OR mailing_address IS NOT NULL OR self_declared IS NOT NULL
+          OR received_grant IS NOT NULL OR grant_amount IS NOT NULL OR notes IS NOT NULL) AS nonempty
+  FROM roster_rows),
+last AS (SELECT program, session, max(row_pos) AS last_row FROM r GROUP BY program, session),
+positions AS (SELECT program, session, unnest(generate_series(3, last_row)) AS p FROM last WHERE last_row >= 3),
+free AS (SELECT q.* FROM positions q WHERE NOT EXISTS (
+  SELECT 1 FROM r WHERE r.program = q.program AND r.session = q.session AND r.row_pos = q.p AND r.nonempty)),
+runs AS (SELECT program, session, p, p - row_number() OVER (PARTITION BY program, session ORDER BY p) AS grp FROM free)
+SELECT program, session, min(p)::BIGINT AS first_pos, max(p)::BIGINT AS last_pos, count(*)::BIGINT AS slots
+FROM runs GROUP BY program, session, grp
+"""
