@@ -159,6 +159,11 @@ def pages_to_rosters(spark: SparkSession, folder: str) -> DataFrame:
     keep_text = ("custom_fields_phone_number",)
     enrollments = report_extract(pages, "enrollments", keep_text)
     users = report_extract(pages, "users", keep_text)
+    # Report pages carry no enrollment time; columns a report lacks are NULL.
+    for c, kind in [("account_name", "string"), ("product_name_0", "string"), ("product_name_1", "bigint"),
+                    ("status", "string"), ("enrolled_at", "timestamp")]:
+        if c not in enrollments.columns:
+            enrollments = enrollments.withColumn(c, F.lit(None).cast(kind))
     # Pages continue the stored user report: their store order follows it.
     base = t[tb.USERS].agg(F.max("seq")).first()[0] or 0
     users = users.withColumn("seq", F.col("seq") + F.lit(base))
