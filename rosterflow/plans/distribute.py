@@ -6,7 +6,7 @@ records and the rejects.  Outputs live under one store folder::
 
     <store>/roster/program=<p>/session=<s>/   the rosters
     <store>/history/run_id=<id>/              incoming values of routed records
-    <store>/rejects/run_id=<id>/              rejected rows with their reason
+    <store>/rejects/distribution_run_id=<id>/ rejected rows with their reason
     <store>/_staging/<id>/...                 a run's outputs before publishing
     <store>/_runs/<id>.<step>                 markers: staged, rosters, committed
 
@@ -32,6 +32,7 @@ from rosterflow.plans.batch import prepare_batch, records_from
 from rosterflow.sources import stores as st
 
 HISTORY_COLUMNS = ["seq", *RECORD_FIELDS, "workbook"]
+REJECT_RUN = "distribution_run_id"
 REJECT_COLUMNS = ["seq", "run_id", "student_name_0", "student_name_1", "account_name", "product_name_0",
                   "product_name_1", "status", "enrolled_at", "reason"]
 
@@ -111,7 +112,8 @@ def distribute(spark: SparkSession, enrollments: DataFrame, users: DataFrame, gr
         st.stage_roster(changed, stage_roster)
         (incoming.select(*HISTORY_COLUMNS).withColumn("run_id", F.lit(run_id))
          .write.mode("overwrite").parquet(stage_history))
-        (batch.rejects.withColumn("run_id", F.lit(run_id)).select(*REJECT_COLUMNS)
+        # Rejects keep the extract's run_id and carry the distribution run apart.
+        (batch.rejects.select(*REJECT_COLUMNS).withColumn(REJECT_RUN, F.lit(run_id))
          .write.mode("overwrite").parquet(stage_rejects))
         st.write_marker(spark, store.marker(run_id, "staged"))
 
@@ -119,7 +121,7 @@ def distribute(spark: SparkSession, enrollments: DataFrame, users: DataFrame, gr
         st.publish_roster(spark, stage_roster, store.roster)
         st.write_marker(spark, store.marker(run_id, "rosters"))
     st.publish_run_partition(spark.read.parquet(stage_history), store.history)
-    st.publish_run_partition(spark.read.parquet(stage_rejects), store.rejects)
+    st.publish_run_partition(spark.read.parquet(stage_rejects), store.rejects, by=REJECT_RUN)
     st.write_marker(spark, store.marker(run_id, "committed"))
     return True
 

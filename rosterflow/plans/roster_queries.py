@@ -503,3 +503,17 @@ runs AS (SELECT program, session, p, p - row_number() OVER (PARTITION BY program
 SELECT program, session, min(p)::BIGINT AS first_pos, max(p)::BIGINT AS last_pos, count(*)::BIGINT AS slots
 FROM runs GROUP BY program, session, grp
 """
+
+_RECORD_HEADER_LIST = ("['Full Name', 'Email Address', 'Organization', 'Title', 'Phone Number', "
+                       "'Received FSG?', 'Grant Amount Received']")
+
+SHEET_HEADER_AUDIT_SQL = f"""
+SELECT program, session, missing, near_miss FROM (
+  SELECT program, session,
+         list_filter({_RECORD_HEADER_LIST}, lambda h: NOT list_contains(headers, h)) AS missing,
+         list_filter(headers, lambda h: NOT list_contains({_RECORD_HEADER_LIST}, h)
+                     AND list_contains(list_transform({_RECORD_HEADER_LIST}, lambda w: {NORM('w')}), {NORM('h')}))
+           AS near_miss
+  FROM (SELECT DISTINCT program, session, headers FROM roster_sheets))
+WHERE len(missing) > 0
+"""

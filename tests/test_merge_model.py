@@ -115,9 +115,11 @@ def _frames(spark, roster, records):
     return rdf, cdf
 
 
-@pytest.mark.parametrize("bucket_width", [2])
-def test_merge_equals_sequential_model(spark, bucket_width):
-    rng = random.Random(7 + bucket_width)
+@pytest.mark.parametrize("bucket_width,partitions", [(2, 4), (3, 7)])
+def test_merge_equals_sequential_model(spark, bucket_width, partitions):
+    # Any bucket width and any number of shuffle partitions give the same rows.
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    rng = random.Random(7)
     roster, records = [], []
     for n in range(120):
         r, c = random_case(rng, f"P{n:03d}", n)

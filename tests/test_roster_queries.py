@@ -3,7 +3,7 @@ import pytest
 from conftest import assert_same_rows, duck_rows, table_folder
 from rosterflow.plans import roster_queries as rq
 
-CASES = ["conform_to_headers", "first_non_null_per_identity", "match_roster_by_email",
+CASES = ["conform_to_headers", "first_non_null_per_identity", "match_roster_by_email", "sheet_header_audit",
          "match_roster_by_name", "roster_free_slots"]
 
 
