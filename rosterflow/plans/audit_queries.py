@@ -76,20 +76,21 @@ def filter_status(spark: SparkSession, folder: str) -> DataFrame:
 FILTER_STATUS_SQL = "SELECT * FROM enrollment_extracts"
 
 
-def latest_extract_time(enrollments: DataFrame) -> dt.datetime:
-    return enrollments.agg(F.max("extracted_at")).first()[0]
+def latest_enrollment_time(enrollments: DataFrame) -> dt.datetime:
+    """The default "now" of a window: the latest enrollment seen (a one-row summary)."""
+    return enrollments.agg(F.max("enrolled_at")).first()[0]
 
 
 def filter_date_window(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrollments made in the week before the latest extract run."""
+    """Enrollments made in the week before the latest enrollment seen."""
     enrollments = _read(spark, folder, tb.ENROLLMENTS)
-    return fl.filter_date_window(enrollments, latest_extract_time(enrollments))
+    return fl.filter_date_window(enrollments, latest_enrollment_time(enrollments))
 
 
 FILTER_DATE_WINDOW_SQL = """
 SELECT * FROM enrollment_extracts
-WHERE enrolled_at >= (SELECT max(extracted_at) FROM enrollment_extracts) - INTERVAL 7 DAY
-  AND enrolled_at < (SELECT max(extracted_at) FROM enrollment_extracts)
+WHERE enrolled_at >= (SELECT max(enrolled_at) FROM enrollment_extracts) - INTERVAL 7 DAY
+  AND enrolled_at < (SELECT max(enrolled_at) FROM enrollment_extracts)
 """
 
 

@@ -110,11 +110,11 @@ def weekly_run_id(as_of: dt.datetime) -> str:
 def weekly_window_distribute(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
     """The scheduled run: enrollments of the week before ``as_of`` are stored
     and distributed under a run id named for the week, so a re-run resumes or
-    does nothing.  ``as_of`` defaults to the time of the latest extract."""
+    does nothing.  ``as_of`` defaults to the latest enrollment seen."""
     t = _inputs(spark, folder)
     enrollments = t[tb.ENROLLMENTS]
     if as_of is None:
-        as_of = enrollments.agg(F.max("extracted_at")).first()[0]
+        as_of = enrollments.agg(F.max("enrolled_at")).first()[0]
     week = filter_date_window(enrollments, as_of)
     root = new_work_dir(spark, "weekly")
     store_extract_runs(spark, week, root + "/raw_enrollments")
