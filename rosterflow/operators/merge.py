@@ -168,8 +168,12 @@ class MergeResult:
 
 def plan_targets(records: DataFrame, roster: DataFrame,
                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> tuple[DataFrame, DataFrame]:
-    """Decide the target row of every record; returns (targets, created)."""
-    rec = materialize(match_flags(records))
+    """Decide the target row of every record; returns (targets, created).
+
+    ``records`` should be a written (materialized) table: it feeds most
+    branches of the plan.
+    """
+    rec = match_flags(records)
     keyed = materialize(roster_with_keys(roster))
 
     # 1. Email records: existing rows first, else one new row per key.
@@ -284,6 +288,8 @@ def apply_fold(roster: DataFrame, folded: DataFrame) -> DataFrame:
 def roster_merge(records: DataFrame, roster: DataFrame,
                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> MergeResult:
     """Merge prepared, conformed records into the roster (see module doc)."""
+    # The records are read by every step: compute them once.
+    records = materialize(records)
     targets, created = plan_targets(records, roster, bucket_width)
     folded = materialize(fold_records(records, targets))
     merged = apply_fold(roster, folded)

@@ -29,6 +29,7 @@ from rosterflow.operators.enrich import RECORD_FIELDS
 from rosterflow.operators.ranking import DEFAULT_BUCKET_WIDTH
 from rosterflow.operators.validate import require_columns
 from rosterflow.plans.batch import prepare_batch, records_from
+from rosterflow.session import materialize
 from rosterflow.sources import stores as st
 
 HISTORY_COLUMNS = ["seq", *RECORD_FIELDS, "workbook"]
@@ -104,8 +105,8 @@ def distribute(spark: SparkSession, enrollments: DataFrame, users: DataFrame, gr
         roster = st.read_roster(spark, store.roster)
         batch = prepare_batch(enrollments, users, grants, programs, sheets)
         # The enriched records feed the history and several joins of the
-        # merge: cut their lineage once instead of re-running the lookups.
-        incoming = batch.incoming.checkpoint(eager=True)
+        # merge: write them once instead of re-running the lookups.
+        incoming = materialize(batch.incoming)
         records = records_from(incoming)
         result = mg.roster_merge(records, roster, bucket_width)
         changed = result.merged.join(changed_sheets(records, roster, result), ["program", "session"], "left_semi")
@@ -132,3 +133,28 @@ def read_history(spark: SparkSession, store: RosterStore) -> DataFrame:
 
 def read_rejects(spark: SparkSession, store: RosterStore) -> DataFrame:
     return spark.read.parquet(store.rejects)
+
+
+REJECT_REASONS = ["missing_contact", "unknown_program", "missing_sheet"]
+
+
+def run_summary(spark: SparkSession, store: RosterStore, enrollments: DataFrame) -> DataFrame:
+    """Per distribution run and extract run: rows routed, rows set aside per
+    reason, and workbooks reached, read back from the written history and
+    rejects.  ``enrollments`` maps a history row's ``seq`` to its extract run.
+    """
+    origin = enrollments.select("seq", F.col("run_id").alias("extract_run_id"))
+    routed = (read_history(spark, store).select(F.col("run_id").alias("distribution_run_id"), "seq", "workbook")
+              .join(origin, "seq", "left")
+              .groupBy("distribution_run_id", "extract_run_id")
+              .agg(F.count(F.lit(1)).alias("routed"), F.count_distinct("workbook").alias("workbooks")))
+    rejected = (read_rejects(spark, store)
+                .groupBy(REJECT_RUN, F.col("run_id").alias("extract_run_id"))
+                .agg(*[F.count(F.when(F.col("reason") == r, F.lit(1))).alias(r) for r in REJECT_REASONS])
+                .withColumnRenamed(REJECT_RUN, "distribution_run_id"))
+    zero = F.lit(0).cast("long")
+    return (routed.join(rejected, ["distribution_run_id", "extract_run_id"], "full_outer")
+            .select("distribution_run_id", "extract_run_id",
+                    F.coalesce("routed", zero).alias("routed"),
+                    *[F.coalesce(r, zero).alias(r) for r in REJECT_REASONS],
+                    F.coalesce("workbooks", zero).alias("workbooks")))

@@ -194,7 +194,7 @@ SELECT e.seq, {PROGRAM_OF('e.account_name')} AS program, {SESSION_OF('e.product_
 FROM enrollment_extracts e
 """
 
-_REASON_SQL = f"""
+REASON_SQL = f"""
 CASE WHEN e.student_name_1 IS NULL THEN 'missing_contact'
      WHEN NOT EXISTS (SELECT 1 FROM program_catalog c WHERE c.program = {PROGRAM_OF('e.account_name')})
           THEN 'unknown_program'
@@ -214,7 +214,7 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
 QUARANTINE_REJECTS_SQL = f"""
 SELECT * FROM (
   SELECT e.seq, e.run_id, e.student_name_0, e.student_name_1, e.account_name, e.product_name_0,
-         e.product_name_1, e.status, e.enrolled_at, {_REASON_SQL} AS reason
+         e.product_name_1, e.status, e.enrolled_at, {REASON_SQL} AS reason
   FROM enrollment_extracts e) WHERE reason IS NOT NULL
 """
 
@@ -231,7 +231,7 @@ REJECT_SUMMARY_SQL = f"""
 SELECT reason, program, count(*) AS rows,
        count(DISTINCT (student_name_0, student_name_1, account_name, product_name_0, product_name_1,
                        status, enrolled_at, coupon_code)) AS distinct_rows
-FROM (SELECT e.*, {PROGRAM_OF('e.account_name')} AS program, {_REASON_SQL} AS reason
+FROM (SELECT e.*, {PROGRAM_OF('e.account_name')} AS program, {REASON_SQL} AS reason
       FROM enrollment_extracts e) WHERE reason IS NOT NULL
 GROUP BY reason, program
 """

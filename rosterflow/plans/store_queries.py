@@ -91,6 +91,37 @@ def roster_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     return st.read_roster(spark, store.roster)
 
 
+SUMMARY_RUN = "summary-run"
+
+
+def distribute_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What one distribution run did to each extract run it read: rows routed,
+    rows set aside per reason and workbooks reached, from the written history
+    and rejects."""
+    store, t = _run(spark, folder, "batch_summary", run_id=SUMMARY_RUN)
+    return ds.run_summary(spark, store, t[tb.ENROLLMENTS])
+
+
+def _summary_sql() -> str:
+    from rosterflow.plans.roster_queries import REASON_SQL
+    from rosterflow.plans.sql_text import PROGRAM_OF
+
+    counts = ", ".join(f"count(*) FILTER (WHERE reason = '{r}') AS {r}" for r in ds.REJECT_REASONS)
+    return f"""
+SELECT '{SUMMARY_RUN}' AS distribution_run_id, run_id AS extract_run_id,
+       count(*) FILTER (WHERE reason IS NULL) AS routed, {counts},
+       count(DISTINCT workbook) FILTER (WHERE reason IS NULL) AS workbooks
+FROM (SELECT e.run_id, {REASON_SQL} AS reason,
+             (SELECT c.workbook FROM program_catalog c WHERE c.program = {PROGRAM_OF('e.account_name')}) AS workbook
+      FROM enrollment_extracts e)
+GROUP BY run_id
+"""
+
+
+# Every extract run of the batch, with what the run did to its rows.
+DISTRIBUTE_BATCH_SUMMARY_SQL = _summary_sql()
+
+
 def replay_raw_store(spark: SparkSession, folder: str) -> DataFrame:
     """Distribute every row of the de-duplicated raw enrollment store."""
     t = _inputs(spark, folder)

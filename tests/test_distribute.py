@@ -65,3 +65,27 @@ def test_missing_column_fails_before_writing(spark, run, tmp_path):
         ds.distribute(spark, t[tb.ENROLLMENTS].drop("account_name"), t[tb.USERS], t[tb.GRANTS],
                       t[tb.PROGRAMS], t[tb.SHEETS], store, "run-x")
     assert not st.path_exists(spark, store.history)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_batch_summary_matches_sql(spark, name):
+    from conftest import assert_same_rows, duck_rows
+    from rosterflow.plans import store_queries as sq
+
+    path = table_folder(name)
+    assert_same_rows(sq.distribute_batch_summary(spark, path), duck_rows(path, sq.DISTRIBUTE_BATCH_SUMMARY_SQL))
+
+
+def test_summary_keeps_runs_apart(spark, run):
+    _, t, store, _, _ = run
+    enrollments = t[tb.ENROLLMENTS]
+    first_extract = enrollments.agg(F.min("run_id")).first()[0]
+    again = enrollments.where(F.col("run_id") == first_extract)
+    assert ds.distribute(spark, again, t[tb.USERS], t[tb.GRANTS], t[tb.PROGRAMS], t[tb.SHEETS], store, "run-2")
+    summary = {(r.distribution_run_id, r.extract_run_id): r for r in
+               ds.run_summary(spark, store, enrollments).collect()}
+    assert {k[1] for k in summary if k[0] == "run-2"} == {first_extract}
+    second = summary[("run-2", first_extract)]
+    first = summary[("run-1", first_extract)]
+    assert second.routed + second.missing_contact + second.unknown_program + second.missing_sheet == again.count()
+    assert (second.routed, second.workbooks) == (first.routed, first.workbooks)
