@@ -8,29 +8,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.keys import program_code
+from rosterflow.operators.joins import checked_broadcast
 from rosterflow.operators.validate import KNOWN_STATUSES, check_statuses
 
 
-def catalog_codes(programs: DataFrame) -> list[str]:
-    """Program codes of the catalog (a small, fixed table)."""
-    return [r[0] for r in programs.select("program").distinct().collect()]
+def unknown_codes(programs: DataFrame, codes: list[str]) -> list[str]:
+    """The chosen codes that the catalog does not hold.
+
+    Only the rows of the chosen codes are brought to the driver, so the
+    check is bounded by the length of ``codes``, not by the catalog.
+    """
+    found = {r[0] for r in programs.where(F.col("program").isin(list(codes)))
+             .select("program").distinct().collect()}
+    return [c for c in codes if c not in found]
 
 
 def filter_programs(enrollments: DataFrame, programs: DataFrame, codes: list[str] | None = None,
                     account: str = "account_name") -> DataFrame:
     """Rows of chosen programs: the label starts with '<CODE> - '.
 
-    The default is every catalog code; an unknown code is refused before any
-    row is read.  Course names and unknown codes do not pass.
+    The default is every catalog code, applied as a semi-join with the
+    catalog; an unknown chosen code is refused before any row is read.
+    Course names and unknown codes do not pass.
     """
-    known = catalog_codes(programs)
-    chosen = known if codes is None else list(codes)
-    unknown = [c for c in chosen if c not in known]
-    if unknown:
-        raise ValueError(f"unknown program codes: {unknown}")
     label = F.col(account)
     code = program_code(label)
-    return enrollments.where(code.isin(chosen) & label.startswith(F.concat(code, F.lit(" - "))))
+    labelled = label.startswith(F.concat(code, F.lit(" - ")))
+    if codes is None:
+        catalog = checked_broadcast(programs.select(F.col("program").alias("_f_code")).distinct())
+        return (enrollments.join(catalog, code == F.col("_f_code"), "left_semi")
+                .where(labelled))
+    unknown = unknown_codes(programs, codes)
+    if unknown:
+        raise ValueError(f"unknown program codes: {unknown}")
+    return enrollments.where(code.isin(list(codes)) & labelled)
 
 
 def filter_status(enrollments: DataFrame, statuses=None, column: str = "status") -> DataFrame:

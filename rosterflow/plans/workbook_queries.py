@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterflow.functions.names import workbook_path_basename
+from rosterflow.operators.joins import checked_broadcast
 from rosterflow.operators.merge import FIELD_HEADERS, ROSTER_VALUES
+from rosterflow.operators.ranking import DEFAULT_BUCKET_WIDTH, rank_within
 from rosterflow.operators.route import sheet_registry as roster_sheet_registry
+from rosterflow.plans.store_queries import data_columns
 from rosterflow.sources import tables as tb
+from rosterflow.sources import stores as st
 from rosterflow.sources import workbooks as wb
 
 # Grants sheet headers, and the roster headers read back from archived sheets.
@@ -43,7 +47,7 @@ def roster_workbook_scan(spark: SparkSession, folder: str) -> DataFrame:
     cells = wb.read_cells(_files(spark, folder, "roster"))
     table = wb.sheet_table(cells, 2, ROSTER_TEXT_HEADERS, {"grant_amount": FIELD_HEADERS["grant_amount"]})
     programs = tb.read_table(spark, folder, tb.PROGRAMS).select("program", F.col("workbook").alias("_book"))
-    with_program = table.join(F.broadcast(programs), workbook_path_basename(F.col("path")) == F.col("_book"), "left")
+    with_program = table.join(checked_broadcast(programs), workbook_path_basename(F.col("path")) == F.col("_book"), "left")
     return with_program.select("path", F.col("sheet").alias("session"), F.col("row").alias("row_pos"), "program",
                                "full_name", "email", "organization", "title", "phone", "received_grant",
                                "grant_amount", "notes")
@@ -79,6 +83,19 @@ def _pack(pdf: pd.DataFrame) -> pd.DataFrame:
                          "sheets": [len(pdf)], "content": [content]})
 
 
+def check_sheet_sizes(rows: DataFrame) -> None:
+    """Refuse a roster whose positions do not fit on one worksheet.
+
+    A worksheet holds at most ``MAX_SHEET_ROWS`` rows, so a sheet that passes
+    is a bounded group for the one task that renders it.
+    """
+    too_big = (rows.groupBy("program", "session").agg(F.max("row_pos").alias("last"))
+               .where(F.col("last") > F.lit(wb.MAX_SHEET_ROWS)).limit(5).collect())
+    if too_big:
+        raise ValueError(f"roster sheets beyond {wb.MAX_SHEET_ROWS} rows: "
+                         f"{[(r.program, r.session, r.last) for r in too_big]}")
+
+
 def export_rosters(roster: DataFrame, sheets: DataFrame, programs: DataFrame) -> DataFrame:
     """One workbook per program with one sheet per session (values only).
 
@@ -87,6 +104,7 @@ def export_rosters(roster: DataFrame, sheets: DataFrame, programs: DataFrame) ->
     """
     registry = roster_sheet_registry(sheets)
     rows = roster.select("program", "session", "row_pos", *ROSTER_VALUES)
+    check_sheet_sizes(rows)
     per_sheet = registry.join(rows, ["program", "session"], "left")
     rendered = per_sheet.groupBy("program", "session").applyInPandas(_render_sheet, SHEET_XML)
     books = rendered.join(programs.select("program", "workbook"), "program")
@@ -97,3 +115,68 @@ def workbook_export(spark: SparkSession, folder: str) -> DataFrame:
     """Roster workbooks as files: program, workbook name, sheet count, content."""
     return export_rosters(tb.read_table(spark, folder, tb.ROSTER), tb.read_table(spark, folder, tb.SHEETS),
                           tb.read_table(spark, folder, tb.PROGRAMS))
+
+
+FLAT_FILE = T.StructType([T.StructField("name", T.StringType()), T.StructField("part", T.IntegerType()),
+                          T.StructField("rows", T.IntegerType()), T.StructField("content", T.BinaryType())])
+
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def export_flat(table: DataFrame, name: str, order: str, rows_per_part: int = wb.MAX_SHEET_ROWS - 1,
+                bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Deliver a table as flat workbooks: one sheet, header on row one, rows by ``order``.
+
+    ``order`` is a unique numeric column (the store order).  Rows are
+    numbered with a range-split running count, so no task sorts the whole
+    table, and cut into parts of at most ``rows_per_part`` rows; each part
+    is rendered by one task into its own workbook ``<name>-<part>.xlsx``
+    (part numbers from 1).
+    """
+    if not 1 <= rows_per_part <= wb.MAX_SHEET_ROWS - 1:
+        raise ValueError(f"a part holds 1 to {wb.MAX_SHEET_ROWS - 1} rows")
+    columns = table.columns
+    integral = {f.name for f in table.schema.fields if isinstance(f.dataType, _INTEGRAL)}
+    numbered = rank_within(table, [], order, "_rank", bucket_width)
+    parted = numbered.select(
+        *columns,
+        (F.floor((F.col("_rank") - 1) / F.lit(rows_per_part)) + 1).cast("int").alias("_part"),
+        ((F.col("_rank") - 1) % F.lit(rows_per_part) + 2).cast("long").alias("_row"))
+    # Text and numbers only: other values are written as their text.
+    texts = [F.col(c).cast("string").alias(c)
+             if not isinstance(table.schema[c].dataType, (*_INTEGRAL, T.FloatType, T.DoubleType, T.StringType))
+             else F.col(c) for c in columns]
+    parted = parted.select(*texts, "_part", "_row")
+
+    def render(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_row")
+        rows = []
+        for rec in pdf.to_dict("records"):
+            values = []
+            for c in columns:
+                v = rec[c]
+                if c in integral and isinstance(v, float) and not pd.isna(v):
+                    v = int(v)
+                values.append(v)
+            rows.append((int(rec["_row"]), *values))
+        part = int(pdf["_part"].iloc[0])
+        content = wb.pack_workbook([(name[:31], wb.render_sheet_xml(columns, rows))])
+        return pd.DataFrame({"name": [f"{name}-{part:05d}.xlsx"], "part": [part], "rows": [len(rows)],
+                             "content": [content]})
+
+    return parted.groupBy("_part").applyInPandas(render, FLAT_FILE)
+
+
+def store_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw enrollment and user stores as flat workbooks, in store order."""
+    parts = []
+    for name, table in (("raw_enrollments", tb.ENROLLMENTS), ("raw_users", tb.USERS)):
+        extracts = tb.read_table(spark, folder, table)
+        store = st.dedup_keep_first(extracts, data_columns(extracts))
+        parts.append(export_flat(store, name, "seq"))
+    return parts[0].unionByName(parts[1])
+
+
+def roster_sheet_registry_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheets of archived roster workbooks: path, session and headers, empty sheets included."""
+    return roster_workbook_sheets(spark, folder)

@@ -1,9 +1,18 @@
 """Workbooks: what is written reads back the same."""
 
+import io
+import xml.etree.ElementTree as ET
+import zipfile
+
 import pytest
+from conftest import table_folder
 from pyspark.sql import functions as F
 
-from rosterflow.plans.workbook_queries import export_rosters
+from rosterflow.plans.store_queries import data_columns
+from rosterflow.plans.workbook_queries import (export_flat, export_rosters, roster_sheet_registry_scan,
+                                               roster_workbook_scan, store_workbook_export)
+from rosterflow.sources import stores as st
+from rosterflow.sources import tables as tb
 from rosterflow.sources import workbooks as wb
 
 
@@ -40,3 +49,66 @@ def test_not_a_workbook_fails_clearly(spark):
     bad = spark.createDataFrame([(1, "notes.txt", b"plain text")], "file_id long, path string, content binary")
     with pytest.raises(Exception, match="not a workbook"):
         wb.read_cells(bad).collect()
+
+
+def _cell_values(spark, files):
+    """(file name, row, col) -> value of every cell of exported files."""
+    content = spark.createDataFrame([(i, f.name, f.content) for i, f in enumerate(files)],
+                                    "file_id long, path string, content binary")
+    out = {}
+    for c in wb.read_cells(content).where(F.col("row") > 0).collect():
+        out[(c.path, c.row, c.col)] = c.text if c.is_text else c.number
+    return out
+
+
+def test_flat_export_parts_round_trip(spark):
+    rows = [(1, "Ada", 7, 1.5, None), (2, None, None, None, "x"), (3, "a <b> & 'c'", 0, -2.25, "  spaced  "),
+            (5, "", 12, None, None), (8, "last", 3, 0.0, "z")]
+    table = spark.createDataFrame(rows, "seq long, name string, count int, amount double, note string")
+    files = sorted(export_flat(table, "store", "seq", rows_per_part=2).collect(), key=lambda f: f.part)
+    assert [(f.name, f.part, f.rows) for f in files] == [
+        ("store-00001.xlsx", 1, 2), ("store-00002.xlsx", 2, 2), ("store-00003.xlsx", 3, 1)]
+    cells = _cell_values(spark, files)
+    for f in files:
+        assert [cells.get((f.name, 1, i)) for i in range(1, 6)] == ["seq", "name", "count", "amount", "note"]
+    got = []
+    for f in files:
+        for r in range(2, 2 + f.rows):
+            got.append(tuple(cells.get((f.name, r, i)) for i in range(1, 6)))
+    # Numbers come back as numbers; an empty string is written as an empty text cell.
+    expected = [(float(s), n, None if c is None else float(c), a, t) for s, n, c, a, t in rows]
+    assert got == expected
+
+
+def test_flat_export_refuses_oversized_parts(spark):
+    table = spark.createDataFrame([(1, "a")], "seq long, v string")
+    with pytest.raises(ValueError):
+        export_flat(table, "t", "seq", rows_per_part=wb.MAX_SHEET_ROWS)
+
+
+def test_store_export_holds_each_stored_row_once(spark):
+    folder = table_folder("sf0.001")
+    files = store_workbook_export(spark, folder).collect()
+    for name, table in (("raw_enrollments", tb.ENROLLMENTS), ("raw_users", tb.USERS)):
+        extracts = tb.read_table(spark, folder, table)
+        stored = st.dedup_keep_first(extracts, data_columns(extracts)).count()
+        mine = [f for f in files if f.name.startswith(name + "-")]
+        assert sum(f.rows for f in mine) == stored
+        assert sorted(f.part for f in mine) == list(range(1, len(mine) + 1))
+
+
+def _sheet_names(content: bytes) -> list[str]:
+    book = ET.fromstring(zipfile.ZipFile(io.BytesIO(content)).read("xl/workbook.xml"))
+    ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+    return [s.get("name") for s in book.find("m:sheets", ns)]
+
+
+def test_sheet_registry_scan_lists_every_sheet(spark):
+    folder = table_folder("sf0.001")
+    files = tb.read_table(spark, folder, tb.WORKBOOKS).where(F.col("kind") == "roster").collect()
+    expected = sorted((f.path, name) for f in files for name in _sheet_names(f.content))
+    got = roster_sheet_registry_scan(spark, folder).collect()
+    assert sorted((r.path, r.session) for r in got) == expected
+    scanned = {(r.path, r.session) for r in roster_workbook_scan(spark, folder).collect()}
+    # A sheet with data rows has a header row.
+    assert all(r.headers for r in got if (r.path, r.session) in scanned)
