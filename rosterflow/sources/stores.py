@@ -121,9 +121,21 @@ def append_to_store(spark: SparkSession, batch: DataFrame, path: str, data_colum
 # ---------------------------------------------------------------- roster store
 
 
+def clustered_by_sheet(roster: DataFrame) -> DataFrame:
+    """Roster rows range-partitioned by (program, session, row_pos).
+
+    A partitioned write opens one file per sheet in every task that holds
+    rows of it; unclustered rows would give tasks x sheets small files.
+    Ranges keep each sheet in one or a few tasks, and a sheet larger than a
+    range is still split over several tasks.
+    """
+    return (roster.select(*[f.name for f in ROSTER_SCHEMA.fields])
+            .repartitionByRange("program", "session", "row_pos"))
+
+
 def write_roster(roster: DataFrame, path: str) -> None:
     """Create a roster store partitioned by program and session."""
-    (roster.select(*[f.name for f in ROSTER_SCHEMA.fields])
+    (clustered_by_sheet(roster)
      .write.mode("errorifexists").partitionBy("program", "session").parquet(path))
 
 
@@ -135,7 +147,7 @@ def read_roster(spark: SparkSession, path: str) -> DataFrame:
 
 def stage_roster(changed: DataFrame, staging: str) -> None:
     """Write the merged rows of changed sheets to a stage folder."""
-    (changed.select(*[f.name for f in ROSTER_SCHEMA.fields])
+    (clustered_by_sheet(changed)
      .write.mode("overwrite").partitionBy("program", "session").parquet(staging))
 
 
