@@ -33,8 +33,9 @@ def _inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {n: tb.read_table(spark, folder, n) for n in names}
 
 
-def _run(spark: SparkSession, folder: str, job: str, enrollments: DataFrame | None = None,
-         run_id: str = "batch-all") -> tuple[ds.RosterStore, dict[str, DataFrame]]:
+def run_distribution(spark: SparkSession, folder: str, job: str, enrollments: DataFrame | None = None,
+                     run_id: str = "batch-all") -> tuple[ds.RosterStore, dict[str, DataFrame]]:
+    """Distribute the enrollments (all extract rows by default) into a fresh store seeded with the roster."""
     t = _inputs(spark, folder)
     store = ds.create_store(spark, new_work_dir(spark, job), t[tb.ROSTER])
     ds.distribute(spark, t[tb.ENROLLMENTS] if enrollments is None else enrollments, t[tb.USERS],
@@ -69,25 +70,25 @@ def raw_user_store_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def distribute_enrollments(spark: SparkSession, folder: str) -> DataFrame:
     """Distribute all enrollment rows as one batch; returns the rosters after."""
-    store, _ = _run(spark, folder, "distribute")
+    store, _ = run_distribution(spark, folder, "distribute")
     return st.read_roster(spark, store.roster)
 
 
 def run_history_write(spark: SparkSession, folder: str) -> DataFrame:
     """The history a distribution run writes: routed rows with their incoming values."""
-    store, _ = _run(spark, folder, "history", run_id="history-run")
+    store, _ = run_distribution(spark, folder, "history", run_id="history-run")
     return ds.read_history(spark, store).select("run_id", "seq", *RECORD_FIELDS, "workbook")
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected rows a distribution run writes, with the first reason that applies."""
-    store, _ = _run(spark, folder, "rejects", run_id="rejects-run")
+    store, _ = run_distribution(spark, folder, "rejects", run_id="rejects-run")
     return ds.read_rejects(spark, store).select(*ds.REJECT_COLUMNS)
 
 
 def roster_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     """The stored roster after a run: only changed sheets are rewritten."""
-    store, _ = _run(spark, folder, "roster_write")
+    store, _ = run_distribution(spark, folder, "roster_write")
     return st.read_roster(spark, store.roster)
 
 
@@ -98,7 +99,7 @@ def distribute_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """What one distribution run did to each extract run it read: rows routed,
     rows set aside per reason and workbooks reached, from the written history
     and rejects."""
-    store, t = _run(spark, folder, "batch_summary", run_id=SUMMARY_RUN)
+    store, t = run_distribution(spark, folder, "batch_summary", run_id=SUMMARY_RUN)
     return ds.run_summary(spark, store, t[tb.ENROLLMENTS])
 
 

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterflow.functions.names import workbook_path_basename
+from rosterflow.operators.enrich import RECORD_FIELDS
 from rosterflow.operators.joins import checked_broadcast
 from rosterflow.operators.merge import FIELD_HEADERS, ROSTER_VALUES
 from rosterflow.operators.ranking import DEFAULT_BUCKET_WIDTH, rank_within
 from rosterflow.operators.route import sheet_registry as roster_sheet_registry
-from rosterflow.plans.store_queries import data_columns
+from rosterflow.plans import distribute as ds
+from rosterflow.plans.audit_queries import EXAMPLE_RUN_TS
+from rosterflow.plans.store_queries import data_columns, run_distribution
 from rosterflow.sources import tables as tb
 from rosterflow.sources import stores as st
 from rosterflow.sources import workbooks as wb
@@ -177,6 +182,31 @@ def store_workbook_export(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+# Columns of a delivered history workbook: the routed row, its incoming
+# values and the workbook it went to.  Address and self-declaration are
+# sensitive; pass a shorter list to leave them out.
+HISTORY_COLUMNS = ["seq", *RECORD_FIELDS, "workbook"]
+
+
+def export_history(history: DataFrame, run_ts: dt.datetime, columns: list[str] | None = None,
+                   name: str = "history") -> DataFrame:
+    """One distribution run's history as flat workbooks ``<name>_<yyyyMMdd_HHmmss>-<part>.xlsx``.
+
+    ``history`` holds the rows of that run only; ``seq`` is unique within a
+    run and gives the row order.
+    """
+    stamp = run_ts.strftime("%Y%m%d_%H%M%S")
+    return export_flat(history.select(*(columns or HISTORY_COLUMNS)), f"{name}_{stamp}", "seq")
+
+
+def history_workbook_export(spark: SparkSession, folder: str, run_ts: dt.datetime = EXAMPLE_RUN_TS) -> DataFrame:
+    """Distribute every enrollment row, then deliver that run's history as workbooks named with the run time."""
+    run_id = "history-export"
+    store, _ = run_distribution(spark, folder, "history_export", run_id=run_id)
+    history = ds.read_history(spark, store).where(F.col("run_id") == F.lit(run_id))
+    return export_history(history, run_ts)
+
+
 def roster_sheet_registry_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Sheets of archived roster workbooks: path, session and headers, empty sheets included."""
     return roster_workbook_sheets(spark, folder)

@@ -1,5 +1,6 @@
 """Workbooks: what is written reads back the same."""
 
+import datetime as dt
 import io
 import xml.etree.ElementTree as ET
 import zipfile
@@ -8,8 +9,9 @@ import pytest
 from conftest import table_folder
 from pyspark.sql import functions as F
 
-from rosterflow.plans.store_queries import data_columns
-from rosterflow.plans.workbook_queries import (export_flat, export_rosters, roster_sheet_registry_scan,
+from rosterflow.plans.store_queries import data_columns, run_history_write
+from rosterflow.plans.workbook_queries import (HISTORY_COLUMNS, export_flat, export_history, export_rosters,
+                                               history_workbook_export, roster_sheet_registry_scan,
                                                roster_workbook_scan, store_workbook_export)
 from rosterflow.sources import stores as st
 from rosterflow.sources import tables as tb
@@ -97,6 +99,31 @@ def test_store_export_holds_each_stored_row_once(spark):
         assert sorted(f.part for f in mine) == list(range(1, len(mine) + 1))
 
 
+def test_history_export_names_files_by_run_time(spark):
+    history = spark.createDataFrame(
+        [("r1", 4, "Ada", "a@x.org", None, None, None, None, None, "Yes", 250.0, "P1 - Roster.xlsx"),
+         ("r1", 2, None, None, "Org", "T", "0555", "1 Main St", "No", None, None, "P2 - Roster.xlsx")],
+        "run_id string, seq long, full_name string, email string, organization string, title string, phone string, "
+        "mailing_address string, self_declared string, received_grant string, grant_amount double, workbook string")
+    files = export_history(history, dt.datetime(2025, 6, 7, 8, 9, 10), columns=["seq", "full_name", "workbook"]).collect()
+    assert [(f.name, f.rows) for f in files] == [("history_20250607_080910-00001.xlsx", 2)]
+    cells = _cell_values(spark, files)
+    name = files[0].name
+    got = [tuple(cells.get((name, r, i)) for i in range(1, 4)) for r in range(1, 4)]
+    assert got == [("seq", "full_name", "workbook"), (2.0, None, "P2 - Roster.xlsx"), (4.0, "Ada", "P1 - Roster.xlsx")]
+
+
+def test_history_export_holds_every_routed_row(spark):
+    folder = table_folder("sf0.001")
+    files = history_workbook_export(spark, folder, dt.datetime(2025, 1, 2, 3, 4, 5)).collect()
+    assert files and all(f.name.startswith("history_20250102_030405-") for f in files)
+    cells = _cell_values(spark, files)
+    assert [cells.get((files[0].name, 1, i)) for i in range(1, len(HISTORY_COLUMNS) + 1)] == HISTORY_COLUMNS
+    got = sorted(int(cells[(f.name, r, 1)]) for f in files for r in range(2, 2 + f.rows))
+    expected = sorted(r.seq for r in run_history_write(spark, folder).select("seq").collect())
+    assert got == expected
+
+
 def _sheet_names(content: bytes) -> list[str]:
     book = ET.fromstring(zipfile.ZipFile(io.BytesIO(content)).read("xl/workbook.xml"))
     ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
