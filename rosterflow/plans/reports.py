@@ -7,11 +7,11 @@ infer numeric columns.  Store order (``seq``) follows (report, page, row).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.cells import product_name_parts, student_name_parts
-from rosterflow.operators.ranking import prefix_aggregate
+from rosterflow.operators.ranking import prefix_aggregate, rank_within
 from rosterflow.operators.schema import apply_numeric_types, infer_numeric_types
 from rosterflow.session import materialize
 from rosterflow.sources.html import parse_pages
@@ -37,9 +37,11 @@ def kept_pages(parsed: DataFrame) -> DataFrame:
                             F.col("_c.next_label").alias("next_label"))
     stops = pages.groupBy("report_id").agg(F.min(F.when(F.col("next_label").isNull(), F.col("page_no"))).alias("stop"))
     kept = pages.join(stops, "report_id").where(F.col("stop").isNull() | (F.col("page_no") <= F.col("stop")))
-    # A report has few pages; numbering them within the report is cheap.
-    position = F.row_number().over(Window.partitionBy("report_id").orderBy("page_no")).cast("int")
-    return kept.select("report_id", "page_no", "page_id", position.alias("position"))
+    # page_no is unique within a report here; the running count is split into
+    # page ranges so a report with very many pages spans several tasks.
+    numbered = rank_within(kept.select("report_id", "page_no", "page_id"), ["report_id"], "page_no",
+                           "position", bucket_width=4096)
+    return numbered.select("report_id", "page_no", "page_id", F.col("position").cast("int").alias("position"))
 
 
 def table_rows(parsed: DataFrame) -> DataFrame:
@@ -110,9 +112,13 @@ def report_extract(pages: DataFrame, kind: str, exclude_from_inference: tuple[st
             .transform(split_composite_cells))
     rows = materialize(rows)
     labels = label_order(rows, ["extracted_at", "report_id", "position", "row_no"])
-    # Store order: reports by first fetch, then page position and row.
-    run_rank = F.dense_rank().over(Window.orderBy("extracted_at", "report_id"))
-    ranked_runs = runs.select("report_id", run_rank.cast("long").alias("_run_rank"))
+    # Store order: reports by first fetch, then page position and row.  The
+    # reports are numbered with a running count split into one-day ranges, so
+    # many reports never meet in a single task.
+    ranked_runs = prefix_aggregate(
+        runs.withColumn("_fetch_s", F.unix_seconds("extracted_at")).withColumn("_one", F.lit(1).cast("long")),
+        [], "_fetch_s", [F.col("extracted_at"), F.col("report_id")], "_one", "_run_rank",
+        bucket_width=86400).select("report_id", "_run_rank")
     keyed = (rows.join(ranked_runs, "report_id")
              .withColumn("_order", F.col("_run_rank") * F.lit(1 << 32) + F.col("position").cast("long") * F.lit(1 << 16)
                          + F.col("row_no").cast("long"))
