@@ -1,33 +1,49 @@
-"""Connected components of a node/edge table by minimum-label propagation."""
+"""Connected components of a node/edge table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.session import materialize
+from rosterflow.session import materialize, release
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has ``node``; ``edges`` has ``a`` and ``b`` (undirected).  Each
-    round moves labels one step along every edge with a join and a min
-    aggregation; rounds stop when no label changes, after as many rounds as
-    the longest shortest path.  Each round's labels are written out, so the
-    plan never grows with the number of rounds.
+    round hangs every node's neighbours on its smallest neighbour, first the
+    larger ones and then the smaller ones, until each component is a star
+    around its smallest node.  A chain of n nodes takes about log n rounds,
+    and rounds go on until no edge changes.  Each round's edges are written
+    out, so the plan never grows, and the round before is removed.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = materialize(both)
-    labels = materialize(nodes.select("node", F.col("node").alias("component")))
-    for _ in range(max_rounds):
-        moved = (both.join(labels, both["a"] == labels["node"])
-                 .select(F.col("b").alias("node"), F.col("component")))
-        updated = (labels.unionByName(moved).groupBy("node").agg(F.min("component").alias("component")))
-        updated = materialize(updated)
-        changed = (updated.join(labels.withColumnRenamed("component", "old"), "node")
-                   .where(F.col("component") != F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    stars = materialize(edges.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+                        .distinct())
+    seen = None
+    while True:
+        state = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
+        if state == seen:
+            break
+        seen = state
+        before, stars = stars, materialize(_hang_smaller(_hang_larger(stars)))
+        release(before)
+    return (nodes.select("node").join(stars, F.col("node") == F.col("high"), "left")
+            .select("node", F.coalesce("low", "node").alias("component")))
+
+
+def _hang_larger(edges: DataFrame) -> DataFrame:
+    """Each node's larger neighbours, linked to the smallest of the node and its neighbours."""
+    both = edges.select(F.explode(F.array(F.struct(F.col("high").alias("u"), F.col("low").alias("v")),
+                                          F.struct(F.col("low").alias("u"), F.col("high").alias("v")))).alias("e"))
+    both = both.select("e.u", "e.v")
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return (both.where("v > u").join(least, "u")
+            .select(F.col("v").alias("high"), F.col("m").alias("low")).distinct())
+
+
+def _hang_smaller(edges: DataFrame) -> DataFrame:
+    """Each node and its smaller neighbours, linked to the smallest of them."""
+    least = edges.groupBy("high").agg(F.min("low").alias("m"))
+    hung = edges.join(least, "high").where("low != m").select(F.col("low").alias("high"), F.col("m").alias("low"))
+    return hung.unionByName(least.select("high", F.col("m").alias("low"))).distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
@@ -104,6 +105,9 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+_STAGED: dict[str, object] = {}
+
+
 def materialize(df):
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
@@ -111,10 +115,37 @@ def materialize(df):
     without it every branch would repeat the work, and the plan tree grows
     with each reuse.  Unlike ``checkpoint()``, which computes the data a
     second time to save it, the rows are computed once.  The files live on
-    shared storage, so a lost executor does not lose them.
+    shared storage, so a lost executor does not lose them.  ``release``
+    removes them early; the rest go when the process ends.
     """
     spark = df.sparkSession
-    root = checkpoint_root(spark)
-    path = f"{root}/rosterflow-stage/{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/rosterflow-stage/{uuid.uuid4().hex}"
+    if not _STAGED:
+        atexit.register(_release_all)
+    _STAGED[path] = spark.sparkContext._jvm
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    staged = spark.read.schema(df.schema).parquet(path)
+    staged.staged_path = path
+    return staged
+
+
+def release(*frames) -> None:
+    """Remove what ``materialize`` wrote for these frames; nothing may read them any more."""
+    for df in frames:
+        path = getattr(df, "staged_path", None)
+        if path in _STAGED:
+            _remove(path)
+
+
+def _remove(path: str) -> None:
+    jvm = _STAGED.pop(path)
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(target, True)
+
+
+def _release_all() -> None:
+    for path in list(_STAGED):
+        try:
+            _remove(path)
+        except Exception:  # the JVM has ended already
+            return
