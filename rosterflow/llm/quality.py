@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.words import SPACES, lower_ascii, whole_text
+from rosterflow.llm.words import SPACES, lower_ascii, whole_text, word_list
 from rosterflow.session import materialize
 
 # The most frequent function words of each language.
@@ -43,19 +43,21 @@ def text_features(docs: DataFrame, carried: list[str]) -> DataFrame:
     """
     split = docs.select(
         F.struct(*carried).alias("row"), "lang", whole_text(F.col("text")).alias("text"),
-        F.filter(F.split(whole_text(F.col("text")), r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("words"))
-    # Windows in order of their hash: the same ones are neighbours.
-    windows = F.when(F.size("words") > 2, F.sort_array(F.transform(
+        word_list(F.col("text")).alias("words"))
+    # Each window is one number: its hash and, in the lowest bits, its place.
+    # In order, windows with the same hash are neighbours.
+    shift = lambda name, x: F.call_function(name, x, F.col("place_bits"))
+    split = split.withColumn("place_bits", F.length(F.bin(F.size("words").cast("long"))))
+    split = split.withColumn("windows", F.when(F.size("words") > 2, F.sort_array(F.transform(
         F.slice("words", F.lit(1), F.size("words") - 2),
-        lambda w, i: F.struct(F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)).alias("h"), i.alias("i")))))
-    split = split.withColumn("windows", windows)
-    same = lambda i, j: F.get("windows", i)["h"] == F.get("windows", j)["h"]
-    repeated = F.filter("windows", lambda w, k: F.coalesce(same(k, k + 1), F.lit(False))
-                        | F.coalesce(same(k, k - 1), F.lit(False)))
-    in_repeats = F.array_distinct(F.flatten(F.transform(
-        repeated, lambda w: F.array(w["i"], w["i"] + 1, w["i"] + 2))))
-
-    lines = F.filter(F.split("text", "\n"), lambda x: F.length(_without(x, SPACES)) > 0)
+        lambda w, i: shift("shiftleft", F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))).bitwiseOR(
+            i.cast("long"))))))
+    same = lambda w, k: shift("shiftrightunsigned", w.bitwiseXOR(F.get("windows", k))) == 0
+    places = F.transform(F.filter("windows", lambda w, k: same(w, k + 1) | same(w, k - 1)),
+                         lambda w: w.bitwiseAND(shift("shiftleft", F.lit(1).cast("long")) - 1))
+    in_repeats = F.array_distinct(F.flatten(F.transform(places, lambda i: F.array(i, i + 1, i + 2))))
+
+    lines = F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
     word_text = _without(F.col("text"), SPACES)
     split = (split.withColumn("lines", lines).withColumn("word_text", word_text)
              .withColumn("no_lower", F.regexp_replace("word_text", r"\p{Ll}+", ""))
@@ -67,18 +69,22 @@ def text_features(docs: DataFrame, carried: list[str]) -> DataFrame:
                       length("no_lower") - length("no_letters"), length("no_letters") - length("no_digits"),
                       length("no_digits") - length("symbols_only"), length("symbols_only"))
 
-    longest = max(len(w) for common in COMMON_WORDS.values() for w in common)
-    short = F.filter("words", lambda w: F.length(w) <= longest)
-    spaced = F.concat(F.lit(" "), lower_ascii(F.array_join(short, "  ")), F.lit(" "))
     listed = F.lit(None).cast("array<string>")
     for lang, common in COMMON_WORDS.items():
-        listed = F.when(F.col("lang") == lang, F.array(*[F.lit(f" {w} ") for w in common])).otherwise(listed)
-    split = split.withColumn("spaced", spaced).withColumn("listed", listed)
-    found = F.transform("listed", lambda w: (length("spaced") - length(F.replace(F.col("spaced"), w))) / F.length(w))
+        listed = F.when(F.col("lang") == lang, F.array(*map(F.lit, common))).otherwise(listed)
+    # All common words of the text in one string, to count each by what its removal leaves.
+    longest = max(len(w) for common in COMMON_WORDS.values() for w in common)
+    split = split.withColumn("listed", listed).withColumn("short", F.split(lower_ascii(F.array_join(
+        F.filter("words", lambda w: F.length(w) <= longest), " ")), " "))
+    split = split.withColumn("common", F.array_join(F.filter(
+        "short", lambda w: F.array_contains(F.col("listed"), w)), "  ", ))
+    split = split.withColumn("common", F.concat(F.lit(" "), "common", F.lit(" ")))
+    found = F.transform("listed", lambda w: (length("common") - length(F.replace(
+        F.col("common"), F.concat(F.lit(" "), w, F.lit(" "))))) / (F.length(w) + 2))
     n_words = F.size("words").cast("long")
     return split.select(
         "row", "lang", n_words.alias("n_words"), F.length("word_text").cast("long").alias("word_chars"),
-        (F.length("text") - F.length(_without(F.col("text"), SYMBOLS))).cast("long").alias("n_symbols"),
+        (F.length("no_digits") - F.length(_without(F.col("no_digits"), SYMBOLS))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.size(in_repeats), F.lit(0)).cast("long").alias("n_repeat_words"),
         classes.alias("classes"), _with_rest(found, n_words).alias("found"))

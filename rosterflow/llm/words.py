@@ -31,7 +31,8 @@ def whole_text(text: Column) -> Column:
 
 def word_list(text: Column) -> Column:
     """The words of a text in order; none for null."""
-    return F.filter(F.split(whole_text(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    inner = F.btrim(whole_text(text), F.lit(SPACES))
+    return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, r"[\x20\x09-\x0D]+"))
 
 
 def lower_ascii(text: Column) -> Column:
