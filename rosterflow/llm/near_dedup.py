@@ -28,6 +28,7 @@ from rosterflow.session import materialize, release, ship_package
 
 BAND_VALUES = 5
 BLOCK_MEMBERS = 1000
+BROADCAST_IDS = 1_000_000  # 8 MB; beyond it the ids are joined by a shuffle
 
 
 def _hash_functions(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +153,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, hashes:
         .select("doc_id", "band", "key", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select("doc_id", "band", "key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")))
 
-    wanted = members.select("doc_id").distinct()
+    # Without this, every text would be shuffled to find the few that are needed.
+    wanted = materialize(members.select("doc_id").distinct())
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     sets = (texts.join(wanted, "doc_id", "left_semi").mapInArrow(_read_sets(width), "doc_id long, shingles binary")
             .dropDuplicates(["doc_id"]))
     links = materialize(members.join(sets, "doc_id").groupBy("band", "key", "x", "y")
