@@ -5,14 +5,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterflow.llm.exact_dedup import exact_duplicates
+from rosterflow.llm.lm_score import score_documents
 from rosterflow.llm.mixing import mix_sources
 from rosterflow.llm.near_dedup import near_duplicates
 from rosterflow.llm.packing import pack_documents
 from rosterflow.llm.quality import judge_quality
+from rosterflow.llm.toxicity import grade_toxicity
+from rosterflow.llm.url_filter import filter_urls
 from rosterflow.sources.tables import read_table
 
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"),
+             ("com/de/", "block")]
+
 
 def tokenizer_path() -> str:
     """The 50k byte-level vocabulary in the folder that TOKENIZER_DIR names."""
@@ -42,3 +49,23 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 percent of their 3-word shingles."""
     return near_duplicates(read_table(spark, folder, "documents"), width=3, percent=85)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected severity of every document, learnt from the labelled ones."""
+    return grade_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's URL is allowed, by a rule list or by what labels say of similar URLs.
+
+    A page counts as bad if the label with its id says toxic or of low quality.
+    """
+    pages, labels = read_table(spark, folder, "pages"), read_table(spark, folder, "labels")
+    bad = labels.select("doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
+    return filter_urls(pages, pages.join(bad, F.col("page_id") == F.col("doc_id")).select("url", "bad"), URL_RULES)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a model learnt from nine tenths of them."""
+    return score_documents(read_table(spark, folder, "documents"))

@@ -19,6 +19,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(SPACES.encode())] = True
+# The same, with all ASCII characters but letters as gaps: words without their punctuation.
+NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _BLOCK = 1 << 20
@@ -47,14 +49,9 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _byte_codes(lower: bool) -> np.ndarray:
-    codes = np.arange(256, dtype=np.uint64)
-    if lower:
-        codes[65:91] += np.uint64(32)
-    return mix(codes + np.uint64(1))
-
-
-_CODES = {True: _byte_codes(True), False: _byte_codes(False)}
+_CODES = np.arange(256, dtype=np.uint64)
+_CODES[65:91] += np.uint64(32)
+_CODES = mix(_CODES + np.uint64(1))
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -81,18 +78,19 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def hashed_words(column: pa.Array, lower: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def hashed_words(column: pa.Array, gaps: np.ndarray = _IS_SPACE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Blocks of whole texts: the first text's index, the word hashes, and where each text's words start.
 
     The last number of the third item is the end of the last text's words.
-    Equal words have equal 64-bit hashes; with ``lower``, A-Z equal a-z.
+    Equal words have equal 64-bit hashes, and A-Z equal a-z.  ``gaps`` tells
+    of each byte whether it separates words.
     """
     data, offsets = text_bytes(column)
     first = 0
     while first < len(offsets) - 1:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _BLOCK, side="right")) - 1)
         part, bounds = data[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first]
-        word = ~_IS_SPACE[part]
+        word = ~gaps[part]
         edge = np.zeros(len(part) + 1, dtype=bool)
         edge[bounds] = True
         starts, ends = word.copy(), word.copy()
@@ -100,7 +98,7 @@ def hashed_words(column: pa.Array, lower: bool = True) -> Iterator[tuple[int, np
         ends[:-1] &= ~word[1:] | edge[1:-1]
         starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
         total = np.zeros(len(part) + 1, dtype=np.uint64)
-        np.cumsum(_CODES[lower][part] * _powers(_FACTOR, len(part)), out=total[1:])
+        np.cumsum(_CODES[part] * _powers(_FACTOR, len(part)), out=total[1:])
         hashes = mix((total[ends] - total[starts]) * _powers(_INVERSE, len(part) + 1)[starts])
         yield first, hashes, np.searchsorted(starts, bounds)
         first = last
