@@ -13,6 +13,7 @@ from rosterflow.llm.mixing import mix_sources
 from rosterflow.llm.near_dedup import near_duplicates
 from rosterflow.llm.packing import pack_documents
 from rosterflow.llm.quality import judge_quality
+from rosterflow.llm.repeats import remove_repeats
 from rosterflow.llm.toxicity import grade_toxicity
 from rosterflow.llm.url_filter import filter_urls
 from rosterflow.sources.tables import read_table
@@ -69,3 +70,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of every document under a model learnt from nine tenths of them."""
     return score_documents(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    return remove_repeats(read_table(spark, folder, "documents"))
