@@ -143,5 +143,7 @@ def keep_good_documents(docs: DataFrame, min_words: int = 50, max_repeat_percent
                         min_judged_words: int = 100, max_class_distance: float = 0.2,
                         max_word_distance: float = 0.2) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    return _judged(text_features(docs, docs.columns), min_words, max_repeat_percent, min_judged_words,
-                   max_class_distance, max_word_distance).where("kept").select("row.*")
+    judged = _judged(text_features(docs, docs.columns), min_words, max_repeat_percent, min_judged_words,
+                     max_class_distance, max_word_distance)
+    # Not a filter: Spark would move it below the features and split the text anew for each word.
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("row"))).alias("row")).select("row.*")
