@@ -94,7 +94,7 @@ def _distance(counts: Column, reference: Column) -> Column:
     """The Jensen-Shannon distance (root of the divergence in bits) between two histograms."""
     total = lambda c: F.aggregate(c, F.lit(0.0), lambda a, x: a + x)
     part = lambda p, m: F.when(p > 0, p * F.log2(p / m)).otherwise(0.0)
-    both = F.zip_with(F.transform(counts, lambda x: x / total(counts)), reference,
+    both = F.zip_with(F.transform(counts, lambda x: F.try_divide(x, total(counts))), reference,
                       lambda p, q: part(p, (p + q) / 2) + part(q, (p + q) / 2))
     return F.sqrt(F.greatest(F.aggregate(both, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
 
@@ -102,7 +102,7 @@ def _distance(counts: Column, reference: Column) -> Column:
 def _judged(features: DataFrame, min_words: int, max_repeat_percent: int, min_judged_words: int,
             max_class_distance: float, max_word_distance: float) -> DataFrame:
     sums = lambda name, n: F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(n)])
-    share = lambda c: F.transform(c, lambda x: x / F.aggregate(c, F.lit(0.0), lambda a, y: a + y))
+    share = lambda c: F.transform(c, lambda x: F.try_divide(x, F.aggregate(c, F.lit(0.0), lambda a, y: a + y)))
     n_bins = max(map(len, COMMON_WORDS.values())) + 1
     # Written first: Spark then knows that it is one short row per language.
     reference = materialize(

@@ -113,7 +113,7 @@ def _grade(model: SeverityModel):
     return run
 
 
-def grade_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> DataFrame:
+def grade_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000) -> DataFrame:
     """One row per document: ``doc_id``, ``toxic`` and the expected ``severity`` from 0 to 2.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; null rows are left out).
