@@ -9,17 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters a full name may contain: ASCII letters and digits, Latin-1 and
-# Latin Extended-A letters (U+00C0..U+017F without the signs U+00D7 and
-# U+00F7), whitespace, hyphen, parentheses, apostrophe and full stop.
-NAME_CHARS = r"0-9A-Za-zÀ-ÖØ-öø-ſ\s\-\(\)'\."
-NAME = f"[{NAME_CHARS}]+"
-# A user id, an optional ' | ' separator and an email whose local part may
-# also hold '+' and an apostrophe.
+# A contact reads '#id | email'; whatever stands before its '#id' is the name.
+NAME = r"[^#@|]+"
 USER_ID = r"#[0-9]+"
 SEPARATOR = r"\s\|\s"
-EMAIL = r"[A-z0-9\.#\-_|+']+@[A-z0-9\.\-]{4,}"
-STUDENT_CELL = f"(?U)^({NAME})({USER_ID})({SEPARATOR})?({EMAIL})?"
+EMAIL = r"[^\s@|]+@[^\s@|]{4,}"
+STUDENT_CELL = f"(?sU)^(.+?)({USER_ID})({SEPARATOR})?({EMAIL})?"
 BARE_EMAIL = f"(?U)^{EMAIL}$"
 
 
@@ -54,7 +49,7 @@ def student_name_parts(text: Column, aria_labels: Column) -> tuple[Column, Colum
     return name, contact
 
 
-LISTING_ID = r"([0-9]{4,})$"
+LISTING_ID = r"([0-9]{4,})\z"
 
 
 def product_name_parts(text: Column, aria_labels: Column, reader_text: Column) -> tuple[Column, Column]:
@@ -71,4 +66,4 @@ def product_name_parts(text: Column, aria_labels: Column, reader_text: Column) -
             .when(found & reader_text.isNotNull(), reader_text)
             .when(found, F.replace(text, listing_id, F.lit("")))
             .otherwise(text))
-    return name, F.when(found, listing_id.cast("bigint"))
+    return name, F.when(found, listing_id.try_cast("bigint"))

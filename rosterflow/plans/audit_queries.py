@@ -17,7 +17,7 @@ from rosterflow.operators import filters as fl
 from rosterflow.operators.identity import connected_components
 from rosterflow.operators.ranking import prefix_aggregate
 from rosterflow.operators.schema import infer_numeric_types, union_by_name as union_aligned
-from rosterflow.operators.validate import column_report_frame
+from rosterflow.operators.validate import column_report_frame, require_columns
 from rosterflow.plans.sql_text import EMAIL_OF, NORM, PROGRAM_OF, SESSION_OF
 from rosterflow.plans.store_queries import EXTRACT_COLUMNS, data_columns
 from rosterflow.sources import stores as st
@@ -48,9 +48,10 @@ def infer_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_input_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Required (table, column) pairs and whether each is present."""
-    names = [tb.ENROLLMENTS, tb.USERS, tb.GRANTS, tb.PROGRAMS, tb.SHEETS]
-    return column_report_frame(spark, {n: _read(spark, folder, n) for n in names})
+    """Required (table, column) pairs, all present; raises if one is missing."""
+    tables = {n: _read(spark, folder, n) for n in [tb.ENROLLMENTS, tb.USERS, tb.GRANTS, tb.PROGRAMS, tb.SHEETS]}
+    require_columns(tables)
+    return column_report_frame(spark, tables)
 
 
 # ---------------------------------------------------------------- filters

@@ -42,7 +42,7 @@ STUDENT = [
     ("Ada P...#12 | ada@exam...", ["Ada Park", "#12 | ada@example.org"], "Ada Park", "#12 | ada@example.org"),
     ("Ada Park#12", [], "Ada Park", "#12"),
     ("Ada Park#12 | a+b@example.org", [], "Ada Park", "#12 | a+b@example.org"),
-    ("Park, Ada#12 | ada@example.org", [], "Park, Ada#12 | ada@example.org", None),
+    ("Park, Ada#12 | ada@example.org", [], "Park, Ada", "#12 | ada@example.org"),
     ("Ada Park#12 | ada@exam...", ["ada@example.org"], "Ada Park", "#12 | ada@example.org"),
 ]
 
@@ -84,3 +84,22 @@ def test_pages_are_kept_in_order_until_the_last(spark):
     kept = rp.kept_pages(rp.parsed_pages(pages)).collect()
     assert sorted((r.report_id, r.page_no, r.page_id, r.position) for r in kept) == [
         ("r1", 1, 1, 1), ("r1", 2, 2, 2), ("r1", 3, 4, 3), ("r2", 1, 6, 1)]
+
+
+def test_student_and_product_cells_of_any_form(spark):
+    from pyspark.sql import functions as F
+
+    from rosterflow.functions.cells import product_name_parts, student_name_parts
+
+    # Names and addresses made up for this test.
+    cells = [("Doe, Jane#12 | jane@example.org", ("Doe, Jane", "#12 | jane@example.org")),
+             ("Sean O’Neil#7", ("Sean O’Neil", "#7")), ("王小明#8 | w@example.org", ("王小明", "#8 | w@example.org")),
+             ("No contact", ("No contact", None))]
+    none = F.array().cast("array<string>")
+    df = spark.createDataFrame([(t,) for t, _ in cells], "t string")
+    name, contact = student_name_parts(F.col("t"), none)
+    assert [tuple(r) for r in df.select(name, contact).collect()] == [want for _, want in cells]
+
+    listings = spark.createDataFrame([("Soil 10452\n",), ("Soil " + "9" * 20,), ("Soil 10452",)], "t string")
+    _, number = product_name_parts(F.col("t"), none, F.lit(None).cast("string"))
+    assert [r[0] for r in listings.select(number).collect()] == [None, None, 10452]
