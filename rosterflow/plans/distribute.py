@@ -23,6 +23,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rosterflow.operators import merge as mg
 from rosterflow.operators.enrich import RECORD_FIELDS
@@ -127,12 +128,19 @@ def distribute(spark: SparkSession, enrollments: DataFrame, users: DataFrame, gr
     return True
 
 
+def _read_runs(spark: SparkSession, path: str, run_column: str) -> DataFrame:
+    """A table partitioned by run; run ids stay text, also where all look like dates or numbers."""
+    found = spark.read.parquet(path).schema
+    fields = [StructField(f.name, StringType()) if f.name == run_column else f for f in found]
+    return spark.read.schema(StructType(fields)).parquet(path)
+
+
 def read_history(spark: SparkSession, store: RosterStore) -> DataFrame:
-    return spark.read.parquet(store.history)
+    return _read_runs(spark, store.history, "run_id")
 
 
 def read_rejects(spark: SparkSession, store: RosterStore) -> DataFrame:
-    return spark.read.parquet(store.rejects)
+    return _read_runs(spark, store.rejects, REJECT_RUN)
 
 
 REJECT_REASONS = ["missing_contact", "unknown_program", "missing_sheet"]

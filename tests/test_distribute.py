@@ -89,3 +89,11 @@ def test_summary_keeps_runs_apart(spark, run):
     first = summary[("run-1", first_extract)]
     assert second.routed + second.missing_contact + second.unknown_program + second.missing_sheet == again.count()
     assert (second.routed, second.workbooks) == (first.routed, first.workbooks)
+
+
+def test_run_ids_that_look_like_dates_stay_text(spark, tmp_path):
+    from types import SimpleNamespace
+
+    path = str(tmp_path / "history")
+    spark.createDataFrame([("2025-09-07", 1)], "run_id string, seq long").write.partitionBy("run_id").parquet(path)
+    assert ds.read_history(spark, SimpleNamespace(history=path)).select("run_id").first()[0] == "2025-09-07"
