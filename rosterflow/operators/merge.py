@@ -124,11 +124,15 @@ def existing_name_rows(keyed_roster: DataFrame) -> DataFrame:
             .agg(F.min("row_pos").alias("existing_pos")))
 
 
-def free_position_ranks(keyed_roster: DataFrame, bucket_width: int) -> DataFrame:
-    """Occupied positions with ``free_before``: free positions in [3, row_pos)."""
+def occupied_by_gap(keyed_roster: DataFrame, bucket_width: int) -> DataFrame:
+    """Per ``free_before`` (free positions in [3, row_pos)) the number of occupied positions.
+
+    A sheet without gaps has a single row here, however long it is.
+    """
     occupied = keyed_roster.where(F.col("nonempty")).select(*SHEET, "row_pos")
     ranked = rank_within(occupied, SHEET, "row_pos", "occ_rank", bucket_width)
-    return ranked.select(*SHEET, (F.col("row_pos") - F.lit(2) - F.col("occ_rank")).alias("free_before"))
+    return (ranked.groupBy(*SHEET, (F.col("row_pos") - F.lit(2) - F.col("occ_rank")).alias("free_before"))
+            .agg(F.count(F.lit(1)).alias("occupied")))
 
 
 def place_created_rows(creators: DataFrame, keyed_roster: DataFrame,
@@ -144,12 +148,12 @@ def place_created_rows(creators: DataFrame, keyed_roster: DataFrame,
     merged, ordered events of both kinds.
     """
     created = rank_within(creators.select(*SHEET, "created_seq"), SHEET, "created_seq", "k", bucket_width)
-    occupied = free_position_ranks(keyed_roster, bucket_width)
+    occupied = occupied_by_gap(keyed_roster, bucket_width)
     events = (created.select(*SHEET, "created_seq", F.col("k").alias("val"), F.lit(0).alias("kind"),
                              F.lit(0).cast("long").alias("w"))
               .unionByName(occupied.select(*SHEET, F.lit(None).cast("long").alias("created_seq"),
                                            F.col("free_before").alias("val"), F.lit(1).alias("kind"),
-                                           F.lit(1).cast("long").alias("w"))))
+                                           F.col("occupied").alias("w"))))
     counted = prefix_aggregate(events, SHEET, "val", [F.col("val"), F.col("kind")], "w", "j",
                                "sum", bucket_width)
     return (counted.where(F.col("kind") == 0)
@@ -238,8 +242,8 @@ def plan_targets(records: DataFrame, roster: DataFrame,
         F.lit(None).cast("long").alias("row_pos"), "created_seq")))
     placed_named = (placed_named.join(created.withColumnRenamed("row_pos", "created_pos"),
                                       [*SHEET, "created_seq"], "left")
-                    .select(*SHEET, "name_key", "since",
-                            F.coalesce("row_pos", "created_pos").alias("pos")))
+                    .groupBy(*SHEET, "name_key", "since")
+                    .agg(F.min(F.coalesce("row_pos", "created_pos")).alias("pos")))
     seekers = (name_recs.join(name_creators, [*SHEET, "name_key"], "left")
                .where(F.col("created_seq").isNull() | (F.col("created_seq") != F.col("seq"))))
     events = (placed_named.select(*SHEET, "name_key", F.col("since").alias("ts"), F.lit(1).alias("kind"),

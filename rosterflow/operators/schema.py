@@ -54,6 +54,12 @@ def apply_numeric_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.select(*out)
 
 
+def with_numeric_types(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` with those of ``columns`` as numbers that hold nothing else."""
+    types = infer_numeric_types(df, columns).collect() if columns else []
+    return apply_numeric_types(df, {r.column_name: r.inferred_type for r in types})
+
+
 def union_by_name(old: DataFrame, new: DataFrame) -> DataFrame:
     """Old rows then new rows aligned by column name; missing columns are NULL.
 

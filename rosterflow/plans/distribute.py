@@ -23,7 +23,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from rosterflow.operators import merge as mg
 from rosterflow.operators.enrich import RECORD_FIELDS
@@ -33,10 +33,19 @@ from rosterflow.plans.batch import prepare_batch, records_from
 from rosterflow.session import materialize
 from rosterflow.sources import stores as st
 
-HISTORY_COLUMNS = ["seq", *RECORD_FIELDS, "workbook"]
 REJECT_RUN = "distribution_run_id"
-REJECT_COLUMNS = ["seq", "run_id", "student_name_0", "student_name_1", "account_name", "product_name_0",
-                  "product_name_1", "status", "enrolled_at", "reason"]
+HISTORY_SCHEMA = StructType([
+    StructField("seq", LongType()),
+    *[StructField(f, DoubleType() if f == "grant_amount" else StringType()) for f in RECORD_FIELDS],
+    StructField("workbook", StringType()), StructField("run_id", StringType())])
+REJECT_SCHEMA = StructType([
+    StructField("seq", LongType()),
+    *[StructField(f, StringType()) for f in ("run_id", "student_name_0", "student_name_1", "account_name",
+                                             "product_name_0")],
+    StructField("product_name_1", LongType()), StructField("status", StringType()),
+    StructField("enrolled_at", TimestampType()), StructField("reason", StringType()),
+    StructField(REJECT_RUN, StringType())])
+REJECT_COLUMNS = REJECT_SCHEMA.names[:-1]
 
 
 @dataclass
@@ -89,6 +98,10 @@ def changed_sheets(records: DataFrame, roster: DataFrame, result: mg.MergeResult
     ).select("program", "session").distinct()
 
 
+def _fit(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema])
+
+
 def distribute(spark: SparkSession, enrollments: DataFrame, users: DataFrame, grants: DataFrame,
                programs: DataFrame, sheets: DataFrame, store: RosterStore, run_id: str,
                bucket_width: int = DEFAULT_BUCKET_WIDTH) -> bool:
@@ -112,10 +125,10 @@ def distribute(spark: SparkSession, enrollments: DataFrame, users: DataFrame, gr
         result = mg.roster_merge(records, roster, bucket_width)
         changed = result.merged.join(changed_sheets(records, roster, result), ["program", "session"], "left_semi")
         st.stage_roster(changed, stage_roster)
-        (incoming.select(*HISTORY_COLUMNS).withColumn("run_id", F.lit(run_id))
+        (_fit(incoming.withColumn("run_id", F.lit(run_id)), HISTORY_SCHEMA)
          .write.mode("overwrite").parquet(stage_history))
         # Rejects keep the extract's run_id and carry the distribution run apart.
-        (batch.rejects.select(*REJECT_COLUMNS).withColumn(REJECT_RUN, F.lit(run_id))
+        (_fit(batch.rejects.withColumn(REJECT_RUN, F.lit(run_id)), REJECT_SCHEMA)
          .write.mode("overwrite").parquet(stage_rejects))
         st.write_marker(spark, store.marker(run_id, "staged"))
 
@@ -128,19 +141,14 @@ def distribute(spark: SparkSession, enrollments: DataFrame, users: DataFrame, gr
     return True
 
 
-def _read_runs(spark: SparkSession, path: str, run_column: str) -> DataFrame:
-    """A table partitioned by run; run ids stay text, also where all look like dates or numbers."""
-    found = spark.read.parquet(path).schema
-    fields = [StructField(f.name, StringType()) if f.name == run_column else f for f in found]
-    return spark.read.schema(StructType(fields)).parquet(path)
-
-
 def read_history(spark: SparkSession, store: RosterStore) -> DataFrame:
-    return _read_runs(spark, store.history, "run_id")
+    """Routed records of all runs; run ids stay text, also where all look like dates or numbers."""
+    return spark.read.schema(HISTORY_SCHEMA).parquet(store.history)
 
 
 def read_rejects(spark: SparkSession, store: RosterStore) -> DataFrame:
-    return _read_runs(spark, store.rejects, REJECT_RUN)
+    """Rejected rows of all runs."""
+    return spark.read.schema(REJECT_SCHEMA).parquet(store.rejects)
 
 
 REJECT_REASONS = ["missing_contact", "unknown_program", "missing_sheet"]

@@ -82,8 +82,7 @@ def parse_student_cell(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rows_to_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Extracted enrollment report rows as a table with one column per label."""
-    parsed = _parsed(spark, folder).where(F.col("report_kind") == F.lit("enrollments"))
-    rows = rp.split_composite_cells(rp.table_rows(parsed))
+    """Extracted rows of all reports as a table with one column per label."""
+    rows = rp.split_composite_cells(rp.table_rows(_parsed(spark, folder)))
     labels = rp.label_order(rows, ["page_id", "row_no"])
     return rp.rows_to_columns(rows, ["page_id", "row_no"], labels)

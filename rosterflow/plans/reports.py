@@ -1,8 +1,8 @@
 """From stored report pages to typed extract rows.
 
 Steps: parse each page once, keep each report's pages in order up to the
-last page, split the composite cells, turn labelled cells into columns, and
-infer numeric columns.  Store order (``seq``) follows (report, page, row).
+last page, split the composite cells and turn labelled cells into columns.
+Store order (``seq``) follows (report, page, row).
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.cells import product_name_parts, student_name_parts
 from rosterflow.operators.ranking import prefix_aggregate, rank_within
-from rosterflow.operators.schema import apply_numeric_types, infer_numeric_types
 from rosterflow.session import materialize
 from rosterflow.sources.html import parse_pages
 
@@ -87,19 +86,42 @@ def column_name(label: str) -> str:
     return label.replace("-", "_")
 
 
-def _label_is(label: str):
-    return lambda c: c["label"] == F.lit(label)
+def rows_to_columns(rows: DataFrame, keep: list[str], labels: list[str]) -> DataFrame:
+    """One column per label (NULL where a row lacks it; a repeated label keeps its last value).
 
+    Labels with the same column name share a column.
+    """
+    def last_value(name: str):
+        same = [lab for lab in labels if column_name(lab) == name]
+        return F.try_element_at(F.filter("cells", lambda c: c["label"].isin(*same)), F.lit(-1))["text"].alias(name)
 
-def rows_to_columns(rows: DataFrame, keep: list[str], labels: list[str]) -> DataFrame:
-    """One column per label (NULL where a row lacks it; a repeated label keeps its last value)."""
-    values = [F.try_element_at(F.filter("cells", _label_is(lab)), F.lit(-1))["text"].alias(column_name(lab))
-              for lab in labels]
-    return rows.select(*keep, *values)
+    return rows.select(*keep, *[last_value(n) for n in dict.fromkeys(map(column_name, labels))])
 
 
-def report_extract(pages: DataFrame, kind: str, exclude_from_inference: tuple[str, ...] = ()) -> DataFrame:
-    """Typed extract rows of all reports of ``kind`` (``enrollments`` or ``users``).
+def number_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add ``seq``, the place of each row: reports by first fetch, then page position and row.
+
+    ``rows`` has ``report_id``, ``position`` and ``row_no`` (1, 2, ... on each
+    page), ``runs`` one ``extracted_at`` per ``report_id``.  Only row counts of
+    pages and reports are added up, split into ranges, so many pages or reports
+    never meet in a single task.
+    """
+    pages = rows.groupBy("report_id", "position").agg(F.count(F.lit(1)).alias("_rows"))
+    pages = prefix_aggregate(pages, ["report_id"], "position", ["position"], "_rows", "_page_end", bucket_width=4096)
+    totals = (pages.groupBy("report_id").agg(F.sum("_rows").alias("_total")).join(runs, "report_id")
+              .withColumn("_fetch_s", F.coalesce(F.unix_seconds("extracted_at"), F.lit(0))))
+    totals = prefix_aggregate(totals, [], "_fetch_s", [F.col("extracted_at"), F.col("report_id")], "_total",
+                              "_report_end", bucket_width=86400)
+    starts = (pages.join(totals.select("report_id", (F.col("_report_end") - F.col("_total")).alias("_report_start")),
+                         "report_id")
+              .select("report_id", "position",
+                      (F.col("_report_start") + F.col("_page_end") - F.col("_rows")).alias("_start")))
+    return (rows.join(starts, ["report_id", "position"])
+            .withColumn("seq", F.col("_start") + F.col("row_no")).drop("_start"))
+
+
+def report_extract(pages: DataFrame, kind: str) -> DataFrame:
+    """Extract rows of all reports of ``kind`` (``enrollments`` or ``users``), cells as text.
 
     Columns: seq, run_id (the report id), page_no, row_no, extracted_at (the
     report's first fetch), then one column per label.
@@ -112,22 +134,6 @@ def report_extract(pages: DataFrame, kind: str, exclude_from_inference: tuple[st
             .transform(split_composite_cells))
     rows = materialize(rows)
     labels = label_order(rows, ["extracted_at", "report_id", "position", "row_no"])
-    # Store order: reports by first fetch, then page position and row.  The
-    # reports are numbered with a running count split into one-day ranges, so
-    # many reports never meet in a single task.
-    ranked_runs = prefix_aggregate(
-        runs.withColumn("_fetch_s", F.unix_seconds("extracted_at")).withColumn("_one", F.lit(1).cast("long")),
-        [], "_fetch_s", [F.col("extracted_at"), F.col("report_id")], "_one", "_run_rank",
-        bucket_width=86400).select("report_id", "_run_rank")
-    keyed = (rows.join(ranked_runs, "report_id")
-             .withColumn("_order", F.col("_run_rank") * F.lit(1 << 32) + F.col("position").cast("long") * F.lit(1 << 16)
-                         + F.col("row_no").cast("long"))
-             .withColumn("_one", F.lit(1).cast("long")))
-    numbered = prefix_aggregate(keyed, [], "_order", [F.col("_order")], "_one", "seq")
-    table = rows_to_columns(numbered.withColumn("run_id", F.col("report_id")),
-                            ["seq", "run_id", "page_no", "row_no", "extracted_at"], labels)
-    table = materialize(table)
-    candidates = [column_name(c) for c in labels if column_name(c) not in exclude_from_inference]
-    types = ({r.column_name: r.inferred_type for r in infer_numeric_types(table, candidates).collect()}
-             if candidates else {})
-    return apply_numeric_types(table, types)
+    numbered = number_rows(rows, runs)
+    return materialize(rows_to_columns(numbered.withColumn("run_id", F.col("report_id")),
+                                       ["seq", "run_id", "page_no", "row_no", "extracted_at"], labels))

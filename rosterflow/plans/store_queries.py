@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.operators.enrich import RECORD_FIELDS
 from rosterflow.operators.filters import filter_date_window
+from rosterflow.operators.schema import with_numeric_types
 from rosterflow.plans import distribute as ds
 from rosterflow.session import new_work_dir
 from rosterflow.sources import stores as st
@@ -159,15 +160,21 @@ def weekly_window_distribute(spark: SparkSession, folder: str, as_of: dt.datetim
 # ---------------------------------------------------------------- reports
 
 
+def typed_report(extract: DataFrame) -> DataFrame:
+    """Report rows with numeric columns as numbers.
+
+    Stores hold report cells as text, as a column of numbers may bring text in
+    a later report.  Phone numbers stay text to keep their leading zeros.
+    """
+    return with_numeric_types(extract, [c for c in data_columns(extract) if c != "custom_fields_phone_number"])
+
+
 def _report_store(spark: SparkSession, folder: str, kind: str, job: str) -> DataFrame:
     from rosterflow.plans.reports import report_extract
 
-    pages = tb.read_table(spark, folder, tb.PAGES)
-    # Phone numbers keep their leading zeros: they are never made numeric.
-    extract = report_extract(pages, kind, exclude_from_inference=("custom_fields_phone_number",))
     path = new_work_dir(spark, job) + "/store"
-    store_extract_runs(spark, extract, path)
-    return st.read_store(spark, path)
+    store_extract_runs(spark, report_extract(tb.read_table(spark, folder, tb.PAGES), kind), path)
+    return typed_report(st.read_store(spark, path))
 
 
 def ingest_enrollment_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,9 +195,10 @@ def pages_to_rosters(spark: SparkSession, folder: str) -> DataFrame:
     t = _inputs(spark, folder)
     pages = tb.read_table(spark, folder, tb.PAGES)
     root = new_work_dir(spark, "pages_to_rosters")
-    keep_text = ("custom_fields_phone_number",)
-    enrollments = report_extract(pages, "enrollments", keep_text)
-    users = report_extract(pages, "users", keep_text)
+    extract = report_extract(pages, "enrollments")
+    store_extract_runs(spark, extract, root + "/raw_enrollments")
+    enrollments = typed_report(extract)
+    users = report_extract(pages, "users")
     # Report pages carry no enrollment time; columns a report lacks are NULL.
     for c, kind in [("account_name", "string"), ("product_name_0", "string"), ("product_name_1", "bigint"),
                     ("status", "string"), ("enrolled_at", "timestamp")]:
@@ -199,7 +207,6 @@ def pages_to_rosters(spark: SparkSession, folder: str) -> DataFrame:
     # Pages continue the stored user report: their store order follows it.
     base = t[tb.USERS].agg(F.max("seq")).first()[0] or 0
     users = users.withColumn("seq", F.col("seq") + F.lit(base))
-    store_extract_runs(spark, enrollments, root + "/raw_enrollments")
     store_extract_runs(spark, t[tb.USERS], root + "/raw_users")
     store_extract_runs(spark, users, root + "/raw_users")
     all_users = st.read_store(spark, root + "/raw_users")

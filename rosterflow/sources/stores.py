@@ -87,6 +87,19 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
+def _as_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch with the store's columns and types; columns it lacks are NULL."""
+    kinds = dict(batch.dtypes)
+    for name, kind in stored.dtypes:
+        if name not in kinds:
+            batch = batch.withColumn(name, F.lit(None).cast(kind))
+        elif kind == "string":
+            batch = batch.withColumn(name, F.col(name).cast(kind))
+        elif kind != kinds[name]:
+            raise TypeError(f"the store holds {name} as {kind}, the batch brings {kinds[name]}")
+    return batch
+
+
 def append_to_store(spark: SparkSession, batch: DataFrame, path: str, data_columns: list[str],
                     order: str = "seq") -> None:
     """Add the batch's rows that the store does not hold yet.
@@ -94,28 +107,27 @@ def append_to_store(spark: SparkSession, batch: DataFrame, path: str, data_colum
     The batch is de-duplicated first (earliest ``order`` wins); rows whose
     data columns equal a stored row (NULL-safe) are left out, and the rest are
     appended as new files.  A batch that brings a new column widens the store
-    by name.  Batches must arrive in ``order`` so the store keeps the earliest
-    copy of each row.
+    by name, and a stored column that the batch lacks is NULL in its rows.
+    A column stored as text takes any type; other changes of type raise
+    ``TypeError`` before anything is written, as the store could not be read
+    afterwards.  Batches must arrive in ``order`` so the store keeps the
+    earliest copy of each row.
     """
-    fresh = dedup_keep_first(batch, data_columns, order)
     if not path_exists(spark, path):
+        fresh = dedup_keep_first(batch, data_columns, order) if data_columns else batch.limit(0)
         fresh.write.mode("errorifexists").parquet(path)
         return
-    stored = read_store(spark, path)
-    present = [c for c in data_columns if c in stored.columns]
-    stored_keys = stored.select(*[F.col(c).alias(f"_s_{c}") for c in present]) if present else None
-    if stored_keys is None:
-        fresh.write.mode("append").parquet(path)
+    if not data_columns:  # such as a batch of pages without table rows
         return
-    cond = [fresh[c].eqNullSafe(stored_keys[f"_s_{c}"]) for c in present]
-    missing_in_store = [c for c in data_columns if c not in stored.columns]
-    new_rows = fresh.join(stored_keys, reduce(lambda a, b: a & b, cond), "left_anti")
-    if missing_in_store:
-        # A stored row has NULL in a column it never had.
-        new_rows = new_rows.unionByName(
-            fresh.join(stored_keys, reduce(lambda a, b: a & b, cond), "left_semi")
-            .where(reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in missing_in_store])))
-    new_rows.write.mode("append").parquet(path)
+    stored = read_store(spark, path)
+    absent = [c for c in stored.columns if c not in batch.columns]
+    fresh = _as_stored(dedup_keep_first(batch, data_columns, order), stored)
+    compared = [*data_columns, *absent]
+    # A stored row has NULL in a column it never had.
+    held = stored.select(*[(F.col(c) if c in stored.columns else F.lit(None).cast(fresh.schema[c].dataType))
+                           .alias(f"_s_{c}") for c in compared])
+    same = [fresh[c].eqNullSafe(held[f"_s_{c}"]) for c in compared]
+    fresh.join(held, reduce(lambda a, b: a & b, same), "left_anti").write.mode("append").parquet(path)
 
 
 # ---------------------------------------------------------------- roster store

@@ -97,3 +97,14 @@ def test_run_ids_that_look_like_dates_stay_text(spark, tmp_path):
     path = str(tmp_path / "history")
     spark.createDataFrame([("2025-09-07", 1)], "run_id string, seq long").write.partitionBy("run_id").parquet(path)
     assert ds.read_history(spark, SimpleNamespace(history=path)).select("run_id").first()[0] == "2025-09-07"
+
+
+def test_run_without_rejects_and_run_without_routed_rows_can_be_read(spark, run, tmp_path):
+    _, t, store, _, _ = run
+    routed = ds.read_history(spark, store).select("seq").limit(5)
+    rejected = ds.read_rejects(spark, store).select("seq").limit(5)
+    for name, seqs, counts in [("routed", routed, (5, 0)), ("rejected", rejected, (0, 5))]:
+        fresh = ds.create_store(spark, str(tmp_path / name), t[tb.ROSTER])
+        ds.distribute(spark, t[tb.ENROLLMENTS].join(seqs, "seq", "left_semi"), t[tb.USERS], t[tb.GRANTS],
+                      t[tb.PROGRAMS], t[tb.SHEETS], fresh, name)
+        assert (ds.read_history(spark, fresh).count(), ds.read_rejects(spark, fresh).count()) == counts

@@ -148,3 +148,10 @@ def test_hand_cases(spark):
     assert set(rows) == {("A", 3), ("B", 3), ("B", 4)}
     assert rows[("A", 3)].title == "Lead" and rows[("A", 3)].email == "b@x.org"
     assert rows[("B", 3)].email is None and rows[("B", 4)].title is None
+
+
+def test_full_sheet_adds_one_row_to_the_ordered_step(spark):
+    sheet = spark.range(3, 5003).selectExpr("'P01' AS program", "'2025 Fall' AS session", "id AS row_pos",
+                                            "id != 4000 AS nonempty")
+    got = sorted(tuple(r)[2:] for r in mg.occupied_by_gap(sheet, 512).collect())
+    assert got == [(0, 3997), (1, 1002)]

@@ -103,3 +103,23 @@ def test_student_and_product_cells_of_any_form(spark):
     listings = spark.createDataFrame([("Soil 10452\n",), ("Soil " + "9" * 20,), ("Soil 10452",)], "t string")
     _, number = product_name_parts(F.col("t"), none, F.lit(None).cast("string"))
     assert [r[0] for r in listings.select(number).collect()] == [None, None, 10452]
+
+
+def test_row_order_has_no_limit_on_rows_of_a_page(spark):
+    pages = [("late", 1, 2), ("early", 1, 70_000), ("early", 2, 3), ("early", 70_000, 1)]
+    rows = spark.createDataFrame(pages, "report_id string, position int, n int").select(
+        "report_id", "position", F.explode(F.sequence(F.lit(1), "n")).alias("row_no"))
+    runs = spark.createDataFrame([("early", 10), ("late", 20)], "report_id string, s long").select(
+        "report_id", F.timestamp_seconds("s").alias("extracted_at"))
+    got = (rp.number_rows(rows, runs).groupBy("report_id", "position")
+           .agg(F.min("seq"), F.max("seq"), F.count_distinct("seq")).orderBy(F.min("seq")).collect())
+    assert [tuple(r) for r in got] == [("early", 1, 1, 70_000, 70_000), ("early", 2, 70_001, 70_003, 3),
+                                       ("early", 70_000, 70_004, 70_004, 1), ("late", 1, 70_005, 70_006, 2)]
+
+
+def test_labels_with_one_column_name_share_a_column(spark):
+    rows = spark.createDataFrame([(1, [("a-b", "x")]), (2, [("a_b", "y"), ("c", "z")])],
+                                 "row_no int, cells array<struct<label:string,text:string>>")
+    table = rp.rows_to_columns(rows, ["row_no"], ["a-b", "a_b", "c"])
+    assert table.columns == ["row_no", "a_b", "c"]
+    assert sorted(tuple(r) for r in table.collect()) == [(1, "x", None), (2, "y", "z")]

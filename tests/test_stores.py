@@ -42,6 +42,37 @@ def test_new_column_widens_the_store(spark):
     assert rows == [(1, "a", None), (2, "b", None), (4, "a", "X1"), (5, "c", None)]
 
 
+def test_batch_without_a_stored_column_loses_no_row(spark, tmp_path):
+    path = str(tmp_path / "store")
+    st.append_to_store(spark, spark.createDataFrame([(1, "a", "X1"), (2, "b", None)],
+                                                    "seq long, name string, coupon string"), path, ["name", "coupon"])
+    later = spark.createDataFrame([(3, "a"), (4, "b")], "seq long, name string")
+    for _ in range(2):
+        st.append_to_store(spark, later, path, ["name"])
+        rows = sorted(tuple(r) for r in st.read_store(spark, path).select("seq", "name", "coupon").collect())
+        assert rows == [(1, "a", "X1"), (2, "b", None), (3, "a", None)]
+
+
+def test_change_of_type_keeps_the_store_readable(spark, tmp_path):
+    path = str(tmp_path / "text")
+    st.append_to_store(spark, spark.createDataFrame([(1, "7")], "seq long, n string"), path, ["n"])
+    st.append_to_store(spark, spark.createDataFrame([(2, 7), (3, 8)], "seq long, n long"), path, ["n"])
+    st.append_to_store(spark, spark.createDataFrame([(4, "true")], "seq long, n string"), path, ["n"])
+    assert sorted(tuple(r) for r in st.read_store(spark, path).collect()) == [(1, "7"), (3, "8"), (4, "true")]
+    path = str(tmp_path / "numbers")
+    st.append_to_store(spark, spark.createDataFrame([(1, 7)], "seq long, n long"), path, ["n"])
+    with pytest.raises(TypeError, match="n as bigint"):
+        st.append_to_store(spark, spark.createDataFrame([(2, "x")], "seq long, n string"), path, ["n"])
+    assert st.read_store(spark, path).count() == 1
+
+
+def test_batch_without_data_columns_adds_nothing(spark, tmp_path):
+    path = str(tmp_path / "store")
+    for _ in range(2):
+        st.append_to_store(spark, spark.createDataFrame([(1,)], "seq long"), path, [])
+        assert st.read_store(spark, path).count() == 0
+
+
 def test_unreadable_store_is_never_replaced(spark):
     folder = tempfile.mkdtemp(prefix="rf-damaged-")
     path = os.path.join(folder, "store")
