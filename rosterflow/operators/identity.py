@@ -26,24 +26,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if state == seen:
             break
         seen = state
-        before, stars = stars, materialize(_hang_smaller(_hang_larger(stars)))
-        release(before)
+        # A written table lets adaptive execution split the join at a node with very many neighbours.
+        least = materialize(_smallest(stars))
+        before, stars = stars, materialize(_hang_smaller(_hang_larger(stars, least)))
+        release(before, least)
     return (nodes.select("node").join(stars, F.col("node") == F.col("high"), "left")
             .select("node", F.coalesce("low", "node").alias("component")))
 
 
-def _hang_larger(edges: DataFrame) -> DataFrame:
+def _smallest(edges: DataFrame) -> DataFrame:
+    """The smallest neighbour of each node that has a smaller one."""
+    return edges.groupBy("high").agg(F.min("low").alias("m"))
+
+
+def _hang_larger(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Each node's larger neighbours, linked to the smallest of the node and its neighbours."""
-    both = edges.select(F.explode(F.array(F.struct(F.col("high").alias("u"), F.col("low").alias("v")),
-                                          F.struct(F.col("low").alias("u"), F.col("high").alias("v")))).alias("e"))
-    both = both.select("e.u", "e.v")
-    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return (both.where("v > u").join(least, "u")
-            .select(F.col("v").alias("high"), F.col("m").alias("low")).distinct())
+    return (edges.join(least.withColumnRenamed("high", "node"), F.col("low") == F.col("node"), "left")
+            .select("high", F.coalesce("m", "low").alias("low")).distinct())
 
 
 def _hang_smaller(edges: DataFrame) -> DataFrame:
     """Each node and its smaller neighbours, linked to the smallest of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("m"))
+    least = _smallest(edges)
     hung = edges.join(least, "high").where("low != m").select(F.col("low").alias("high"), F.col("m").alias("low"))
     return hung.unionByName(least.select("high", F.col("m").alias("low"))).distinct()
