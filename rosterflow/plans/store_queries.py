@@ -200,8 +200,9 @@ def pages_to_rosters(spark: SparkSession, folder: str) -> DataFrame:
     enrollments = typed_report(extract)
     users = report_extract(pages, "users")
     # Report pages carry no enrollment time; columns a report lacks are NULL.
-    for c, kind in [("account_name", "string"), ("product_name_0", "string"), ("product_name_1", "bigint"),
-                    ("status", "string"), ("enrolled_at", "timestamp")]:
+    for c, kind in [("student_name_0", "string"), ("student_name_1", "string"), ("account_name", "string"),
+                    ("product_name_0", "string"), ("product_name_1", "bigint"), ("status", "string"),
+                    ("enrolled_at", "timestamp")]:
         if c not in enrollments.columns:
             enrollments = enrollments.withColumn(c, F.lit(None).cast(kind))
     # Pages continue the stored user report: their store order follows it.
