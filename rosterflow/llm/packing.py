@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rosterflow.session import materialize, ship_package
 
 FAN_IN = 8
+LONG_SPACE = 250_000
 OPEN_ITEMS = 50_000
 _ITEM = ("sequence_id long, length long, full boolean, "
          "pieces array<struct<doc_id:long, piece:int, start:long, length:long, ids_crc32:long, offset:long>>")
@@ -37,9 +38,12 @@ def byte_bpe(path: str) -> Callable[[str], list[int]]:
     """The encoder of a byte-level BPE ``tokenizer.json``; special tokens count as ordinary text.
 
     The file's vocabulary runs in tiktoken, which gives the same ids as the
-    tokenizers library several times faster.
+    tokenizers library several times faster.  It fails at about a million
+    white-space characters in a row, so tokenizers encodes texts with very
+    long runs of them.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
@@ -48,8 +52,16 @@ def byte_bpe(path: str) -> Callable[[str], list[int]]:
     letters |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(shown))}
     special = {t["content"] for t in spec["added_tokens"]}
     ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks,
-                             special_tokens={}).encode_ordinary
+    fast = tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    steady = Tokenizer.from_file(path)
+    steady.encode_special_tokens = True
+
+    def encode(text: str) -> list[int]:
+        # A run of twice the length fills one of these stretches wholly.
+        if any(text[i: i + LONG_SPACE].isspace() for i in range(0, len(text), LONG_SPACE)):
+            return steady.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+    return encode
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:

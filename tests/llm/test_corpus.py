@@ -13,7 +13,7 @@ from rosterflow.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from rosterflow.llm.lm_score import score_documents
 from rosterflow.llm.mixing import draw_mix, mix_sources
 from rosterflow.llm.near_dedup import near_duplicates
-from rosterflow.llm.packing import pack_documents
+from rosterflow.llm.packing import byte_bpe, pack_documents
 from rosterflow.llm.quality import judge_quality, keep_good_documents
 
 
@@ -95,6 +95,16 @@ def test_packing_holds_every_token_once(docs, texts):
     assert max(ends.values()) <= 2048 and len(ends) <= sum(ends.values()) // 2048 + 2
 
 
+def test_encoder_takes_any_run_of_white_space():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    for text in ("one" + " " * 1_200_000 + "two", "\n\t" * 600_000, "one <|endoftext|> two", " "):
+        assert byte_bpe(path)(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_language_model_counts(docs, texts):
     tokens = {i: [w.lower() if w.isascii() else w for w in words(t)] + [None] for i, t in enumerate(texts)}
     count = Counter(w for i, ws in tokens.items() if zlib.crc32(str(i).encode()) % 10 for w in ws)
