@@ -26,9 +26,12 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
              "strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = set("script style noscript template iframe svg math object canvas head title select textarea".split())
+RAW = set("script style iframe textarea".split())  # without an end tag they take the rest of the page
 LABEL = "data-main-text"
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\s|/)[^<>]*)?>|<[!?][^<>]*>", re.S)
+_NESTED = re.compile(rf"<!--.*?(?:-->|\Z)|<({'|'.join(RAW)})(?:[\s/][^<>]*)?>.*?(?:</\1\s*>|\Z)"
+                     rf"|<(/?)({'|'.join(UNREAD - RAW)})((?:\s|/)[^<>]*)?>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -55,12 +58,30 @@ class Labeller:
     moves: np.ndarray = field(default_factory=lambda: np.zeros((2, 2)))
 
 
+def _element_ends(page: str) -> dict[int, int]:
+    """Where elements without text end, by the end of their start tag.
+
+    Those left open, or closed in their own tag, are not listed.
+    """
+    ends: dict[int, int] = {}
+    left_open: dict[str, list[int]] = {}
+    for found in _NESTED.finditer(page):
+        tag = (found[3] or "").lower()
+        if found[2]:
+            if left_open.get(tag):
+                ends[left_open[tag].pop()] = found.end()
+        elif tag and not (tag in ("svg", "math") and (found[4] or "").endswith("/")):
+            left_open.setdefault(tag, []).append(found.end())
+    return ends
+
+
 def page_blocks(page: str) -> list[Block]:
     """The blocks of text of a page, whatever state its markup is in."""
     blocks: list[Block] = []
     above = [_Open("", set(), False)]
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
+    ends = _element_ends(page)
 
     def close_block() -> None:
         nonlocal linked
@@ -86,10 +107,11 @@ def page_blocks(page: str) -> list[Block]:
         if tag == "br":
             pieces.append(" ")
         elif tag in UNREAD and not found[1]:
-            end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
-            if end is None and tag in ("head", "title"):  # left open: the page goes on
-                continue
-            at = end.end() if end else len(page)
+            if tag in RAW:
+                end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+                at = end.end() if end else len(page)
+            else:  # not listed: the page goes on
+                at = ends.get(at, at)
         elif tag not in INLINE:
             close_block()
             if found[1]:
