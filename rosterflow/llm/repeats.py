@@ -2,11 +2,14 @@
 
 Equal windows of 200 bytes share their smallest 64-byte seed (by hash), so
 only suffixes that start at such seeds are sorted, and of these only the ones
-whose seed occurs twice.  Every task sorts its suffixes into runs, stores of
-each one only what differs from the one before, and sends the runs by range.
+whose seed occurs twice.  Equal stretches of text around a seed are repeated as
+a whole, and one of them stands for all in the comparison with others.  Every
+task sorts its suffixes into runs, stores of each one only what differs from
+the one before, and sends the runs by range.
 A loser tree merges them and compares no byte that is already known to be
 equal.  Suffixes that share a seed are then neighbours, and their windows are
-compared.
+compared.  A seed in very many different surroundings would be too much for one
+task: there, hashes of the windows are counted instead.
 """
 
 from __future__ import annotations
@@ -25,8 +28,9 @@ from rosterflow.session import materialize, release, ship_package
 
 SEED = 64
 BROADCAST_SEEDS = 1_000_000  # 8 MB; beyond it they are joined by a shuffle
+MAX_SURROUNDINGS = 10_000  # of a seed, to be compared in one task
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
-_PLACES = "key long, seed long, head long, low int, high int, at int, twice boolean"
+_PLACES = "key long, seed long, head long, low int, high int, at int, twice boolean, whole long"
 
 
 def _hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -36,6 +40,13 @@ def _hashes(data: np.ndarray, width: int) -> np.ndarray:
     return mix((total[width:] - total[:-width]) * _powers(_INVERSE, len(data) - width + 1))
 
 
+def _stretch_hashes(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A hash of each ``data[start:stop]``."""
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTES[data] * _powers(_FACTOR, len(data)), out=total[1:])
+    return mix((total[stop] - total[start]) * _powers(_INVERSE, len(data))[start])
+
+
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     """The least of each ``width`` neighbours, from running minima within blocks."""
     n = len(values)
@@ -72,12 +83,13 @@ def _find_seeds(window: int):
                     seed, low, high, at, twice = seed_places(data[i:j], window)
                     eight = data[i + at[:, None] + np.arange(8)].astype(np.int64)
                     head = (eight[:, :7] << (8 * np.arange(6, -1, -1))).sum(axis=1)
-                    out.append((np.full(len(low), key), seed.view(np.int64), head, low, high, at, twice))
+                    whole = _stretch_hashes(data[i:j], low, high + window).view(np.int64)
+                    out.append((np.full(len(low), key), seed.view(np.int64), head, low, high, at, twice, whole))
             if out:
                 columns = [np.concatenate(c) for c in zip(*out)]
-                kinds = [pa.int64()] * 3 + [pa.int32()] * 3 + [pa.bool_()]
+                kinds = [pa.int64()] * 3 + [pa.int32()] * 3 + [pa.bool_(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                                 names=["key", "seed", "head", "low", "high", "at", "twice"])
+                                                 names=["key", "seed", "head", "low", "high", "at", "twice", "whole"])
     return run
 
 
@@ -213,6 +225,27 @@ def _repeated_windows(window: int):
     return run
 
 
+def _window_hashes(window: int):
+    """Every window of the listed stretches: text, seed, start and hash."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text, places in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "places"))):
+                data = np.frombuffer(text.encode(), np.uint8)
+                starts = np.concatenate([np.arange(p["low"], p["high"] + 1) for p in places])
+                seeds = np.repeat([p["seed"] for p in places], [p["high"] - p["low"] + 1 for p in places])
+                hashes = _hashes(data, window)[starts].view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(starts), key), pa.int64()), pa.array(seeds, pa.int64()),
+                     pa.array(starts, pa.int32()), pa.array(hashes, pa.int64())], names=["key", "seed", "start", "hash"])
+    return run
+
+
+def _few(rows: DataFrame) -> DataFrame:
+    """``rows``, written and marked for a broadcast if there are not too many."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_SEEDS else rows
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -253,18 +286,40 @@ def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
     ship_package(spark)
     texts = docs.select("doc_id", whole_text(F.col("text")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
     places = materialize(texts.select("key", "text").mapInArrow(_find_seeds(window), _PLACES))
-    seeds = materialize(places.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice"))
-                        .where("n > 1 OR twice").select("seed"))
-    if seeds.count() <= BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
-    repeated = materialize(places.join(seeds, "seed", "left_semi").select("key", "head", "low", "high", "at"))
+    seeds = _few(places.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice"))
+                 .where("n > 1 OR twice").select("seed"))
+    repeated = materialize(places.join(seeds, "seed", "left_semi").withColumn("size", F.col("high") - F.col("low")))
     release(places)
+
+    # Equal stretches are repeated as a whole; one of each kind goes on.
+    same = ["seed", "whole", "size"]
+    kinds = materialize(repeated.groupBy(*same).agg(
+        F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice"),
+        F.min(F.struct("key", "head", "low", "high", "at")).alias("one")))
+    copies = _few(kinds.where("n > 1").select(*same))
+    found = repeated.join(copies, same, "left_semi").select(
+        "key", F.col("low").alias("start"), (F.col("high") + window).alias("stop"))
+    unlike = _few(kinds.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), F.max(F.expr("twice AND n = 1")).alias("twice"))
+                  .where("n > 1 OR twice").select("seed", (F.col("n") > MAX_SURROUNDINGS).alias("crowded")))
+    compared = materialize(kinds.select("seed", "one").join(unlike, "seed").select("seed", "crowded", "one.*"))
+
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = repeated.agg(F.percentile_approx("head", [i / parts for i in range(1, parts)])).first()[0] or []
-    by_text = repeated.groupBy("key").agg(F.collect_list(F.struct("head", "low", "high", "at")).alias("places"))
-    spans = (texts.select("key", "text").join(by_text, "key").mapInArrow(_sorted_runs(window, sorted(set(cuts))),
+    sorted_out = compared.where("NOT crowded")
+    cuts = sorted_out.agg(F.percentile_approx("head", [i / parts for i in range(1, parts)])).first()[0] or []
+    by_text = sorted_out.groupBy("key").agg(F.collect_list(F.struct("head", "low", "high", "at")).alias("places"))
+    found = found.unionByName(
+        texts.select("key", "text").join(by_text, "key").mapInArrow(_sorted_runs(window, sorted(set(cuts))),
                              "part int, run long, place int, shared int, rest binary, left binary, key long, low int")
-             .groupBy("part").applyInArrow(_repeated_windows(window), "key long, start int, stop int"))
-    spans = materialize(spans.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
+        .groupBy("part").applyInArrow(_repeated_windows(window), "key long, start int, stop int"))
+    if not compared.where("crowded").isEmpty():
+        by_text = (compared.where("crowded").groupBy("key")
+                   .agg(F.collect_list(F.struct("seed", "low", "high")).alias("places")))
+        windows = materialize(texts.select("key", "text").join(by_text, "key").mapInArrow(
+            _window_hashes(window), "key long, seed long, start int, hash long"))
+        again = _few(windows.groupBy("seed", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed", "hash"))
+        found = found.unionByName(windows.join(again, ["seed", "hash"], "left_semi").select(
+            "key", "start", (F.col("start") + window).alias("stop")))
+    spans = materialize(found.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
+    release(repeated, kinds, compared)
     return texts.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

@@ -1,6 +1,7 @@
 import hashlib
 from collections import Counter
 
+from rosterflow.llm import repeats
 from rosterflow.llm.repeats import front_coded, merge_runs, remove_repeats
 
 
@@ -39,5 +40,31 @@ def test_removed_bytes_match_a_search_of_all_windows(spark):
     assert [got[i] for i in range(len(texts))] == list(model(texts, 200))
 
 
+def test_no_task_compares_all_copies_or_surroundings(spark, monkeypatch):
+    import random
+
+    compare = repeats._repeated_windows
+
+    def limited(window):
+        def run(table):
+            if len(table) > 60:
+                raise MemoryError(f"{len(table)} suffixes in one task")
+            return compare(window)(table)
+        return run
+
+    monkeypatch.setattr(repeats, "_repeated_windows", limited)
+    monkeypatch.setattr(repeats, "MAX_SURROUNDINGS", 10, raising=False)
+    rng = random.Random(4)
+
+    def prose(n):
+        return "".join(rng.choice("abcde ") for _ in range(n))
+
+    shared, copied = prose(400), prose(700)
+    texts = [prose(150) + shared + prose(150) for _ in range(150)] + [copied] * 150 + [prose(90) + copied[100:500]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r[0]: tuple(r[1:]) for r in remove_repeats(docs, 200).collect()}
+    assert [got[i] for i in range(len(texts))] == list(model(texts, 200))
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
