@@ -20,6 +20,7 @@ from rosterflow.operators.schema import infer_numeric_types, union_by_name as un
 from rosterflow.operators.validate import column_report_frame, require_columns
 from rosterflow.plans.sql_text import EMAIL_OF, NORM, PROGRAM_OF, SESSION_OF
 from rosterflow.plans.store_queries import EXTRACT_COLUMNS, data_columns
+from rosterflow.session import materialize
 from rosterflow.sources import stores as st
 from rosterflow.sources import tables as tb
 
@@ -409,13 +410,19 @@ ORDER BY learners DESC, product_name_1 LIMIT 10
 
 
 def approx_distinct_learners_per_program(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct learners (email keys) per program, with exact row counts."""
+    """Distinct learners (email keys) per program, exact under 100 and estimated above, with exact row counts."""
     e = _read(spark, folder, tb.ENROLLMENTS)
     keyed = e.select(program_code("account_name").alias("program"),
                      normalize_key(email_from_contact("student_name_1")).alias("email_key"))
-    return keyed.groupBy("program").agg(
-        F.approx_count_distinct("email_key", rsd=0.01).cast("double").alias("learners"),
-        F.count(F.lit(1)).alias("rows"))
+    estimates = materialize(keyed.groupBy("program").agg(
+        F.approx_count_distinct("email_key", rsd=0.01).cast("double").alias("estimate"),
+        F.count(F.lit(1)).alias("rows")))
+    # Far enough above 100 that no estimate of a smaller count gets there.
+    small = estimates.where("estimate < 200").select(F.col("program").alias("of"))
+    exact = (keyed.join(small, F.col("program").eqNullSafe(F.col("of")), "left_semi")
+             .groupBy(F.col("program").alias("of")).agg(F.count_distinct("email_key").cast("double").alias("exact")))
+    return (estimates.join(exact, F.col("program").eqNullSafe(F.col("of")), "left")
+            .select("program", F.coalesce("exact", "estimate").alias("learners"), "rows"))
 
 
 def approx_first_extract_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:

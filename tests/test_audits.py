@@ -19,6 +19,18 @@ def test_audit_matches_sql(spark, folder, name):
     assert_same_rows(getattr(aq, name)(spark, path), duck_rows(path, getattr(aq, name.upper() + "_SQL")))
 
 
+def test_small_programs_have_exact_learner_counts(spark, tmp_path):
+    rows = [(f"P{p} x", f"#{i} | p{p}.{i % 99}@example.org") for p in range(200) for i in range(120)]
+    rows += [("BIG x", f"#{i} | {i}@example.org") for i in range(5000)]
+    rows += [(None, "#1 | a@example.org"), (None, None), ("NONE x", None)]
+    spark.createDataFrame(rows, "account_name string, student_name_1 string").write.parquet(
+        str(tmp_path / "enrollment_extracts.parquet"))
+    got = {r[0]: tuple(r[1:]) for r in aq.approx_distinct_learners_per_program(spark, str(tmp_path)).collect()}
+    learners, n = got.pop("BIG")
+    assert abs(learners - 5000) <= 250 and n == 5000
+    assert got == {f"P{p}": (99.0, 120) for p in range(200)} | {None: (1.0, 2), "NONE": (0.0, 1)}
+
+
 def test_infer_numeric_types(spark):
     schema = T.StructType([T.StructField(c, T.StringType()) for c in "abcde"])
     rows = [("1", "1", "1", None, " 7 "), ("2", "2.5", "1d", None, ""), (None, "", "NaN", None, "-3"),
