@@ -49,16 +49,21 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.concat(parts, words), lambda t: t.isNotNull() & (t != ""))))
 
 
-def bad_combinations(labelled: DataFrame, min_support: float, min_urls: int, min_confidence: float) -> DataFrame:
+def bad_combinations(labelled: DataFrame, min_urls: int, min_confidence: float) -> DataFrame:
     """Rules (``tokens``, ``confidence``) for bad URLs, without those that a shorter rule already covers.
 
-    ``labelled`` has ``tokens`` and ``bad``.  A rule needs the given share of
-    URLs behind it, and ``min_urls`` in any case.
+    ``labelled`` has ``tokens`` and ``bad``.  A rule needs ``min_urls`` bad
+    URLs behind it, however many are labelled.
     """
-    items = labelled.select(F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens"))
-                            .alias("items")).where(F.size("items") > 0)
-    items = materialize(items)
-    support = min(1.0, max(min_support, min_urls / max(items.count(), 1)))
+    # No rule has a token that fewer bad URLs hold.  Written first: Spark then knows that they are few.
+    telling = materialize(labelled.where("bad").select(F.explode("tokens").alias("token")).groupBy("token")
+                          .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_urls).select("token"))
+    tokens = (labelled.select(F.monotonically_increasing_id().alias("url_no"), "bad", F.explode("tokens").alias("token"))
+              .join(telling, "token").groupBy("url_no", "bad").agg(F.collect_set("token").alias("tokens")))
+    items = materialize(tokens.select(F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD))))
+                                      .otherwise(F.col("tokens")).alias("items")))
+    # FP-growth rounds the share up to a whole number of URLs.
+    support = min(1.0, (min_urls - 0.5) / max(items.count(), 1))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(items)
     rules = materialize(model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD)))
                         .select(F.array_sort("antecedent").alias("tokens"), "confidence"))
@@ -69,8 +74,8 @@ def bad_combinations(labelled: DataFrame, min_support: float, min_urls: int, min
     return rules.join(covered, "tokens", "left_anti")
 
 
-def filter_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str, str]], min_support: float = 0.001,
-                min_urls: int = 20, min_confidence: float = 0.6) -> DataFrame:
+def filter_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str, str]], min_urls: int = 20,
+                min_confidence: float = 0.6) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
     A listed rule decides.  Other URLs are blocked if they have all tokens of
@@ -84,7 +89,7 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
     split = split.withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
     kinds = split.groupBy("tokens").agg(F.count(F.lit(1)).alias("urls"))
-    combined = bad_combinations(known, min_support, min_urls, min_confidence)
+    combined = bad_combinations(known, min_urls, min_confidence)
 
     # Every URL kind that fits a combination has its rarest token: look there only.
     frequency = kinds.select(F.explode("tokens").alias("token"), "urls").groupBy("token").agg(F.sum("urls").alias("n"))
