@@ -14,8 +14,10 @@ from rosterflow.llm.near_dedup import near_duplicates
 from rosterflow.llm.packing import pack_documents
 from rosterflow.llm.quality import judge_quality
 from rosterflow.llm.repeats import remove_repeats
+from rosterflow.llm.spelling import corpus_words, dropped_letter, spelling_variants
 from rosterflow.llm.toxicity import grade_toxicity
 from rosterflow.llm.url_filter import filter_urls
+from rosterflow.llm.whitening import whiten
 from rosterflow.sources.tables import read_table
 
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"),
@@ -75,3 +77,13 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once."""
     return remove_repeats(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 components with most variance, in standard deviations."""
+    return whiten(read_table(spark, folder, "embeddings"))
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of every word of the corpus, after one occurrence in 97 has lost a letter."""
+    return spelling_variants(corpus_words(read_table(spark, folder, "documents"), dropped_letter()))
