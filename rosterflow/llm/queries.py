@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm.exact_dedup import exact_duplicates
+from rosterflow.llm.jaccard_join import jaccard_groups
 from rosterflow.llm.lm_score import score_documents
 from rosterflow.llm.mixing import mix_sources
 from rosterflow.llm.near_dedup import near_duplicates
@@ -87,3 +88,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def word_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The usual form of every word of the corpus, after one occurrence in 97 has lost a letter."""
     return spelling_variants(corpus_words(read_table(spark, folder, "documents"), dropped_letter()))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by sharing 85 percent of their 4-word shingles."""
+    return jaccard_groups(read_table(spark, folder, "documents"))
