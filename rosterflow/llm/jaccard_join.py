@@ -31,9 +31,10 @@ from rosterflow.operators.identity import connected_components
 from rosterflow.session import materialize, release, ship_package
 
 GROUPS = 64
+FINE = 16  # parts of each group, counted to compare the pairs that the tree finds once more
 CLASS_RATIO = 1.4  # sizes within a class; documents meet class by class
 BLOCK_MEMBERS = 1000
-TREE_ROWS = 4000
+TREE_ROWS = 2000
 FANOUT = 16
 
 
@@ -111,7 +112,7 @@ def _points(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(_sets(batch.column(1), width))
-            points = [np.bincount(_slots(s, GROUPS), minlength=GROUPS).astype(np.int32).tobytes() for s in sets]
+            points = [np.bincount(_slots(s, GROUPS * FINE), minlength=GROUPS * FINE).astype(np.int32).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(points, pa.binary())],
                 names=["doc_id", "shingles", "point"])
@@ -132,6 +133,18 @@ def _verify(percent: int):
     return run
 
 
+def may_overlap(points: np.ndarray, size: np.ndarray, row: np.ndarray, corners: np.ndarray, sizes: np.ndarray,
+                box: np.ndarray, percent: int) -> np.ndarray:
+    """Of pairs of a point and a box, whether the smaller counts add up to enough."""
+    good = np.zeros(len(row), bool)
+    step = (1 << 22) // points.shape[1]
+    for i in range(0, len(row), step):
+        r, b = row[i: i + step], box[i: i + step]
+        shared = np.minimum(points[r], corners[b]).sum(axis=1, dtype=np.int64)
+        good[i: i + step] = (100 + percent) * shared >= percent * (size[r] + sizes[b])
+    return good
+
+
 class RTree:
     """Points packed into boxes, boxes into larger ones; of a box only the upper corner and smallest size matter."""
 
@@ -151,11 +164,7 @@ class RTree:
         box = np.tile(np.arange(len(self.levels[-1][0])), len(points))
         for level in range(len(self.levels) - 1, -1, -1):
             corners, sizes = self.levels[level]
-            good = np.zeros(len(row), bool)
-            for i in range(0, len(row), 1 << 16):
-                r, b = row[i: i + (1 << 16)], box[i: i + (1 << 16)]
-                shared = np.minimum(points[r], corners[b]).sum(axis=1)
-                good[i: i + (1 << 16)] = (100 + percent) * shared >= percent * (size[r] + sizes[b])
+            good = may_overlap(points, size, row, corners, sizes, box, percent)
             row, box = row[good], box[good]
             if level:
                 below = len(self.levels[level - 1][0])
@@ -169,13 +178,17 @@ def _candidates(percent: int):
     def run(members: pd.DataFrame) -> pd.DataFrame:
         members = members.drop_duplicates("doc_id")
         ids, part = members["doc_id"].to_numpy(), members["component"].to_numpy()
-        points = np.frombuffer(b"".join(members["point"]), np.int32).reshape(-1, GROUPS).astype(np.int64)
+        fine = np.frombuffer(b"".join(members["point"]), np.int32).reshape(-1, GROUPS * FINE)
+        points = fine.reshape(-1, GROUPS, FINE).sum(axis=2, dtype=np.int32)
+        size = points.sum(axis=1)
         tree, found = RTree(points), []
         for at in range(0, len(ids), 256):
             a, b = tree.search(points[at: at + 256], percent)
             a += at
             wanted = (ids[a] < ids[b]) & (part[a] != part[b])
-            found.append(np.column_stack([ids[a[wanted]], ids[b[wanted]]]))
+            a, b = a[wanted], b[wanted]
+            close = may_overlap(fine, size, a, fine, size, b, percent)
+            found.append(np.column_stack([ids[a[close]], ids[b[close]]]))
         return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
     return run
 
