@@ -7,7 +7,7 @@ A, B has B as its latest version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.keys import declaration_flag, grant_flag, normalize_key
@@ -70,6 +70,33 @@ def join_latest_profile(keyed: DataFrame, users: DataFrame) -> DataFrame:
     return joined.withColumn("profile_matched", F.col("_p_key").isNotNull()).drop("_p_key")
 
 
+def join_profile_of_day(keyed: DataFrame, users: DataFrame) -> DataFrame:
+    """Attach the profile that was the latest on the day of each row's extract.
+
+    Like ``join_latest_profile``, but a user row counts only if the date of its
+    ``extracted_at`` is not after that of the enrollment row; of those the
+    highest ``seq`` wins.  Contacts are first reduced to one row per day, so
+    the running maximum covers no more rows than there are days, however many
+    enrollments a contact has.
+    """
+    day = F.to_date("extracted_at").alias("day")
+    key = normalize_key("student_name_1").alias("contact_key")
+    stored = users.select(key, day, "seq").where("contact_key IS NOT NULL").groupBy("contact_key", "day").agg(
+        F.max("seq").alias("newest"))
+    asked = keyed.select("contact_key", day).where("contact_key IS NOT NULL").distinct()
+    until = Window.partitionBy("contact_key").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = (stored.withColumn("asked", F.lit(False))
+             .unionByName(asked.withColumn("newest", F.lit(None).cast("long")).withColumn("asked", F.lit(True)))
+             .withColumn("profile_seq", F.max("newest").over(until)).where("asked AND profile_seq IS NOT NULL")
+             .select(F.col("contact_key").alias("_p_key"), F.col("day").alias("_p_day"), "profile_seq"))
+    profiles = users.drop("run_id", "page_no", "row_no", "extracted_at")
+    profiles = profiles.select(*[F.col(c).alias(f"profile_{c}") for c in profiles.columns])
+    known = known.join(profiles, "profile_seq")
+    joined = keyed.join(known, (F.col("contact_key") == F.col("_p_key")) & (F.to_date("extracted_at") == F.col("_p_day")),
+                        "left")
+    return joined.withColumn("profile_matched", F.col("_p_key").isNotNull()).drop("_p_key", "_p_day", "extracted_at")
+
+
 def join_latest_grant(keyed: DataFrame, grants: DataFrame) -> DataFrame:
     """Attach ``grant_row_no``, ``grant_amount_given`` and ``grant_matched``.
 
@@ -103,6 +130,6 @@ def registration_record(enriched: DataFrame) -> DataFrame:
     return enriched.select(*keep, *[v.alias(k) for k, v in values.items()])
 
 
-def enrich(keyed: DataFrame, users: DataFrame, grants: DataFrame) -> DataFrame:
+def enrich(keyed: DataFrame, users: DataFrame, grants: DataFrame, join_profile=join_latest_profile) -> DataFrame:
     """Enrollment rows with keys -> the same rows with the nine record fields."""
-    return registration_record(join_latest_grant(join_latest_profile(keyed, users), grants))
+    return registration_record(join_latest_grant(join_profile(keyed, users), grants))

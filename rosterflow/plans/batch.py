@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.keys import with_route_keys
-from rosterflow.operators.enrich import RECORD_FIELDS, enrich
+from rosterflow.operators.enrich import RECORD_FIELDS, enrich, join_latest_profile, join_profile_of_day
 from rosterflow.operators.merge import conform_to_headers
 from rosterflow.operators.route import rejected_rows, route_to_sheet, routed_rows
 
@@ -27,14 +27,18 @@ class PreparedBatch:
 
 
 def prepare_batch(enrollments: DataFrame, users: DataFrame, grants: DataFrame,
-                  programs: DataFrame, sheets: DataFrame) -> PreparedBatch:
-    """Key, route, enrich and conform one batch of enrollment rows."""
+                  programs: DataFrame, sheets: DataFrame, profiles_by_day: bool = False) -> PreparedBatch:
+    """Key, route, enrich and conform one batch of enrollment rows.
+
+    With ``profiles_by_day`` a row gets the latest profile stored up to the day
+    of its own extract instead of the latest of all.
+    """
     keyed = with_route_keys(enrollments)
     routed = route_to_sheet(keyed, programs, sheets)
     ok = routed_rows(routed).select(
         "seq", "student_name_0", "student_name_1", "contact_key", "email", "email_key", "name_key",
-        "program", "session", "workbook", "headers")
-    incoming = enrich(ok, users, grants).withColumn("has_email", F.col("email").isNotNull())
+        "program", "session", "workbook", "headers", *(["extracted_at"] if profiles_by_day else []))
+    incoming = enrich(ok, users, grants, join_profile_of_day if profiles_by_day else join_latest_profile).withColumn("has_email", F.col("email").isNotNull())
     return PreparedBatch(routed=routed, incoming=incoming, records=records_from(incoming),
                          rejects=rejected_rows(routed))
 

@@ -2,36 +2,31 @@
 
 A run validates its inputs, enriches and routes the batch, merges it into the
 rosters fill-only, and writes the changed sheets, the history of routed
-records and the rejects.  Outputs live under one store folder::
-
-    <store>/roster/program=<p>/session=<s>/   the rosters
-    <store>/history/run_id=<id>/              incoming values of routed records
-    <store>/rejects/distribution_run_id=<id>/ rejected rows with their reason
-    <store>/_staging/<id>/...                 a run's outputs before publishing
-    <store>/_runs/<id>.<step>                 markers: staged, rosters, committed
-
-Publishing goes rosters, then history and rejects, then the commit mark.  A
-run id that is committed is never applied again (replaying a batch is not a
-no-op: a sheet without an email header would grow again); a run that stopped
-after staging resumes from its stage instead of merging again.
+records and the rejects.  All of them become current in one step together
+with the run's id (see :mod:`rosterflow.sources.snapshots`): a run that stops
+half-way leaves the old rosters, and a run id that has been applied is never
+applied again (replaying a batch is not a no-op: a sheet without an email
+header would grow again).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
+from rosterflow.functions.keys import with_route_keys
 from rosterflow.operators import merge as mg
 from rosterflow.operators.enrich import RECORD_FIELDS
 from rosterflow.operators.ranking import DEFAULT_BUCKET_WIDTH
+from rosterflow.operators.route import rejected_rows, route_to_sheet, sheet_registry
 from rosterflow.operators.validate import require_columns
 from rosterflow.plans.batch import prepare_batch, records_from
 from rosterflow.session import materialize
 from rosterflow.sources import stores as st
+from rosterflow.sources.snapshots import TableSet
 
 REJECT_RUN = "distribution_run_id"
 HISTORY_SCHEMA = StructType([
@@ -48,54 +43,54 @@ REJECT_SCHEMA = StructType([
 REJECT_COLUMNS = REJECT_SCHEMA.names[:-1]
 
 
-@dataclass
-class RosterStore:
-    """Paths of one roster store."""
+ROSTER, SHEETS, HISTORY, REJECTS = "roster", "sheets", "history", "rejects"
 
-    root: str
 
-    @property
-    def roster(self) -> str:
-        return f"{self.root}/roster"
+class RosterStore(TableSet):
+    """The rosters by sheet, the sheet registry, and history and rejects by run."""
 
-    @property
-    def history(self) -> str:
-        return f"{self.root}/history"
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, {ROSTER: mg.SHEET, SHEETS: [], HISTORY: ["run_id"], REJECTS: [REJECT_RUN]})
 
-    @property
-    def rejects(self) -> str:
-        return f"{self.root}/rejects"
 
-    def staging(self, run_id: str, part: str) -> str:
-        return f"{self.root}/_staging/{run_id}/{part}"
-
-    def marker(self, run_id: str, step: str) -> str:
-        return f"{self.root}/_runs/{run_id}.{step}"
+def create_store(spark: SparkSession, root: str, roster_rows: DataFrame, sheets: DataFrame | None = None) -> RosterStore:
+    """Start a store from existing roster rows and, where runs read it from there, the sheet registry."""
+    store = RosterStore(spark, root)
+    if store.exists():
+        raise ValueError(f"{root} already holds rosters")
+    staged = {ROSTER: store.stage(ROSTER, st.clustered_by_sheet(roster_rows))}
+    if sheets is not None:
+        staged[SHEETS] = store.stage(SHEETS, sheet_registry(sheets))
+    store.commit(staged)
+    return store
 
 
-def create_store(spark: SparkSession, root: str, roster_rows: DataFrame) -> RosterStore:
-    """Start a store from existing roster rows."""
-    store = RosterStore(root)
-    st.write_roster(roster_rows, store.roster)
-    return store
+def open_store(spark: SparkSession, root: str, roster_rows: DataFrame, sheets: DataFrame | None = None) -> RosterStore:
+    """The store at ``root``, started from the given rows if there is none yet."""
+    store = RosterStore(spark, root)
+    return store if store.exists() else create_store(spark, root, roster_rows, sheets)
 
 
-def is_committed(spark: SparkSession, store: RosterStore, run_id: str) -> bool:
-    return st.path_exists(spark, store.marker(run_id, "committed"))
+def read_roster(spark: SparkSession, store: RosterStore) -> DataFrame:
+    """The stored roster rows."""
+    return store.read(ROSTER, st.ROSTER_SCHEMA)
 
 
-def changed_sheets(records: DataFrame, roster: DataFrame, result: mg.MergeResult) -> DataFrame:
-    """Sheets where the batch filled a cell or added a row."""
+def changed_sheets(roster: DataFrame, folded: DataFrame) -> DataFrame:
+    """Sheets where the folded records fill an empty cell or add a row."""
     keys = ["program", "session", "row_pos"]
-    before = roster.select(*keys, *[F.col(f).alias(f"_b_{f}") for f in mg.ROSTER_VALUES])
-    after = result.folded.select(*keys)
-    touched = after.join(before, keys, "left")
-    # A folded target either is a new position or fills a cell that was NULL.
-    return touched.join(
-        result.merged.select(*keys, *mg.ROSTER_VALUES), keys
-    ).where(
-        reduce(lambda a, b: a | b, [F.col(f"_b_{f}").isNull() & F.col(f).isNotNull() for f in mg.ROSTER_VALUES])
-    ).select("program", "session").distinct()
+    before = roster.select(*keys, *[F.col(f).isNotNull().alias(f"_had_{f}") for f in RECORD_FIELDS])
+    fills = [F.col(f).isNotNull() & ~F.coalesce(F.col(f"_had_{f}"), F.lit(False)) for f in RECORD_FIELDS]
+    return (folded.join(before, keys, "left").where(reduce(lambda a, b: a | b, fills))
+            .select("program", "session").distinct())
+
+
+def stage_merge(store: RosterStore, records: DataFrame, roster: DataFrame, run_id: str,
+                bucket_width: int = DEFAULT_BUCKET_WIDTH):
+    """Merge records into the roster and stage the sheets that change."""
+    result = mg.roster_merge(records, roster, bucket_width)
+    changed = result.merged.join(changed_sheets(roster, result.folded), ["program", "session"], "left_semi")
+    return store.stage(ROSTER, st.clustered_by_sheet(changed), run_id)
 
 
 def _fit(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -104,51 +99,53 @@ def _fit(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def distribute(spark: SparkSession, enrollments: DataFrame, users: DataFrame, grants: DataFrame,
                programs: DataFrame, sheets: DataFrame, store: RosterStore, run_id: str,
-               bucket_width: int = DEFAULT_BUCKET_WIDTH) -> bool:
+               bucket_width: int = DEFAULT_BUCKET_WIDTH, profiles_by_day: bool = False) -> bool:
     """Distribute one batch into the store.  Returns False if ``run_id`` was
-    already committed (nothing is done), True otherwise."""
+    already applied (nothing is done), True otherwise.
+
+    With ``profiles_by_day`` an enrollment only sees profiles stored up to the
+    day of its own extract.
+    """
     require_columns({"enrollment_extracts": enrollments, "user_extracts": users,
                      "grant_awards": grants, "program_catalog": programs, "roster_sheets": sheets})
-    if is_committed(spark, store, run_id):
+    if store.is_applied(run_id):
         return False
-
-    stage_roster = store.staging(run_id, "roster")
-    stage_history = store.staging(run_id, "history")
-    stage_rejects = store.staging(run_id, "rejects")
-    if not st.path_exists(spark, store.marker(run_id, "staged")):
-        roster = st.read_roster(spark, store.roster)
-        batch = prepare_batch(enrollments, users, grants, programs, sheets)
-        # The enriched records feed the history and several joins of the
-        # merge: write them once instead of re-running the lookups.
-        incoming = materialize(batch.incoming)
-        records = records_from(incoming)
-        result = mg.roster_merge(records, roster, bucket_width)
-        changed = result.merged.join(changed_sheets(records, roster, result), ["program", "session"], "left_semi")
-        st.stage_roster(changed, stage_roster)
-        (_fit(incoming.withColumn("run_id", F.lit(run_id)), HISTORY_SCHEMA)
-         .write.mode("overwrite").parquet(stage_history))
-        # Rejects keep the extract's run_id and carry the distribution run apart.
-        (_fit(batch.rejects.withColumn(REJECT_RUN, F.lit(run_id)), REJECT_SCHEMA)
-         .write.mode("overwrite").parquet(stage_rejects))
-        st.write_marker(spark, store.marker(run_id, "staged"))
-
-    if not st.path_exists(spark, store.marker(run_id, "rosters")):
-        st.publish_roster(spark, stage_roster, store.roster)
-        st.write_marker(spark, store.marker(run_id, "rosters"))
-    st.publish_run_partition(spark.read.parquet(stage_history), store.history)
-    st.publish_run_partition(spark.read.parquet(stage_rejects), store.rejects, by=REJECT_RUN)
-    st.write_marker(spark, store.marker(run_id, "committed"))
+    batch = prepare_batch(enrollments, users, grants, programs, sheets, profiles_by_day)
+    # The enriched records feed the history and several joins of the
+    # merge: write them once instead of re-running the lookups.
+    incoming = materialize(batch.incoming)
+    store.commit({
+        ROSTER: stage_merge(store, records_from(incoming), read_roster(spark, store), run_id, bucket_width),
+        HISTORY: stage_history(store, incoming, run_id),
+        REJECTS: stage_rejects(store, batch.rejects, run_id)}, run_id)
     return True
 
 
+def stage_history(store: RosterStore, incoming: DataFrame, run_id: str):
+    """What each routed record brought, under the run's id."""
+    return store.stage(HISTORY, _fit(incoming.withColumn("run_id", F.lit(run_id)), HISTORY_SCHEMA), run_id)
+
+
+def stage_rejects(store: RosterStore, rejects: DataFrame, run_id: str):
+    """Rejected rows; they keep their extract's ``run_id`` and carry the distribution run apart."""
+    return store.stage(REJECTS, _fit(rejects.withColumn(REJECT_RUN, F.lit(run_id)), REJECT_SCHEMA), run_id)
+
+
+def set_aside(spark: SparkSession, enrollments: DataFrame, programs: DataFrame, sheets: DataFrame,
+              store: RosterStore, run_id: str) -> None:
+    """Store only the rows that a run could not distribute."""
+    routed = route_to_sheet(with_route_keys(enrollments), programs, sheets)
+    store.commit({REJECTS: stage_rejects(store, rejected_rows(routed), run_id)}, run_id)
+
+
 def read_history(spark: SparkSession, store: RosterStore) -> DataFrame:
     """Routed records of all runs; run ids stay text, also where all look like dates or numbers."""
-    return spark.read.schema(HISTORY_SCHEMA).parquet(store.history)
+    return store.read(HISTORY, HISTORY_SCHEMA)
 
 
 def read_rejects(spark: SparkSession, store: RosterStore) -> DataFrame:
     """Rejected rows of all runs."""
-    return spark.read.schema(REJECT_SCHEMA).parquet(store.rejects)
+    return store.read(REJECTS, REJECT_SCHEMA)
 
 
 REJECT_REASONS = ["missing_contact", "unknown_program", "missing_sheet"]

@@ -72,7 +72,7 @@ def raw_user_store_append(spark: SparkSession, folder: str) -> DataFrame:
 def distribute_enrollments(spark: SparkSession, folder: str) -> DataFrame:
     """Distribute all enrollment rows as one batch; returns the rosters after."""
     store, _ = run_distribution(spark, folder, "distribute")
-    return st.read_roster(spark, store.roster)
+    return ds.read_roster(spark, store)
 
 
 def run_history_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,15 +82,17 @@ def run_history_write(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected rows a distribution run writes, with the first reason that applies."""
-    store, _ = run_distribution(spark, folder, "rejects", run_id="rejects-run")
+    """Rejected rows, with the first reason that applies; routing alone decides, so nothing is merged for them."""
+    t = _inputs(spark, folder)
+    store = ds.RosterStore(spark, new_work_dir(spark, "rejects"))
+    ds.set_aside(spark, t[tb.ENROLLMENTS], t[tb.PROGRAMS], t[tb.SHEETS], store, "rejects-run")
     return ds.read_rejects(spark, store).select(*ds.REJECT_COLUMNS)
 
 
 def roster_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     """The stored roster after a run: only changed sheets are rewritten."""
     store, _ = run_distribution(spark, folder, "roster_write")
-    return st.read_roster(spark, store.roster)
+    return ds.read_roster(spark, store)
 
 
 SUMMARY_RUN = "summary-run"
@@ -133,7 +135,7 @@ def replay_raw_store(spark: SparkSession, folder: str) -> DataFrame:
     store = ds.create_store(spark, root + "/rosters", t[tb.ROSTER])
     ds.distribute(spark, st.read_store(spark, raw_path), t[tb.USERS], t[tb.GRANTS], t[tb.PROGRAMS],
                   t[tb.SHEETS], store, "replay")
-    return st.read_roster(spark, store.roster)
+    return ds.read_roster(spark, store)
 
 
 def weekly_run_id(as_of: dt.datetime) -> str:
@@ -154,7 +156,7 @@ def weekly_window_distribute(spark: SparkSession, folder: str, as_of: dt.datetim
     store = ds.create_store(spark, root + "/rosters", t[tb.ROSTER])
     ds.distribute(spark, week, t[tb.USERS], t[tb.GRANTS], t[tb.PROGRAMS], t[tb.SHEETS], store,
                   weekly_run_id(as_of))
-    return st.read_roster(spark, store.roster)
+    return ds.read_roster(spark, store)
 
 
 # ---------------------------------------------------------------- reports
@@ -217,4 +219,4 @@ def pages_to_rosters(spark: SparkSession, folder: str) -> DataFrame:
             all_users = all_users.withColumn(c, F.lit(None).cast("string"))
     store = ds.create_store(spark, root + "/rosters", t[tb.ROSTER])
     ds.distribute(spark, enrollments, all_users, t[tb.GRANTS], t[tb.PROGRAMS], t[tb.SHEETS], store, "pages-run")
-    return st.read_roster(spark, store.roster)
+    return ds.read_roster(spark, store)

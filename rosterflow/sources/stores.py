@@ -1,65 +1,25 @@
-"""Stored tables: raw extract stores, the partitioned roster, history, rejects.
+"""Stored rows of the jobs: raw extract stores and the roster's layout.
 
-Parquet is the system of record.  Writers follow two rules:
-
-* never overwrite a path the plan that produced the data still reads: rows
-  are staged first and published from the stage;
-* publish in an order that a re-run can resume from (markers per run id).
+All of them are tables of :mod:`rosterflow.sources.snapshots`: a batch is
+written to new folders first and becomes part of its table in one step.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterflow.operators.merge import ROSTER_VALUES
+from rosterflow.operators.merge import ROSTER_COLUMNS, ROSTER_VALUES
+from rosterflow.sources.snapshots import TableSet, as_text, path_exists
 
 ROSTER_SCHEMA = T.StructType([
-    *[T.StructField(c, T.DoubleType() if c == "grant_amount" else T.StringType()) for c in ROSTER_VALUES],
-    T.StructField("row_pos", T.LongType()),
     T.StructField("program", T.StringType()),
     T.StructField("session", T.StringType()),
+    T.StructField("row_pos", T.LongType()),
+    *[T.StructField(c, T.DoubleType() if c == "grant_amount" else T.StringType()) for c in ROSTER_VALUES],
 ])
 
-
-# ---------------------------------------------------------------- file system
-
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (a run step is done)."""
-    p, fs = _fs_path(spark, path)
-    fs.create(p, True).close()
-
-
-def list_partition_files(spark: SparkSession, path: str) -> dict[str, int]:
-    """Data files under ``path`` with their modification times (for audits)."""
-    p, fs = _fs_path(spark, path)
-    out = {}
-    if not fs.exists(p):
-        return out
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().toString()
-        if name.endswith(".parquet"):
-            out[name] = int(st.getModificationTime())
-    return out
-
-
 # ---------------------------------------------------------------- dedup stores
 
 
@@ -78,56 +38,57 @@ def dedup_keep_first(df: DataFrame, data_columns: list[str], order: str = "seq")
     return grouped.select(*[(picked[c] if c in picked else F.col(c)).alias(c) for c in df.columns])
 
 
+ROWS = "rows"
+ROW_KEY = "_row_key"
+
+
+def row_fingerprint(df: DataFrame, data_columns: list[str]) -> Column:
+    """128 bits that tell data rows apart, whatever columns and types their report had.
+
+    NULLs leave no trace, so a row stays the same when a column is added or
+    left out; numbers count as their decimal text.
+    """
+    kinds = {f.name: f.dataType for f in df.schema}
+    texts = [as_text(F.col(c), kinds[c]).alias(c) for c in sorted(data_columns)]
+    return F.unhex(F.md5(F.to_json(F.struct(*texts)).cast("binary")))
+
+
+def raw_store(spark: SparkSession, path: str) -> TableSet:
+    return TableSet(spark, path, {ROWS: []})
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw store; columns added by later runs are merged by name.
+    """Read a raw store, its columns brought together from all batches.
 
     Any error (a damaged or foreign folder) propagates: a store that cannot be
     read is never replaced.
     """
-    return spark.read.option("mergeSchema", "true").parquet(path)
-
-
-def _as_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The batch with the store's columns and types; columns it lacks are NULL."""
-    kinds = dict(batch.dtypes)
-    for name, kind in stored.dtypes:
-        if name not in kinds:
-            batch = batch.withColumn(name, F.lit(None).cast(kind))
-        elif kind == "string":
-            batch = batch.withColumn(name, F.col(name).cast(kind))
-        elif kind != kinds[name]:
-            raise TypeError(f"the store holds {name} as {kind}, the batch brings {kinds[name]}")
-    return batch
+    return raw_store(spark, path).read(ROWS).drop(ROW_KEY)
 
 
 def append_to_store(spark: SparkSession, batch: DataFrame, path: str, data_columns: list[str],
                     order: str = "seq") -> None:
     """Add the batch's rows that the store does not hold yet.
 
-    The batch is de-duplicated first (earliest ``order`` wins); rows whose
-    data columns equal a stored row (NULL-safe) are left out, and the rest are
-    appended as new files.  A batch that brings a new column widens the store
-    by name, and a stored column that the batch lacks is NULL in its rows.
-    A column stored as text takes any type; other changes of type raise
-    ``TypeError`` before anything is written, as the store could not be read
-    afterwards.  Batches must arrive in ``order`` so the store keeps the
-    earliest copy of each row.
+    Of equal rows in the batch the earliest by ``order`` counts; rows whose
+    fingerprint the store has are left out, and the rest become a new part of
+    the table.  Stored rows are compared by that one column only.  A batch may
+    bring new columns, lack stored ones (NULL in its rows) or hold a column in
+    another type, which the store then reads as text.  Batches must arrive in
+    ``order`` so the store keeps the earliest copy of each row.
     """
-    if not path_exists(spark, path):
-        fresh = dedup_keep_first(batch, data_columns, order) if data_columns else batch.limit(0)
-        fresh.write.mode("errorifexists").parquet(path)
-        return
+    store = raw_store(spark, path)
+    started = store.exists()
+    if not started and path_exists(spark, path):
+        raise ValueError(f"{path} is not a raw store")
     if not data_columns:  # such as a batch of pages without table rows
+        if not started:
+            store.commit({ROWS: store.stage(ROWS, batch.limit(0).withColumn(ROW_KEY, F.lit(None).cast("binary")))})
         return
-    stored = read_store(spark, path)
-    absent = [c for c in stored.columns if c not in batch.columns]
-    fresh = _as_stored(dedup_keep_first(batch, data_columns, order), stored)
-    compared = [*data_columns, *absent]
-    # A stored row has NULL in a column it never had.
-    held = stored.select(*[(F.col(c) if c in stored.columns else F.lit(None).cast(fresh.schema[c].dataType))
-                           .alias(f"_s_{c}") for c in compared])
-    same = [fresh[c].eqNullSafe(held[f"_s_{c}"]) for c in compared]
-    fresh.join(held, reduce(lambda a, b: a & b, same), "left_anti").write.mode("append").parquet(path)
+    fresh = dedup_keep_first(batch.withColumn(ROW_KEY, row_fingerprint(batch, data_columns)), [ROW_KEY], order)
+    if started:
+        fresh = fresh.join(store.read(ROWS).select(ROW_KEY), ROW_KEY, "left_anti")
+    store.commit({ROWS: store.stage(ROWS, fresh.select(*batch.columns, ROW_KEY))})
 
 
 # ---------------------------------------------------------------- roster store
@@ -141,45 +102,4 @@ def clustered_by_sheet(roster: DataFrame) -> DataFrame:
     Ranges keep each sheet in one or a few tasks, and a sheet larger than a
     range is still split over several tasks.
     """
-    return (roster.select(*[f.name for f in ROSTER_SCHEMA.fields])
-            .repartitionByRange("program", "session", "row_pos"))
-
-
-def write_roster(roster: DataFrame, path: str) -> None:
-    """Create a roster store partitioned by program and session."""
-    (clustered_by_sheet(roster)
-     .write.mode("errorifexists").partitionBy("program", "session").parquet(path))
-
-
-def read_roster(spark: SparkSession, path: str) -> DataFrame:
-    """The stored roster; partition values stay text ('2025 Fall', '2025')."""
-    df = spark.read.schema(ROSTER_SCHEMA).parquet(path)
-    return df.select("program", "session", "row_pos", *ROSTER_VALUES)
-
-
-def stage_roster(changed: DataFrame, staging: str) -> None:
-    """Write the merged rows of changed sheets to a stage folder."""
-    (clustered_by_sheet(changed)
-     .write.mode("overwrite").partitionBy("program", "session").parquet(staging))
-
-
-def publish_roster(spark: SparkSession, staging: str, path: str) -> None:
-    """Replace exactly the sheets present in the stage.
-
-    Dynamic partition overwrite rewrites only partitions that receive rows;
-    every other sheet keeps its files.  The source is the stage, never the
-    roster being replaced.
-    """
-    staged = spark.read.schema(ROSTER_SCHEMA).parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("program", "session").parquet(path))
-
-
-def publish_run_partition(df: DataFrame, path: str, by: str = "run_id") -> None:
-    """Write a run's rows as its own partition, replacing only that partition.
-
-    History and rejects are keyed by run id, so publishing the same run again
-    after an interruption leaves one copy, never two.
-    """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(by).parquet(path))
+    return roster.select(*ROSTER_COLUMNS).repartitionByRange("program", "session", "row_pos")

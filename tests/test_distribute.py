@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import canon, table_folder
+from rosterflow.operators.merge import ROSTER_COLUMNS
 from rosterflow.plans import distribute as ds
 from rosterflow.plans import roster_queries as rq
-from rosterflow.sources import stores as st
 from rosterflow.sources import tables as tb
 
 
@@ -19,16 +19,16 @@ def run(spark):
          [tb.ENROLLMENTS, tb.USERS, tb.GRANTS, tb.PROGRAMS, tb.SHEETS, tb.ROSTER]}
     root = tempfile.mkdtemp(prefix="rosterflow-dist-")
     store = ds.create_store(spark, root + "/s", t[tb.ROSTER])
-    before = st.list_partition_files(spark, store.roster)
+    before = {tuple(e["values"]): e["path"] for e in store.entries(ds.ROSTER)}
     assert ds.distribute(spark, t[tb.ENROLLMENTS], t[tb.USERS], t[tb.GRANTS], t[tb.PROGRAMS],
                          t[tb.SHEETS], store, "run-1")
-    after = st.list_partition_files(spark, store.roster)
+    after = {tuple(e["values"]): e["path"] for e in store.entries(ds.ROSTER)}
     return folder, t, store, before, after
 
 
 def test_roster_equals_one_batch_merge(spark, run):
     folder, t, store, _, _ = run
-    assert canon(st.read_roster(spark, store.roster).collect()) == canon(rq.roster_merge(spark, folder).collect())
+    assert canon(ds.read_roster(spark, store).collect()) == canon(rq.roster_merge(spark, folder).collect())
 
 
 def test_history_plus_rejects_are_the_input(spark, run):
@@ -40,20 +40,38 @@ def test_history_plus_rejects_are_the_input(spark, run):
         r.seq for r in t[tb.ENROLLMENTS].select("seq").collect())
 
 
-def test_untouched_sheets_keep_their_files(spark, run):
-    _, _, store, before, after = run
-    changed_dirs = {f.rsplit("/", 1)[0] for f in after if f not in before}
-    kept = {f: m for f, m in before.items() if f.rsplit("/", 1)[0] not in changed_dirs}
-    assert kept, "some sheets should be untouched"
-    assert all(after.get(f) == m for f, m in kept.items())
+def test_only_changed_sheets_are_rewritten(spark, run):
+    _, t, store, before, after = run
+    old = {tuple(r[:3]): tuple(r) for r in t[tb.ROSTER].select(*ROSTER_COLUMNS).collect()}
+    new = {tuple(r[:3]): tuple(r) for r in ds.read_roster(spark, store).collect()}
+    changed = {k[:2] for k in old.keys() | new.keys() if old.get(k) != new.get(k)}
+    assert changed and {k for k in after if before.get(k) != after[k]} == changed and before.keys() - changed
+
+
+def test_a_publish_that_stops_half_way_leaves_the_old_tables(spark, run, tmp_path, monkeypatch):
+    _, t, _, _, _ = run
+    store = ds.create_store(spark, str(tmp_path / "s"), t[tb.ROSTER])
+    before = canon(ds.read_roster(spark, store).collect())
+    args = (spark, t[tb.ENROLLMENTS], t[tb.USERS], t[tb.GRANTS], t[tb.PROGRAMS], t[tb.SHEETS], store, "run-1")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(ds, "stage_rejects", stop)  # rosters and history are written by then
+        with pytest.raises(KeyboardInterrupt):
+            ds.distribute(*args)
+    assert canon(ds.read_roster(spark, store).collect()) == before
+    assert ds.read_history(spark, store).count() == 0 and not store.is_applied("run-1")
+    assert ds.distribute(*args) and canon(ds.read_roster(spark, store).collect()) != before
 
 
 def test_committed_run_is_not_applied_again(spark, run):
     _, t, store, _, _ = run
-    rows = canon(st.read_roster(spark, store.roster).collect())
+    rows = canon(ds.read_roster(spark, store).collect())
     assert not ds.distribute(spark, t[tb.ENROLLMENTS], t[tb.USERS], t[tb.GRANTS], t[tb.PROGRAMS],
                              t[tb.SHEETS], store, "run-1")
-    assert canon(st.read_roster(spark, store.roster).collect()) == rows
+    assert canon(ds.read_roster(spark, store).collect()) == rows
     assert ds.read_history(spark, store).where(F.col("run_id") == "run-1").count() == \
         ds.read_history(spark, store).count()
 
@@ -64,7 +82,7 @@ def test_missing_column_fails_before_writing(spark, run, tmp_path):
     with pytest.raises(ValueError):
         ds.distribute(spark, t[tb.ENROLLMENTS].drop("account_name"), t[tb.USERS], t[tb.GRANTS],
                       t[tb.PROGRAMS], t[tb.SHEETS], store, "run-x")
-    assert not st.path_exists(spark, store.history)
+    assert not store.entries(ds.HISTORY)
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
@@ -91,12 +109,10 @@ def test_summary_keeps_runs_apart(spark, run):
     assert (second.routed, second.workbooks) == (first.routed, first.workbooks)
 
 
-def test_run_ids_that_look_like_dates_stay_text(spark, tmp_path):
-    from types import SimpleNamespace
-
-    path = str(tmp_path / "history")
-    spark.createDataFrame([("2025-09-07", 1)], "run_id string, seq long").write.partitionBy("run_id").parquet(path)
-    assert ds.read_history(spark, SimpleNamespace(history=path)).select("run_id").first()[0] == "2025-09-07"
+def test_run_ids_that_look_like_dates_stay_text(spark, run, tmp_path):
+    store = ds.RosterStore(spark, str(tmp_path / "s"))
+    store.commit({ds.HISTORY: ds.stage_history(store, ds.read_history(spark, run[2]).limit(1), "2025-09-07")})
+    assert ds.read_history(spark, store).select("run_id").first()[0] == "2025-09-07"
 
 
 def test_run_without_rejects_and_run_without_routed_rows_can_be_read(spark, run, tmp_path):

@@ -60,10 +60,20 @@ def test_change_of_type_keeps_the_store_readable(spark, tmp_path):
     st.append_to_store(spark, spark.createDataFrame([(4, "true")], "seq long, n string"), path, ["n"])
     assert sorted(tuple(r) for r in st.read_store(spark, path).collect()) == [(1, "7"), (3, "8"), (4, "true")]
     path = str(tmp_path / "numbers")
-    st.append_to_store(spark, spark.createDataFrame([(1, 7)], "seq long, n long"), path, ["n"])
-    with pytest.raises(TypeError, match="n as bigint"):
-        st.append_to_store(spark, spark.createDataFrame([(2, "x")], "seq long, n string"), path, ["n"])
-    assert st.read_store(spark, path).count() == 1
+    st.append_to_store(spark, spark.createDataFrame([(1, 7, 2.5), (2, None, 1e7)], "seq long, n long, x double"), path, ["n", "x"])
+    later = spark.createDataFrame([(3, "7", "2.5"), (4, "n/a", None), (5, None, "10000000")], "seq long, n string, x string")
+    for _ in range(2):
+        st.append_to_store(spark, later, path, ["n", "x"])
+        assert sorted(tuple(r) for r in st.read_store(spark, path).collect()) == [
+            (1, "7", "2.5"), (2, None, "10000000"), (4, "n/a", None)]
+
+
+def test_append_compares_fingerprints_only(spark, tmp_path):
+    path = str(tmp_path / "store")
+    st.append_to_store(spark, spark.createDataFrame([(1, "a", "b")], "seq long, x string, y string"), path, ["x", "y"])
+    read = st.raw_store(spark, path).read(st.ROWS).select(st.ROW_KEY)
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<_row_key:binary>" in plan
 
 
 def test_batch_without_data_columns_adds_nothing(spark, tmp_path):
