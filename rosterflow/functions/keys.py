@@ -59,6 +59,11 @@ def grant_flag(matched: Column) -> Column:
     return F.when(matched, F.lit("Yes"))
 
 
+def decimal_text(number: Column | str) -> Column:
+    """A number as its shortest decimal text, never with an exponent."""
+    return F.call_function("format_number", _col(number).cast("double"), F.lit("0." + "#" * 340))
+
+
 def blank_to_null(c: Column | str) -> Column:
     """An empty string is treated as a missing value."""
     c = _col(c)

@@ -351,20 +351,14 @@ def merge_summary(records: DataFrame, roster: DataFrame, result: mg.MergeResult)
 
 
 def merge_fill_blanks(spark: SparkSession, folder: str) -> DataFrame:
-    """Pre-batch rows whose empty cells records fill, with all columns after filling.
+    """Occupied pre-batch rows in which records fill empty cells, with all columns after the batch.
 
-    Records are matched only to rows present before the batch (by email, or
-    by name for records without an email); unmatched records are left out.
+    Targets are those of the full merge, so a record without an email can match
+    a row that gained its name earlier in the batch.
     """
-    batch, roster_keyed = _pre_batch_matches(spark, folder)
-    recs = mg.match_flags(batch.records)
-    by_email = (recs.where(F.col("can_email"))
-                .join(mg.existing_email_rows(roster_keyed), ["program", "session", "email_key"]))
-    by_name = (recs.where(F.col("can_name"))
-               .join(mg.existing_name_rows(roster_keyed), ["program", "session", "name_key"]))
-    targets = (by_email.select("seq", "program", "session", F.col("existing_pos").alias("row_pos"))
-               .unionByName(by_name.select("seq", "program", "session", F.col("existing_pos").alias("row_pos"))))
-    folded = mg.fold_records(batch.records, targets)
+    _b, roster, result = _merge(spark, folder)
+    folded = result.folded
+    roster_keyed = mg.roster_with_keys(roster).where("nonempty")
     keys = ["program", "session", "row_pos"]
     old = roster_keyed.select(*mg.ROSTER_COLUMNS)
     joined = old.join(folded.select(*keys, *[F.col(f).alias(f"_in_{f}") for f in en.RECORD_FIELDS]), keys)

@@ -36,15 +36,22 @@ def _files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     return tb.read_table(spark, folder, tb.WORKBOOKS).where(F.col("kind") == F.lit(kind))
 
 
-def workbook_table_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the first sheet of each grants workbook, header on row one."""
-    cells = wb.read_cells(_files(spark, folder, "grants"))
+def grant_workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the first sheet of each grants workbook with their file's id and time; header on row one."""
+    files = _files(spark, folder, "grants")
+    cells = wb.read_cells(files)
     table = wb.sheet_table(cells, 1, {**GRANT_HEADERS, "_amount_text": GRANT_AMOUNT_HEADER},
                            {"grant_amount": GRANT_AMOUNT_HEADER}, sheets=[1])
     # Text under the amount header is kept apart; a number gives grant_amount.
     amount_text = F.when(F.col("grant_amount").isNull(), F.col("_amount_text"))
-    return table.select("path", F.col("row").alias("row_pos"), "email", "grant_amount",
-                        amount_text.alias("grant_amount_text"), "comments")
+    return (table.join(files.select("file_id", "modified_at"), "file_id")
+            .select("file_id", "modified_at", "path", F.col("row").cast("long").alias("row_pos"), "email", "grant_amount",
+                    amount_text.alias("grant_amount_text"), "comments"))
+
+
+def workbook_table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the first sheet of each grants workbook, header on row one."""
+    return grant_workbook_rows(spark, folder).drop("file_id", "modified_at")
 
 
 def roster_workbook_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterflow.functions.keys import decimal_text
+
 COMMIT = "c"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -55,7 +57,7 @@ def common_type(a: T.DataType, b: T.DataType) -> T.DataType:
 def as_text(column, kind: T.DataType):
     """A value as text: numbers in decimal, without an exponent."""
     if isinstance(kind, (T.FloatType, T.DoubleType)):
-        return F.call_function("format_number", column.cast("double"), F.lit("0." + "#" * 340))
+        return decimal_text(column)
     return column.cast("string")
 
 

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterflow.functions.keys import decimal_text
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -113,16 +115,17 @@ def _cells_batches(batches):
 
 def read_cells(files: DataFrame) -> DataFrame:
     """``(file_id, path, content)`` rows -> one row per cell.  Each file is read
-    whole by one task (files are spread one per partition)."""
-    n = max(1, files.rdd.getNumPartitions())
-    spread = files.select("file_id", "path", "content").repartition(max(n, 1), "file_id")
+    whole by one task; files are spread over all shuffle partitions, however few
+    files the table itself is stored in."""
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = files.select("file_id", "path", "content").repartition(tasks, "file_id")
     return spread.mapInArrow(_cells_batches, CELLS)
 
 
 def number_text(number) -> F.Column:
     """A numeric cell as text: integer digits when whole, else the shortest decimal."""
     whole = (number == F.floor(number)) & (F.abs(number) < F.lit(1e18))
-    return F.when(whole, number.cast("long").cast("string")).otherwise(number.cast("string"))
+    return F.when(whole, number.cast("long").cast("string")).otherwise(decimal_text(number))
 
 
 def header_map(cells: DataFrame, header_row: int) -> DataFrame:
