@@ -32,6 +32,8 @@ LEVELS = 40  # context frequency classes: powers of two
 STEPS = 4  # grid steps per power of two for held-out probabilities
 GRID = 64 * STEPS
 
+SLICE_TOKENS = 1 << 18  # tokens that are looked at together, in whole texts
+
 _ROW = "block long, kind int, part int, tune boolean, a binary, b binary, c binary"
 WORDS, PAIRS, TEXTS, SUMS = range(4)
 
@@ -49,19 +51,32 @@ def unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(raw, dtype=f"u{data[0]}")
 
 
-def _pairs(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted pair hashes, each token's pair in this order, and each token's context.
+def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the 32-bit place of each value among them."""
+    order = np.argsort(values)
+    values = values[order]
+    fresh = np.ones(len(values), dtype=bool)
+    fresh[1:] = values[1:] != values[:-1]
+    at = np.empty(len(values), dtype=np.int32)
+    at[order] = np.cumsum(fresh, dtype=np.int32) - np.int32(1)
+    return values[fresh], at
 
-    A text's first word follows the end of a text.
-    """
-    before = np.concatenate([[np.searchsorted(words, END)], tokens[:-1]])
-    pairs, at = np.unique(before * len(words) + tokens, return_inverse=True)
+
+def _contexts(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The word before each token; a text's first word follows the end of a text."""
+    return np.concatenate([[np.searchsorted(words, END)], tokens[:-1]]).astype(np.int32)
+
+
+def _pairs(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted pair hashes, and each token's pair in this order."""
+    pairs, at = _ranked(_contexts(words, tokens).astype(np.int64) * len(words) + tokens)
     keys = mix(words[pairs // len(words)] * np.uint64(0x9FB21C651E98DF25) + words[pairs % len(words)])
+    del pairs
     keys &= ~np.uint64((1 << PAIR_SHIFT) - 1)
     order = np.argsort(keys, kind="stable")
-    rank = np.empty(len(order), dtype=np.int64)
-    rank[order] = np.arange(len(order))
-    return keys[order], rank[at], before
+    rank = np.empty(len(order), dtype=np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
+    return keys[order], rank[at]
 
 
 def _requests(block: int, kind: int, keys: np.ndarray, counts: np.ndarray, tune: bool, parts: int) -> list[tuple]:
@@ -89,10 +104,11 @@ def _blocks(parts: int):
             nonlocal number
             ids, folds, lengths, hashes = (np.concatenate(x) for x in zip(*waiting[tune]))
             waiting[tune], number = [], number + 1
-            words, tokens = np.unique(np.append(hashes, END), return_inverse=True)
+            words, tokens = _ranked(np.append(hashes, END))
             tokens = tokens[:-1]
+            del hashes
             learnt = np.repeat(folds != 0, lengths)
-            pairs, at, _ = _pairs(words, tokens)
+            pairs, at = _pairs(words, tokens)
             count = lambda x, n: np.bincount(x[learnt], minlength=n)
             info = np.concatenate([lengths, folds])
             return _batch([
@@ -137,18 +153,35 @@ def _sum_part(table: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_batch(out)])
 
 
-def _counts(table: pa.Table) -> tuple:
-    """A block's documents and, per token, the counts of its word, its context and the pair: learnt and tuned."""
-    rows = sorted(table.to_pylist(), key=lambda r: (r["kind"], r["part"]))
-    text = next(r for r in rows if r["kind"] == TEXTS)
-    words, tokens = np.frombuffer(text["a"], np.uint64), unpack(text["b"]).astype(np.int64)
-    n = int.from_bytes(text["c"][-8:], "little")
-    ids, info = np.frombuffer(text["c"][: 8 * n], np.int64), unpack(text["c"][8 * n: -8]).astype(np.int64)
-    _, at, before = _pairs(words, tokens)
-    found = {(kind, x): np.concatenate([unpack(r[x]) for r in rows if r["kind"] == kind]).astype(np.int64)
-             for kind in (WORDS, PAIRS) for x in "ab"}
-    per_token = [(found[WORDS, x][tokens], found[WORDS, x][before], found[PAIRS, x][at]) for x in "ab"]
-    return ids, info[:n], info[n:], *per_token
+def _counts(table: pa.Table) -> Iterator[tuple]:
+    """A block's documents and, per token, the counts of its word, its context and the pair: learnt and tuned.
+
+    Given in slices of whole texts, so that only counts and places are held for all tokens at once.
+    """
+    requests = {}
+    for kind, part, a, b, c in zip(*(table.column(x) for x in ("kind", "part", "a", "b", "c"))):
+        if kind.as_py() == TEXTS:
+            words, tokens, info = np.frombuffer(a.as_buffer(), np.uint64), unpack(b.as_py()).astype(np.int32), c.as_py()
+        else:
+            requests[kind.as_py(), part.as_py()] = unpack(a.as_py()), unpack(b.as_py())
+    n = int.from_bytes(info[-8:], "little")
+    ids, info = np.frombuffer(info[: 8 * n], np.int64), unpack(info[8 * n: -8]).astype(np.int64)
+    lengths, folds = info[:n], info[n:]
+    _, at = _pairs(words, tokens)
+    before = _contexts(words, tokens)
+    found = {(kind, x): np.concatenate([v[x] for (k, _), v in sorted(requests.items()) if k == kind])
+             for kind in (WORDS, PAIRS) for x in (0, 1)}
+    del requests
+    ends = np.cumsum(lengths)
+    first = 0
+    while first < n:
+        low = ends[first] - lengths[first]
+        last = max(first + 1, int(np.searchsorted(ends, low + SLICE_TOKENS, side="right")))
+        own, texts = slice(low, ends[last - 1]), slice(first, last)
+        yield (ids[texts], lengths[texts], folds[texts],
+               *[tuple(v.astype(np.int64) for v in (found[WORDS, x][tokens[own]], found[WORDS, x][before[own]],
+                                                    found[PAIRS, x][at[own]])) for x in (0, 1)])
+        first = last
 
 
 def _levels(context: np.ndarray) -> np.ndarray:
@@ -158,16 +191,16 @@ def _levels(context: np.ndarray) -> np.ndarray:
 
 def _held_out_grid(total: int):
     """How often each combination of context level and probabilities occurs in the documents left out."""
-    def run(table: pa.Table) -> pa.Table:
-        word, context, pair = _counts(table)[3]
-
-        def cell(share: np.ndarray) -> np.ndarray:  # 0: never seen
-            with np.errstate(divide="ignore"):
-                return np.where(share > 0, np.clip(GRID - np.rint(-STEPS * np.log2(share)), 1, GRID), 0).astype(np.int64)
+    def cell(share: np.ndarray) -> np.ndarray:  # 0: never seen
+        with np.errstate(divide="ignore"):
+            return np.where(share > 0, np.clip(GRID - np.rint(-STEPS * np.log2(share)), 1, GRID), 0).astype(np.int64)
 
-        cells = (_levels(context) * (GRID + 1) + cell(pair / np.maximum(context, 1))) * (GRID + 1) + cell(
-            word / max(total, 1))
-        cells, n = np.unique(cells, return_counts=True)
+    def run(table: pa.Table) -> pa.Table:
+        found = []
+        for *_, (word, context, pair), _ in _counts(table):
+            cells = (_levels(context) * (GRID + 1) + cell(pair / np.maximum(context, 1))) * (GRID + 1)
+            found.append(np.unique(cells + cell(word / max(total, 1)), return_counts=True))
+        cells, n = (np.concatenate(x) for x in zip(*found))
         return pa.table({"cell": cells, "n": n.astype(np.int64)})
     return run
 
@@ -190,8 +223,7 @@ def fit_mixture(cells: np.ndarray, n: np.ndarray, floor: float, rounds: int = 10
 
 
 def _score(weights: np.ndarray, total: int, distinct: int):
-    def run(table: pa.Table) -> pa.Table:
-        ids, lengths, folds, learnt, tuned = _counts(table)
+    def score(ids, lengths, folds, learnt, tuned) -> pa.Table:
         word, context, pair = (x + y for x, y in zip(learnt, tuned))
         w = weights[_levels(context)]
         p = (w[:, 0] * pair / np.maximum(context, 1) + w[:, 1] * word / max(total, 1) + w[:, 2] / (distinct + 1))
@@ -201,7 +233,8 @@ def _score(weights: np.ndarray, total: int, distinct: int):
         return pa.table({
             "doc_id": ids, "held_out": folds == 0, "n_tokens": lengths, "n_known": per_text((word > 0).astype(np.int64)),
             "train_tokens": np.full(len(ids), total), "base_score": per_text(base), "score": per_text(np.log10(p))})
-    return run
+
+    return lambda table: pa.concat_tables(score(*part) for part in _counts(table))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:

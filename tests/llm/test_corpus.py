@@ -1,5 +1,6 @@
 """Corpus operators against plain-Python models on small tables with odd rows."""
 
+import math
 import os
 import random
 import re
@@ -9,8 +10,8 @@ from itertools import combinations
 
 import pytest
 
+from rosterflow.llm import lm_score
 from rosterflow.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from rosterflow.llm.lm_score import score_documents
 from rosterflow.llm.mixing import draw_mix, mix_sources
 from rosterflow.llm.near_dedup import near_duplicates
 from rosterflow.llm.packing import byte_bpe, pack_documents
@@ -105,12 +106,30 @@ def test_encoder_takes_any_run_of_white_space():
         assert byte_bpe(path)(text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_language_model_counts(docs, texts):
-    tokens = {i: [w.lower() if w.isascii() else w for w in words(t)] + [None] for i, t in enumerate(texts)}
-    count = Counter(w for i, ws in tokens.items() if zlib.crc32(str(i).encode()) % 10 for w in ws)
-    for r in score_documents(docs).collect():
-        assert r["n_tokens"] == len(tokens[r["doc_id"]]) and r["train_tokens"] == sum(count.values())
-        assert r["n_known"] == sum(count[w] > 0 for w in tokens[r["doc_id"]]) and r["score"] < 0
+def test_language_model_scores(docs, texts, monkeypatch):
+    """Against counts kept in dictionaries, with the mixture that the operator has fitted."""
+    fitted = []
+    fit = lm_score.fit_mixture
+    monkeypatch.setattr(lm_score, "fit_mixture", lambda *a: fitted.append(fit(*a)) or fitted[0])
+    monkeypatch.setattr(lm_score, "BLOCK_TOKENS", 1500)  # the longest text has more
+    monkeypatch.setattr(lm_score, "SLICE_TOKENS", 400)
+    fold = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
+    tokens = {i: [*words(fold(t)), None] for i, t in enumerate(texts)}
+    learnt = [ws for i, ws in tokens.items() if zlib.crc32(str(i).encode()) % 10]
+    count = Counter(w for ws in learnt for w in ws)
+    pairs = Counter(p for ws in learnt for p in zip([None, *ws], ws))
+    total, distinct = sum(count.values()), len(count)
+    rows = lm_score.score_documents(docs).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        own, base, score = tokens[r["doc_id"]], 0, 0
+        for before, w in zip([None, *own], own):
+            weights = fitted[0][min(count[before].bit_length(), lm_score.LEVELS - 1)]
+            score += math.log10(weights[0] * pairs[before, w] / max(count[before], 1) + weights[1] * count[w] / total
+                                + weights[2] / (distinct + 1))
+            base += math.log10((count[w] + 0.1) / (total + 0.1 * (distinct + 1)))
+        assert (r["n_tokens"], r["train_tokens"], r["n_known"]) == (len(own), total, sum(count[w] > 0 for w in own))
+        assert r["base_score"] == pytest.approx(base) and r["score"] == pytest.approx(score)
 
 
 def test_quality_counts(docs, texts):
@@ -130,5 +149,5 @@ def test_quality_counts(docs, texts):
 
 def test_empty_tables(docs):
     none = docs.limit(0)
-    for operator in (exact_duplicates, near_duplicates, mix_sources, score_documents, judge_quality):
+    for operator in (exact_duplicates, near_duplicates, mix_sources, lm_score.score_documents, judge_quality):
         assert operator(none).collect() == []
