@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rosterflow.llm.words import hashed_words, mix
 from rosterflow.session import materialize, ship_package
 
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 3_000_000
 FOLDS = 10
 TUNE_FOLD = 1
 END = np.uint64(0x5851F42D4C957F2D)
@@ -102,11 +102,13 @@ def _blocks(parts: int):
 
         def block(tune: bool) -> pa.RecordBatch:
             nonlocal number
-            ids, folds, lengths, hashes = (np.concatenate(x) for x in zip(*waiting[tune]))
+            hashes = np.concatenate([*(w.pop() for w in waiting[tune]), np.array([END])])
+            ids, folds, lengths = (np.concatenate(x) for x in zip(*waiting[tune]))
             waiting[tune], number = [], number + 1
-            words, tokens = _ranked(np.append(hashes, END))
+            words, tokens = _ranked(hashes)
             tokens = tokens[:-1]
             del hashes
+            pa.default_memory_pool().release_unused()
             learnt = np.repeat(folds != 0, lengths)
             pairs, at = _pairs(words, tokens)
             count = lambda x, n: np.bincount(x[learnt], minlength=n)
@@ -125,8 +127,8 @@ def _blocks(parts: int):
                 for tune in (True, False):
                     chosen = (folds[own] == TUNE_FOLD) == tune
                     if chosen.any():
-                        waiting[tune].append((ids[own][chosen], folds[own][chosen], lengths[chosen],
-                                              hashes[np.repeat(chosen, lengths)]))
+                        waiting[tune].append([ids[own][chosen], folds[own][chosen], lengths[chosen],
+                                              hashes[np.repeat(chosen, lengths)]])
                         if sum(len(x[3]) for x in waiting[tune]) >= BLOCK_TOKENS:
                             yield block(tune)
         for tune in (True, False):
@@ -172,6 +174,7 @@ def _counts(table: pa.Table) -> Iterator[tuple]:
     found = {(kind, x): np.concatenate([v[x] for (k, _), v in sorted(requests.items()) if k == kind])
              for kind in (WORDS, PAIRS) for x in (0, 1)}
     del requests
+    pa.default_memory_pool().release_unused()
     ends = np.cumsum(lengths)
     first = 0
     while first < n:
