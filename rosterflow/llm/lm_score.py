@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rosterflow.llm.words import hashed_words, mix
 from rosterflow.session import materialize, ship_package
 
-BLOCK_TOKENS = 3_000_000
+BLOCK_TOKENS = 2_000_000
 FOLDS = 10
 TUNE_FOLD = 1
 END = np.uint64(0x5851F42D4C957F2D)
@@ -114,7 +114,7 @@ def _blocks(parts: int):
             count = lambda x, n: np.bincount(x[learnt], minlength=n)
             info = np.concatenate([lengths, folds])
             return _batch([
-                (number, TEXTS, 0, tune, words.tobytes(), pack(tokens), ids.tobytes() + pack(info) + len(ids).to_bytes(8, "little")),
+                (number, TEXTS, 0, tune, pack(np.diff(words, prepend=np.uint64(0))), pack(tokens), ids.tobytes() + pack(info) + len(ids).to_bytes(8, "little")),
                 *_requests(number, WORDS, words, count(tokens, len(words)), tune, parts),
                 *_requests(number, PAIRS, pairs, count(at, len(pairs)), tune, parts)])
 
@@ -163,7 +163,8 @@ def _counts(table: pa.Table) -> Iterator[tuple]:
     requests = {}
     for kind, part, a, b, c in zip(*(table.column(x) for x in ("kind", "part", "a", "b", "c"))):
         if kind.as_py() == TEXTS:
-            words, tokens, info = np.frombuffer(a.as_buffer(), np.uint64), unpack(b.as_py()).astype(np.int32), c.as_py()
+            words, tokens = np.cumsum(unpack(a.as_py()), dtype=np.uint64), unpack(b.as_py()).astype(np.int32)
+            info = c.as_py()
         else:
             requests[kind.as_py(), part.as_py()] = unpack(a.as_py()), unpack(b.as_py())
     n = int.from_bytes(info[-8:], "little")
