@@ -48,6 +48,13 @@ def session_label(c: Column | str) -> Column:
     return F.substring_index(_col(c), " ", -2)
 
 
+def session_words(c: Column | str) -> Column:
+    """The last two words of a session or listing name joined by one space, however they are spaced; NULL without a word."""
+    text = strip_outer(c)
+    words = F.split(text, r"(?U)[\s\x1c-\x1f]+")
+    return F.when(text != "", F.array_join(F.slice(words, F.greatest(F.size(words) - 1, F.lit(1)), 2), " "))
+
+
 def declaration_flag(value: Column | str, matched: Column) -> Column:
     """'Yes' for a declaration of 1 (or 1.0), 'No' otherwise, NULL without profile."""
     v = normalize_key(_col(value).cast("string"))

@@ -79,7 +79,7 @@ def join_profile_of_day(keyed: DataFrame, users: DataFrame) -> DataFrame:
     the running maximum covers no more rows than there are days, however many
     enrollments a contact has.
     """
-    day = F.to_date("extracted_at").alias("day")
+    day = F.floor(F.unix_timestamp("extracted_at") / 86400).alias("day")  # in UTC
     key = normalize_key("student_name_1").alias("contact_key")
     stored = users.select(key, day, "seq").where("contact_key IS NOT NULL").groupBy("contact_key", "day").agg(
         F.max("seq").alias("newest"))
@@ -92,7 +92,7 @@ def join_profile_of_day(keyed: DataFrame, users: DataFrame) -> DataFrame:
     profiles = users.drop("run_id", "page_no", "row_no", "extracted_at")
     profiles = profiles.select(*[F.col(c).alias(f"profile_{c}") for c in profiles.columns])
     known = known.join(profiles, "profile_seq")
-    joined = keyed.join(known, (F.col("contact_key") == F.col("_p_key")) & (F.to_date("extracted_at") == F.col("_p_day")),
+    joined = keyed.join(known, (F.col("contact_key") == F.col("_p_key")) & (day == F.col("_p_day")),
                         "left")
     return joined.withColumn("profile_matched", F.col("_p_key").isNotNull()).drop("_p_key", "_p_day", "extracted_at")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,57 +70,70 @@ def roster_workbook_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return wb.sheet_registry(wb.read_cells(_files(spark, folder, "roster")), 2).drop("sheet_no")
 
 
+# Rows of a roster sheet that one worksheet takes; one task renders them.
+SHEET_ROWS = 200_000
+# A file takes further worksheets until it holds this many rows.
+BOOK_ROWS = 1_000_000
+FIRST_ROW = 3
 SHEET_XML = T.StructType([T.StructField("program", T.StringType()), T.StructField("session", T.StringType()),
-                          T.StructField("xml", T.BinaryType())])
+                          T.StructField("part", T.LongType()), T.StructField("xml", T.BinaryType())])
 WORKBOOK_FILE = T.StructType([T.StructField("program", T.StringType()), T.StructField("workbook", T.StringType()),
                               T.StructField("sheets", T.IntegerType()), T.StructField("content", T.BinaryType())])
 
 
 def _render_sheet(pdf: pd.DataFrame) -> pd.DataFrame:
-    program, session, headers = pdf["program"].iloc[0], pdf["session"].iloc[0], list(pdf["headers"].iloc[0])
+    program, session, part = pdf["program"].iloc[0], pdf["session"].iloc[0], pdf["part"].iloc[0]
+    headers = list(pdf["headers"].iloc[0])
     fields = {h: f for f, h in HEADER_OF.items()}
-    data = pdf[pdf["row_pos"].notna()].sort_values("row_pos")
-    rows = []
-    for rec in data.to_dict("records"):
-        values = [rec.get(fields[h]) if h in fields else None for h in headers]
-        rows.append((int(rec["row_pos"]), *values))
+    data = pdf[pdf["sheet_row"].notna()].sort_values("sheet_row")
+    cells = [data[fields[h]] if h in fields else [None] * len(data) for h in headers]
+    rows = zip(data["sheet_row"].astype(int), *cells)
     xml = wb.render_sheet_xml(headers, rows, title=f"{program} roster {session}")
-    return pd.DataFrame({"program": [program], "session": [session], "xml": [xml]})
+    return pd.DataFrame({"program": [program], "session": [session], "part": [part], "xml": [xml]})
 
 
-def _pack(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("session")
-    content = wb.pack_workbook(list(zip(pdf["session"], pdf["xml"])))
-    return pd.DataFrame({"program": [pdf["program"].iloc[0]], "workbook": [pdf["workbook"].iloc[0]],
-                         "sheets": [len(pdf)], "content": [content]})
-
+def continued_name(name: str, part: int, longest: int | None = None) -> str:
+    """The name itself for part 0, else with its number from 2 before the extension, cut to ``longest`` characters."""
+    if not part:
+        return name
+    stem, dot, extension = name.rpartition(".") if longest is None and "." in name else (name, "", "")
+    number = f" ({part + 1})"
+    return (stem[: longest - len(number)] if longest else stem) + number + dot + extension
 
-def check_sheet_sizes(rows: DataFrame) -> None:
-    """Refuse a roster whose positions do not fit on one worksheet.
 
-    A worksheet holds at most ``MAX_SHEET_ROWS`` rows, so a sheet that passes
-    is a bounded group for the one task that renders it.
-    """
-    too_big = (rows.groupBy("program", "session").agg(F.max("row_pos").alias("last"))
-               .where(F.col("last") > F.lit(wb.MAX_SHEET_ROWS)).limit(5).collect())
-    if too_big:
-        raise ValueError(f"roster sheets beyond {wb.MAX_SHEET_ROWS} rows: "
-                         f"{[(r.program, r.session, r.last) for r in too_big]}")
+def _pack(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values(["session", "part"])
+    names = [continued_name(s, p, longest=31) for s, p in zip(pdf["session"], pdf["part"])]
+    return pd.DataFrame({"program": [pdf["program"].iloc[0]],
+                         "workbook": [continued_name(pdf["workbook"].iloc[0], pdf["volume"].iloc[0])],
+                         "sheets": [len(pdf)], "content": [wb.pack_workbook(list(zip(names, pdf["xml"])))]})
 
 
-def export_rosters(roster: DataFrame, sheets: DataFrame, programs: DataFrame) -> DataFrame:
+def export_rosters(roster: DataFrame, sheets: DataFrame, programs: DataFrame, sheet_rows: int = SHEET_ROWS,
+                   book_rows: int = BOOK_ROWS) -> DataFrame:
     """One workbook per program with one sheet per session (values only).
 
-    Sheets are rendered in parallel, one task per sheet; a second step packs
-    each program's rendered sheets into its file.
+    A session's positions beyond ``sheet_rows`` rows go on in sheets named
+    ``2025 Fall (2)`` and so on, again from row 3, and a program beyond
+    ``book_rows`` in further files.  Each sheet is rendered by one task, each
+    file packed by one.
     """
     registry = roster_sheet_registry(sheets)
-    rows = roster.select("program", "session", "row_pos", *ROSTER_VALUES)
-    check_sheet_sizes(rows)
-    per_sheet = registry.join(rows, ["program", "session"], "left")
-    rendered = per_sheet.groupBy("program", "session").applyInPandas(_render_sheet, SHEET_XML)
-    books = rendered.join(programs.select("program", "workbook"), "program")
-    return books.groupBy("program").applyInPandas(_pack, WORKBOOK_FILE)
+    place = F.col("row_pos") - FIRST_ROW
+    rows = roster.select("program", "session", F.floor(place / sheet_rows).alias("part"),
+                         (F.pmod(place, F.lit(sheet_rows)) + FIRST_ROW).alias("sheet_row"), *ROSTER_VALUES)
+    first = registry.select("program", "session", F.lit(0).cast("long").alias("part"))
+    parts = (rows.groupBy("program", "session", "part").agg(F.count(F.lit(1)).alias("n"))
+             .join(registry, ["program", "session"], "left_semi")
+             .unionByName(first.withColumn("n", F.lit(0).cast("long")))
+             .groupBy("program", "session", "part").agg(F.sum("n").alias("n")))
+    # One row per sheet and part, so the running sum is over a short list.
+    until = Window.partitionBy("program").orderBy("session", "part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("volume", F.floor(F.coalesce(F.sum("n").over(until), F.lit(0)) / book_rows)).drop("n")
+    rendered = (parts.join(registry, ["program", "session"]).join(rows, ["program", "session", "part"], "left")
+                .groupBy("program", "session", "part").applyInPandas(_render_sheet, SHEET_XML))
+    books = rendered.join(parts, ["program", "session", "part"]).join(programs.select("program", "workbook"), "program")
+    return books.groupBy("program", "volume").applyInPandas(_pack, WORKBOOK_FILE)
 
 
 def workbook_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from collections.abc import Iterable
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
@@ -190,10 +191,8 @@ def _col_letters(n: int) -> str:
     return s
 
 
-def render_sheet_xml(header: list[str], rows: list[tuple], first_row: int = 1, title: str | None = None) -> bytes:
-    """Worksheet XML with an optional title row, a header row and data rows."""
-    if len(rows) + first_row > MAX_SHEET_ROWS:
-        raise ValueError(f"a sheet holds at most {MAX_SHEET_ROWS} rows")
+def render_sheet_xml(header: list[str], rows: Iterable[tuple], first_row: int = 1, title: str | None = None) -> bytes:
+    """Worksheet XML with an optional title row, a header row and data rows, each with its row number first."""
     out = ['<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
            f'<worksheet xmlns="{_NS["m"]}"><sheetData>']
     r = first_row
@@ -203,6 +202,8 @@ def render_sheet_xml(header: list[str], rows: list[tuple], first_row: int = 1, t
     out.append(f'<row r="{r}">' + "".join(_cell_xml(f"{_col_letters(i)}{r}", h) for i, h in enumerate(header, 1)) + "</row>")
     for row in rows:
         pos = row[0]
+        if pos > MAX_SHEET_ROWS:
+            raise ValueError(f"a sheet holds at most {MAX_SHEET_ROWS} rows")
         out.append(f'<row r="{pos}">' + "".join(_cell_xml(f"{_col_letters(i)}{pos}", v)
                                                   for i, v in enumerate(row[1:], 1)) + "</row>")
     out.append("</sheetData></worksheet>")

@@ -9,6 +9,7 @@ import pytest
 from conftest import table_folder
 from pyspark.sql import functions as F
 
+from rosterflow.operators.merge import ROSTER_VALUES
 from rosterflow.plans.store_queries import data_columns, run_history_write
 from rosterflow.plans.workbook_queries import (HISTORY_COLUMNS, export_flat, export_history, export_rosters,
                                                history_workbook_export, roster_sheet_registry_scan,
@@ -47,6 +48,27 @@ def test_round_trip(spark):
     assert sorted(r.session for r in registry) == ["2024 Spring", "2025 Fall", "2026 Spring"]
 
 
+def test_long_sheets_go_on_in_further_sheets_and_files(spark):
+    headers = ["Full Name", "Title"]
+    positions = {"2025 Fall": [3, 4, 6, 7, 8, 12], "2026 Fall": [5]}
+    roster = spark.createDataFrame([("P1", s, p, f"{s} {p}") for s, ps in positions.items() for p in ps],
+                                   "program string, session string, row_pos long, full_name string")
+    for c in ROSTER_VALUES:
+        if c != "full_name":
+            roster = roster.withColumn(c, F.lit(None).cast("double" if c == "grant_amount" else "string"))
+    sheets = spark.createDataFrame([("P1", s, headers) for s in ("2024 Fall", *positions)],
+                                   "program string, session string, headers array<string>")
+    programs = spark.createDataFrame([("P1", "P1 - Roster.xlsx")], "program string, workbook string")
+    files = sorted(export_rosters(roster, sheets, programs, sheet_rows=4, book_rows=6).collect(), key=lambda f: -len(f.workbook))
+    assert [(f.workbook, f.sheets) for f in files] == [("P1 - Roster (2).xlsx", 1), ("P1 - Roster.xlsx", 4)]
+    assert _sheet_names(files[1].content) == ["2024 Fall", "2025 Fall", "2025 Fall (2)", "2025 Fall (3)"]
+    content = spark.createDataFrame([(i, f.workbook, f.content) for i, f in enumerate(files)],
+                                    "file_id long, path string, content binary")
+    table = wb.sheet_table(wb.read_cells(content), 2, {"full_name": "Full Name"}).collect()
+    back = sorted((r.sheet[:9], r.row + 4 * (int(r.sheet[11:-1]) - 1 if "(" in r.sheet else 0), r.full_name) for r in table)
+    assert back == [(s, p, f"{s} {p}") for s, ps in positions.items() for p in ps]
+
+
 def test_not_a_workbook_fails_clearly(spark):
     bad = spark.createDataFrame([(1, "notes.txt", b"plain text")], "file_id long, path string, content binary")
     with pytest.raises(Exception, match="not a workbook"):
