@@ -40,12 +40,12 @@ def _data_struct(df: DataFrame, cols: list[str]):
 # ---------------------------------------------------------------- checks
 
 
-def infer_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Which user report columns hold only integers, only numbers, or text."""
+def infer_numeric_columns(spark: SparkSession, folder: str, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Which user report columns, but for those to ``exclude``, hold only integers, only numbers, or text."""
     users = _read(spark, folder, tb.USERS)
     cols = users.columns[users.columns.index("student_name_0"):
                          users.columns.index("custom_fields_indigenous_self_declaration") + 1]
-    return infer_numeric_types(users, cols)
+    return infer_numeric_types(users, [c for c in cols if c not in exclude])
 
 
 def validate_input_columns(spark: SparkSession, folder: str) -> DataFrame:

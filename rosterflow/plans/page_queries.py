@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.cells import product_name_parts, student_name_parts
 from rosterflow.plans import reports as rp
+from rosterflow.session import materialize
 from rosterflow.sources import tables as tb
 
 # The option looked for by default: the busiest program's code, as shown in
@@ -36,19 +37,17 @@ def next_page_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_pages_with_option(spark: SparkSession, folder: str, option: str = DEFAULT_OPTION) -> DataFrame:
     """Whether a page shows ``option`` in the text of a titled div (case-sensitive)."""
-    parsed = _parsed(spark, folder)
-    has = F.exists("p.option_texts", lambda t: t.contains(F.lit(option)))
-    return parsed.select("page_id", F.coalesce(has, F.lit(False)).alias("has_option"))
+    return _parsed(spark, folder).select("page_id", rp.shows_option(option).alias("has_option"))
 
 
 def paged_report_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each report's pages in order, once each, up to the first page without a next page."""
-    return rp.kept_pages(_parsed(spark, folder)).select("report_id", "page_no", "page_id", "position")
+    return rp.kept_pages(materialize(_parsed(spark, folder))).select("report_id", "page_no", "page_id", "position")
 
 
 def page_capture_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per report: captures, distinct pages, repeats, last page, missing and empty pages."""
-    parsed = _parsed(spark, folder)
+    parsed = materialize(_parsed(spark, folder))
     per_page = parsed.groupBy("report_id", "page_no").agg(
         F.min(F.struct("page_id", (F.size("p.rows") > 0).alias("has_rows"))).alias("_first"),
         F.count(F.lit(1)).alias("captures"))
@@ -83,6 +82,6 @@ def parse_student_cell(spark: SparkSession, folder: str) -> DataFrame:
 
 def rows_to_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Extracted rows of all reports as a table with one column per label."""
-    rows = rp.split_composite_cells(rp.table_rows(_parsed(spark, folder)))
+    rows = rp.split_composite_cells(rp.table_rows(materialize(_parsed(spark, folder))))
     labels = rp.label_order(rows, ["page_id", "row_no"])
     return rp.rows_to_columns(rows, ["page_id", "row_no"], labels)

@@ -7,7 +7,7 @@ Store order (``seq``) follows (report, page, row).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.cells import product_name_parts, student_name_parts
@@ -20,11 +20,16 @@ COMPOSITE_LABELS = ["student_name", "product_name"]
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Page metadata joined to its parsed struct (``p``), written once."""
-    parsed = parse_pages(pages)
-    meta = pages.select("page_id", "report_id", "report_kind", "page_no", "fetched_at")
-    return materialize(meta.join(parsed.select("page_id", F.struct(*[c for c in parsed.columns if c != "page_id"]).alias("p")),
-                                 "page_id"))
+    """Page metadata with each page's parsed struct (``p``).
+
+    A job that reads it more than once writes it first, as parsing is the dear part.
+    """
+    return parse_pages(pages.select("page_id", "report_id", "report_kind", "page_no", "fetched_at", "html"))
+
+
+def shows_option(option: str) -> Column:
+    """Whether a parsed page names ``option`` in the text of a titled div (case-sensitive)."""
+    return F.coalesce(F.exists("p.option_texts", lambda t: t.contains(F.lit(option))), F.lit(False))
 
 
 def kept_pages(parsed: DataFrame) -> DataFrame:
@@ -120,13 +125,18 @@ def number_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
             .withColumn("seq", F.col("_start") + F.col("row_no")).drop("_start"))
 
 
-def report_extract(pages: DataFrame, kind: str) -> DataFrame:
+def report_extract(pages: DataFrame, kind: str, option: str | None = None) -> DataFrame:
     """Extract rows of all reports of ``kind`` (``enrollments`` or ``users``), cells as text.
 
+    With ``option`` only reports count that were produced with this filter
+    option, as at least one of their pages shows.
+
     Columns: seq, run_id (the report id), page_no, row_no, extracted_at (the
     report's first fetch), then one column per label.
     """
-    parsed = parsed_pages(pages.where(F.col("report_kind") == F.lit(kind)))
+    parsed = materialize(parsed_pages(pages.where(F.col("report_kind") == F.lit(kind))))
+    if option is not None:
+        parsed = parsed.join(parsed.where(shows_option(option)).select("report_id").distinct(), "report_id", "left_semi")
     kept = kept_pages(parsed)
     runs = parsed.groupBy("report_id").agg(F.min("fetched_at").alias("extracted_at"))
     rows = (table_rows(parsed).join(kept, "page_id")

@@ -12,11 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators.enrich import RECORD_FIELDS
-from rosterflow.operators.filters import filter_date_window
+from rosterflow.functions.keys import strip_outer
+from rosterflow.operators.enrich import DECLARATION_COLUMN, PROFILE_FIELDS, RECORD_FIELDS
+from rosterflow.operators.filters import filter_ad_hoc, filter_date_window, filter_programs, filter_status
 from rosterflow.operators.schema import with_numeric_types
 from rosterflow.plans import distribute as ds
-from rosterflow.session import new_work_dir
+from rosterflow.session import materialize, new_work_dir
 from rosterflow.sources import stores as st
 from rosterflow.sources import tables as tb
 
@@ -75,9 +76,9 @@ def distribute_enrollments(spark: SparkSession, folder: str) -> DataFrame:
     return ds.read_roster(spark, store)
 
 
-def run_history_write(spark: SparkSession, folder: str) -> DataFrame:
+def run_history_write(spark: SparkSession, folder: str, run_id: str = "history-run") -> DataFrame:
     """The history a distribution run writes: routed rows with their incoming values."""
-    store, _ = run_distribution(spark, folder, "history", run_id="history-run")
+    store, _ = run_distribution(spark, folder, "history", run_id=run_id)
     return ds.read_history(spark, store).select("run_id", "seq", *RECORD_FIELDS, "workbook")
 
 
@@ -126,15 +127,22 @@ GROUP BY run_id
 DISTRIBUTE_BATCH_SUMMARY_SQL = _summary_sql()
 
 
-def replay_raw_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Distribute every row of the de-duplicated raw enrollment store."""
+def replay_raw_store(spark: SparkSession, folder: str, root: str | None = None,
+                     sheets: DataFrame | None = None) -> DataFrame:
+    """Distribute every row of the raw enrollment store that no earlier run has routed.
+
+    ``root`` names the stores of earlier replays to go on with: rows whose
+    sheet (by default those of the folder) has been created since are picked
+    up, rows that are on a roster already are not applied again.
+    """
     t = _inputs(spark, folder)
-    root = new_work_dir(spark, "replay")
+    root = root or new_work_dir(spark, "replay")
     raw_path = root + "/raw_enrollments"
     store_extract_runs(spark, t[tb.ENROLLMENTS], raw_path)
-    store = ds.create_store(spark, root + "/rosters", t[tb.ROSTER])
-    ds.distribute(spark, st.read_store(spark, raw_path), t[tb.USERS], t[tb.GRANTS], t[tb.PROGRAMS],
-                  t[tb.SHEETS], store, "replay")
+    store = ds.open_store(spark, root + "/rosters", t[tb.ROSTER])
+    waiting = st.read_store(spark, raw_path).join(ds.read_history(spark, store).select("seq"), "seq", "left_anti")
+    ds.distribute(spark, waiting, t[tb.USERS], t[tb.GRANTS], t[tb.PROGRAMS], t[tb.SHEETS] if sheets is None else sheets,
+                  store, f"replay-{store.runs_applied() + 1}")
     return ds.read_roster(spark, store)
 
 
@@ -142,18 +150,22 @@ def weekly_run_id(as_of: dt.datetime) -> str:
     return "week-" + as_of.strftime("%Y%m%dT%H%M%S")
 
 
-def weekly_window_distribute(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """The scheduled run: enrollments of the week before ``as_of`` are stored
-    and distributed under a run id named for the week, so a re-run resumes or
-    does nothing.  ``as_of`` defaults to the latest enrollment seen."""
+def weekly_window_distribute(spark: SparkSession, folder: str, as_of: dt.datetime | None = None,
+                             root: str | None = None) -> DataFrame:
+    """The scheduled run: enrollments of the week before ``as_of`` are stored and distributed.
+
+    ``root`` names the stores that earlier weeks left.  The run's id is that of
+    the week, so a run that was stopped starts again and one that was applied
+    does nothing.  ``as_of`` defaults to the latest enrollment seen.
+    """
     t = _inputs(spark, folder)
     enrollments = t[tb.ENROLLMENTS]
     if as_of is None:
         as_of = enrollments.agg(F.max("enrolled_at")).first()[0]
     week = filter_date_window(enrollments, as_of)
-    root = new_work_dir(spark, "weekly")
+    root = root or new_work_dir(spark, "weekly")
     store_extract_runs(spark, week, root + "/raw_enrollments")
-    store = ds.create_store(spark, root + "/rosters", t[tb.ROSTER])
+    store = ds.open_store(spark, root + "/rosters", t[tb.ROSTER])
     ds.distribute(spark, week, t[tb.USERS], t[tb.GRANTS], t[tb.PROGRAMS], t[tb.SHEETS], store,
                   weekly_run_id(as_of))
     return ds.read_roster(spark, store)
@@ -189,34 +201,46 @@ def ingest_user_report(spark: SparkSession, folder: str) -> DataFrame:
     return _report_store(spark, folder, "users", "ingest_users")
 
 
-def pages_to_rosters(spark: SparkSession, folder: str) -> DataFrame:
+# Columns that distribution needs, NULL where a report lacks them.  Report pages carry no enrollment time.
+ENROLLMENT_COLUMNS = {"student_name_0": "string", "student_name_1": "string", "account_name": "string",
+                      "product_name_0": "string", "product_name_1": "bigint", "status": "string", "enrolled_at": "timestamp"}
+USER_COLUMNS = {c: "string" for c in [*PROFILE_FIELDS.values(), DECLARATION_COLUMN]}
+
+
+def _with_columns(rows: DataFrame, wanted: dict[str, str]) -> DataFrame:
+    return rows.select("*", *[F.lit(None).cast(kind).alias(c) for c, kind in wanted.items() if c not in rows.columns])
+
+
+def pages_to_rosters(spark: SparkSession, folder: str, option: str | None = None, codes: list[str] | None = None,
+                     statuses: list[str] | None = None, fetched: tuple[dt.datetime, dt.datetime] | None = None,
+                     enrollment_filter: str | None = None, user_filter: str | None = None) -> DataFrame:
     """The full run: extract both reports from stored pages, store them, and
-    distribute this batch of enrollments against every stored user."""
+    distribute this batch of enrollments against every stored user.
+
+    Only what passes the filters is stored and distributed: enrollment reports
+    produced with ``option``, programs of the catalog or the chosen ``codes``,
+    ``statuses``, reports ``fetched`` from one moment until before another, and
+    SQL conditions on enrollment and user rows.
+    """
     from rosterflow.plans.reports import report_extract
 
     t = _inputs(spark, folder)
     pages = tb.read_table(spark, folder, tb.PAGES)
     root = new_work_dir(spark, "pages_to_rosters")
-    extract = report_extract(pages, "enrollments")
-    store_extract_runs(spark, extract, root + "/raw_enrollments")
-    enrollments = typed_report(extract)
-    users = report_extract(pages, "users")
-    # Report pages carry no enrollment time; columns a report lacks are NULL.
-    for c, kind in [("student_name_0", "string"), ("student_name_1", "string"), ("account_name", "string"),
-                    ("product_name_0", "string"), ("product_name_1", "bigint"), ("status", "string"),
-                    ("enrolled_at", "timestamp")]:
-        if c not in enrollments.columns:
-            enrollments = enrollments.withColumn(c, F.lit(None).cast(kind))
+    extract = report_extract(pages, "enrollments", option)
+    chosen = filter_programs(_with_columns(extract, ENROLLMENT_COLUMNS), t[tb.PROGRAMS], codes)
+    # Cells keep the white space around their text.
+    chosen = filter_status(chosen.withColumn("_status", strip_outer("status")), statuses, "_status")
+    if fetched is not None:
+        chosen = filter_date_window(chosen, fetched[1], fetched[0], column="extracted_at")
+    chosen = materialize(filter_ad_hoc(chosen, enrollment_filter).select(*extract.columns))
+    store_extract_runs(spark, chosen, root + "/raw_enrollments")
     # Pages continue the stored user report: their store order follows it.
     base = t[tb.USERS].agg(F.max("seq")).first()[0] or 0
-    users = users.withColumn("seq", F.col("seq") + F.lit(base))
+    users = report_extract(pages, "users").withColumn("seq", F.col("seq") + F.lit(base))
     store_extract_runs(spark, t[tb.USERS], root + "/raw_users")
-    store_extract_runs(spark, users, root + "/raw_users")
-    all_users = st.read_store(spark, root + "/raw_users")
-    for c in ["custom_fields_organization", "custom_fields_title", "custom_fields_phone_number",
-              "custom_fields_mailing_address", "custom_fields_indigenous_self_declaration"]:
-        if c not in all_users.columns:
-            all_users = all_users.withColumn(c, F.lit(None).cast("string"))
+    store_extract_runs(spark, filter_ad_hoc(_with_columns(users, USER_COLUMNS), user_filter), root + "/raw_users")
     store = ds.create_store(spark, root + "/rosters", t[tb.ROSTER])
-    ds.distribute(spark, enrollments, all_users, t[tb.GRANTS], t[tb.PROGRAMS], t[tb.SHEETS], store, "pages-run")
+    ds.distribute(spark, _with_columns(typed_report(chosen), ENROLLMENT_COLUMNS), st.read_store(spark, root + "/raw_users"),
+                  t[tb.GRANTS], t[tb.PROGRAMS], t[tb.SHEETS], store, "pages-run")
     return ds.read_roster(spark, store)

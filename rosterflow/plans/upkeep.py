@@ -81,7 +81,9 @@ def release_held_back(spark: SparkSession, store: ds.RosterStore, new_sheets: Da
     held = with_route_keys(ds.read_rejects(spark, store).where(F.col("reason") == MISSING_SHEET))
     released = materialize(held.join(checked_broadcast(new_sheets.select("program", "session")), ["program", "session"],
                                      "left_semi").select("seq", ds.REJECT_RUN, *ds.REJECT_COLUMNS[1:-1]))
-    batch = prepare_batch(released.drop(ds.REJECT_RUN).dropDuplicates(["seq"]), users, grants, programs, new_sheets)
+    # A replay may have distributed some of them since they were set aside.
+    fresh = released.drop(ds.REJECT_RUN).dropDuplicates(["seq"]).join(ds.read_history(spark, store).select("seq"), "seq", "left_anti")
+    batch = prepare_batch(fresh, users, grants, programs, new_sheets)
     incoming = materialize(batch.incoming)
     roster = ds.read_roster(spark, store).join(checked_broadcast(new_sheets.select("program", "session")),
                                                ["program", "session"], "left_semi")

@@ -155,30 +155,17 @@ def _next_label(root) -> str | None:
     return _text(button) if button is not None else None
 
 
-_ARROW_SCHEMA = None
-
-
-def _arrow_schema():
-    global _ARROW_SCHEMA
-    if _ARROW_SCHEMA is None:
-        from pyspark.sql.pandas.types import to_arrow_schema
-        _ARROW_SCHEMA = to_arrow_schema(PARSED)
-    return _ARROW_SCHEMA
-
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """The pages with ``p``, what their ``html`` holds, in its place (see module doc); all other columns stay."""
+    from pyspark.sql.pandas.types import to_arrow_type
 
-def _parse_batches(batches):
-    schema = _arrow_schema()
-    for batch in batches:
-        ids = batch.column("page_id").to_pylist()
-        htmls = batch.column("html").to_pylist()
-        out = []
-        for pid, html in zip(ids, htmls):
-            parsed = parse_page(html)
-            parsed["page_id"] = pid
-            out.append(parsed)
-        yield pa.RecordBatch.from_pylist(out, schema=schema)
+    kept = [f for f in pages.schema if f.name != "html"]
+    parsed = T.StructType([f for f in PARSED if f.name != "page_id"])
+    kind = to_arrow_type(parsed)
 
+    def run(batches):
+        for batch in batches:
+            found = pa.array([parse_page(html) for html in batch.column("html").to_pylist()], type=kind)
+            yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in kept], found], names=[*[f.name for f in kept], "p"])
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """``(page_id, html)`` rows -> one parsed struct per page (see module doc)."""
-    return pages.select("page_id", "html").mapInArrow(_parse_batches, PARSED)
+    return pages.mapInArrow(run, T.StructType([*kept, T.StructField("p", parsed)]))

@@ -101,6 +101,9 @@ class TableSet:
     def is_applied(self, run_id: str) -> bool:
         return run_id in self._latest()[1]["runs"]
 
+    def runs_applied(self) -> int:
+        return len(self._latest()[1]["runs"])
+
     def entries(self, table: str) -> list[dict]:
         return self._latest()[1]["tables"].get(table, [])
 
