@@ -3,7 +3,9 @@
 Every task tokenises its documents, cuts those that are too long and packs the
 pieces by best fit.  Sequences that are nearly full are finished.  The others
 go on as items, with all they hold, and meet those of other tasks in fewer and
-fewer tasks, where they are packed again as wholes.
+fewer tasks, where they are packed again as wholes.  A task never gets more
+items than it can hold, so many items stay spread over several tasks, and meet
+others at each level until that saves next to nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from rosterflow.session import materialize, ship_package
 
 FAN_IN = 8
 LONG_SPACE = 250_000
-OPEN_ITEMS = 50_000
+OPEN_ITEMS = 50_000  # that a task packs at once
+WORTH_A_LEVEL = 0.98  # another one follows if it leaves fewer of the open sequences than this
 _ITEM = ("sequence_id long, length long, full boolean, "
          "pieces array<struct<doc_id:long, piece:int, start:long, length:long, ids_crc32:long, offset:long>>")
 _PIECE = pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
@@ -96,23 +99,20 @@ def _joined(items: list[list[dict]]) -> list[dict]:
     return out
 
 
-def _packed(pieces: list[list[dict]], lengths: np.ndarray, capacity: int, slack: int, last: bool,
+def _packed(pieces: list[list[dict]], lengths: np.ndarray, capacity: int, slack: int,
             number: int) -> Iterator[pa.RecordBatch]:
-    """Items in their bins.  Bins with ``slack`` room at most are full; all are on the last level."""
+    """Items in their bins.  Bins with ``slack`` room at most are full."""
     bins = best_fit(lengths, capacity)
     order = np.argsort(bins, kind="stable")
     cuts = np.flatnonzero(np.diff(bins[order], prepend=-1, append=-1))
     used = np.add.reduceat(lengths[order], cuts[:-1]) if len(order) else np.zeros(0, np.int64)
     full = used >= capacity - slack
-    if not last and (~full).sum() > OPEN_ITEMS:  # the fullest of too many open bins have least to gain
-        rest = np.flatnonzero(~full)
-        full[rest[np.argsort(used[rest], kind="stable")[OPEN_ITEMS:]]] = True
     for first in range(0, len(used), 5000):
         some = range(first, min(first + 5000, len(used)))
         held = [_joined([pieces[i] for i in order[cuts[b]: cuts[b + 1]]]) for b in some]
         yield pa.RecordBatch.from_arrays(
             [pa.array([number + b for b in some], pa.int64()), pa.array(used[first: first + 5000], pa.int64()),
-             pa.array(full[first: first + 5000] | last), pa.array(held, pa.list_(_PIECE))],
+             pa.array(full[first: first + 5000]), pa.array(held, pa.list_(_PIECE))],
             names=["sequence_id", "length", "full", "pieces"])
 
 
@@ -120,7 +120,7 @@ def _first_numbers(level: int) -> int:
     """Sequence numbers of a task: no two tasks of any level share one."""
     from pyspark import TaskContext
 
-    return (level << 58) | (TaskContext.get().partitionId() << 34)
+    return (level << 52) | (TaskContext.get().partitionId() << 32)
 
 
 def _tokenise_and_pack(path: str, capacity: int, end_id: int, slack: int):
@@ -137,17 +137,17 @@ def _tokenise_and_pack(path: str, capacity: int, end_id: int, slack: int):
                                     "ids_crc32": zlib.crc32(ids[start:stop].tobytes())}])
                     lengths.append(stop - start)
                     start, piece = stop, piece + 1
-        yield from _packed(pieces, np.array(lengths, np.int64), capacity, slack, False, _first_numbers(0))
+        yield from _packed(pieces, np.array(lengths, np.int64), capacity, slack, _first_numbers(0))
     return run
 
 
-def _pack_again(level: int, capacity: int, slack: int, last: bool):
+def _pack_again(level: int, capacity: int, slack: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, lengths = [], []
         for batch in batches:
             pieces += batch.column("pieces").to_pylist()
             lengths += batch.column("length").to_pylist()
-        yield from _packed(pieces, np.array(lengths, np.int64), capacity, slack, last, _first_numbers(level))
+        yield from _packed(pieces, np.array(lengths, np.int64), capacity, slack, _first_numbers(level))
     return run
 
 
@@ -161,23 +161,23 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     shorter.  ``ids_crc32`` is over the piece's ids as little-endian unsigned
     32-bit numbers.  Pieces fill a sequence from offset 0 without gaps.
     Repeated rows and rows without id are packed like all others.
-
-    A task passes on at most 50,000 sequences with more than ``slack`` free
-    places; beyond that the fullest are finished as they are.
     """
     ship_package(docs.sparkSession)
     items = materialize(docs.select("doc_id", "text").mapInArrow(
         _tokenise_and_pack(tokenizer, capacity, end_id, slack), _ITEM))
     done = items.where("full")
-    tasks, level = items.select(F.shiftright("sequence_id", 34)).distinct().count(), 0
-    while True:
-        tasks, level = -(-tasks // FAN_IN), level + 1
-        last = tasks <= 1
+    tasks, level = items.select(F.shiftright("sequence_id", 32)).distinct().count(), 0
+    n_open = items.where("NOT full").count()
+    while n_open:
+        fewest, level = -(-n_open // OPEN_ITEMS), level + 1
+        tasks = max(-(-tasks // FAN_IN), fewest)
         # In a fixed order, so that a task that runs again packs alike.
-        rest = (items.where("NOT full").repartition(max(tasks, 1), F.xxhash64("sequence_id"))
+        rest = (items.where("NOT full").repartition(tasks, F.xxhash64("sequence_id"))
                 .sortWithinPartitions(F.desc("length"), "sequence_id"))
-        items = materialize(rest.mapInArrow(_pack_again(level, capacity, slack, last), _ITEM))
+        items = materialize(rest.mapInArrow(_pack_again(level, capacity, slack), _ITEM))
         done = done.unionByName(items.where("full"))
-        if last:
+        before, n_open = n_open, items.where("NOT full").count()
+        if tasks == 1 or (tasks == fewest and n_open > WORTH_A_LEVEL * before):
             break
+    done = done.unionByName(items.where("NOT full"))
     return done.select("sequence_id", F.explode("pieces").alias("p")).select("p.*", "sequence_id")

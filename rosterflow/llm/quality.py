@@ -52,9 +52,18 @@ def text_features(docs: DataFrame, carried: list[str]) -> DataFrame:
         F.slice("words", F.lit(1), F.size("words") - 2),
         lambda w, i: shift("shiftleft", F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))).bitwiseOR(
             i.cast("long"))))))
-    same = lambda w, k: shift("shiftrightunsigned", w.bitwiseXOR(F.get("windows", k))) == 0
-    places = F.transform(F.filter("windows", lambda w, k: same(w, k + 1) | same(w, k - 1)),
-                         lambda w: w.bitwiseAND(shift("shiftleft", F.lit(1).cast("long")) - 1))
+
+    def place(window: Column) -> Column:
+        return window.bitwiseAND(shift("shiftleft", F.lit(1).cast("long")) - 1).cast("int")
+
+    def same(window: Column, k: Column) -> Column:
+        other = F.get("windows", k)
+        equal = shift("shiftrightunsigned", window.bitwiseXOR(other)) == 0
+        for i in range(3):  # long texts leave few bits to the hash
+            equal &= F.get("words", place(window) + i) == F.get("words", place(other) + i)
+        return equal
+
+    places = F.transform(F.filter("windows", lambda w, k: same(w, k + 1) | same(w, k - 1)), place)
     in_repeats = F.array_distinct(F.flatten(F.transform(places, lambda i: F.array(i, i + 1, i + 2))))
 
     lines = F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
@@ -99,51 +108,52 @@ def _distance(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(both, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
 
 
-def _judged(features: DataFrame, min_words: int, max_repeat_percent: int, min_judged_words: int,
+def _judged(features: DataFrame, min_words: int, max_repeat_percent: int, min_usual_words: int,
             max_class_distance: float, max_word_distance: float) -> DataFrame:
     sums = lambda name, n: F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(n)])
     share = lambda c: F.transform(c, lambda x: F.try_divide(x, F.aggregate(c, F.lit(0.0), lambda a, y: a + y)))
     n_bins = max(map(len, COMMON_WORDS.values())) + 1
     # Written first: Spark then knows that it is one short row per language.
     reference = materialize(
-        features.where(F.col("n_words") >= min_judged_words).groupBy("lang")
+        features.where(F.col("n_words") >= min_usual_words).groupBy("lang")
         .agg(sums("classes", 6).alias("classes"), sums("found", n_bins).alias("found"))
         .select(F.col("lang").alias("of"), share(F.col("classes")).alias("usual_classes"),
                 share(F.col("found")).alias("usual_words")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     # Few words scatter widely around any reference.
-    far = ((F.col("n_words") >= min_judged_words)
-           & (F.coalesce(F.col("class_distance") > max_class_distance, F.lit(False))
-              | F.coalesce(F.col("word_distance") > max_word_distance + 1 / F.sqrt("n_words"), F.lit(False))))
+    n_words = F.greatest("n_words", F.lit(1))
+    class_limit = max_class_distance * F.sqrt(F.greatest(min_usual_words / n_words, F.lit(1.0)))
+    far = (F.coalesce(F.col("class_distance") > class_limit, F.lit(False))
+           | F.coalesce(F.col("word_distance") > max_word_distance + 1 / F.sqrt(n_words), F.lit(False)))
     return (features.join(reference, F.col("lang").eqNullSafe(F.col("of")), "left")
             .withColumn("class_distance", _distance(F.col("classes"), F.col("usual_classes")))
             .withColumn("word_distance", _distance(F.col("found"), F.col("usual_words")))
             .withColumn("base_failed", failed).withColumn("kept", ~failed & ~far))
 
 
-def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, min_judged_words: int = 100,
+def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, min_usual_words: int = 100,
                   max_class_distance: float = 0.2, max_word_distance: float = 0.2) -> DataFrame:
     """One row per document with its counts, ``base_failed``, ``kept`` and the two distances.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; other columns are ignored.
     ``base_failed``: under ``min_words`` words, or over ``max_repeat_percent``
-    of them in repeated 3-word windows.  Texts of ``min_judged_words`` or more
-    are then held against their language; the limit for words is wider for
-    short texts.  Languages without a word list, and null, are judged by
+    of them in repeated 3-word windows.  All others are held against their
+    language, whose usual make-up is that of its texts of ``min_usual_words``
+    or more; the limits are wider for shorter texts.  Languages without a word list, and null, are judged by
     character classes only, and a distance that does not exist rejects
     nothing.  A null text has no words and fails.
     """
     features = materialize(text_features(docs, ["doc_id"]))
-    judged = _judged(features, min_words, max_repeat_percent, min_judged_words, max_class_distance, max_word_distance)
+    judged = _judged(features, min_words, max_repeat_percent, min_usual_words, max_class_distance, max_word_distance)
     return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "class_distance", "word_distance")
 
 
 def keep_good_documents(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50,
-                        min_judged_words: int = 100, max_class_distance: float = 0.2,
+                        min_usual_words: int = 100, max_class_distance: float = 0.2,
                         max_word_distance: float = 0.2) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    judged = _judged(text_features(docs, docs.columns), min_words, max_repeat_percent, min_judged_words,
+    judged = _judged(text_features(docs, docs.columns), min_words, max_repeat_percent, min_usual_words,
                      max_class_distance, max_word_distance)
     # Not a filter: Spark would move it below the features and split the text anew for each word.
     return judged.select(F.explode(F.when(F.col("kept"), F.array("row"))).alias("row")).select("row.*")

@@ -120,6 +120,8 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_00
     The model is fitted on at most ``max_labelled`` labelled documents, chosen
     by a hash of their id, and then grades all of ``docs``.  Texts without
     words, null included, have the severity of a text without telling words.
+    Repeated rows each keep theirs; an id with several labels counts as toxic
+    if one of them says so.  Other columns are ignored.
     """
     ship_package(docs.sparkSession)
     chosen = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")

@@ -81,7 +81,8 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str
     A listed rule decides.  Other URLs are blocked if they have all tokens of
     a mined combination, and allowed if not.  ``labelled`` has ``url`` and
     ``bad``; rows with null in either are left out, and without any nothing is
-    mined.  Repeated and null URLs each keep their row.
+    mined.  Repeated and null URLs each keep their row.  Other columns are
+    ignored.
     """
     host, path = url_parts(F.col("url"))
     known = (labelled.where("url IS NOT NULL AND bad IS NOT NULL")

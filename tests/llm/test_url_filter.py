@@ -15,3 +15,24 @@ def test_a_bad_host_is_found_among_any_number_of_urls(spark):
                                   "page_id long, url string")
     verdicts = {r["page_id"]: r["verdict"] for r in filter_urls(pages, labelled, []).collect()}
     assert verdicts == {1: "block", 2: "allow", 3: "allow"}
+
+
+def test_listed_rules(spark):
+    rules = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block")]
+    urls = [None, "", "example.org/es/", "HTTP://www.Example.ORG/es/a?b#c", "http://example.org/en/12", "x://example.org/en/2",
+            "http://notexample.org/es/", "http://example.org?/es/", "http://a.com#x", "a://b.org/c://d.com/", "http://org/",
+            "http://example.org/es/", "http://example.org/es/"]
+    want = []
+    for url in urls:
+        rest = (url or "").partition("://")[2]
+        end = min([rest.find(c) for c in "/?#" if c in rest], default=len(rest))
+        host, path = rest[:end].lower(), rest[end:].split("?")[0].split("#")[0]
+        fits = [r for r in rules if f".{host}".endswith("." + r[0].split("/")[0])
+                and path.startswith("/" + r[0].split("/", 1)[1])]
+        rule, verdict = max(fits, key=lambda r: len(r[0]), default=(None, "allow"))
+        want.append((host, path, rule, verdict))
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").selectExpr("*", "'x' AS host", "1 AS tokens")
+    labelled = spark.createDataFrame([("http://a.com", None), (None, True)], "url string, bad boolean")
+    rows = sorted(filter_urls(pages, labelled, rules).collect())
+    assert [tuple(r)[1:] for r in rows] == want
+    assert filter_urls(pages.limit(0), labelled, rules).collect() == []
