@@ -153,7 +153,6 @@ def keep_good_documents(docs: DataFrame, min_words: int = 50, max_repeat_percent
                         min_usual_words: int = 100, max_class_distance: float = 0.2,
                         max_word_distance: float = 0.2) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    judged = _judged(text_features(docs, docs.columns), min_words, max_repeat_percent, min_usual_words,
-                     max_class_distance, max_word_distance)
-    # Not a filter: Spark would move it below the features and split the text anew for each word.
-    return judged.select(F.explode(F.when(F.col("kept"), F.array("row"))).alias("row")).select("row.*")
+    features = materialize(text_features(docs, docs.columns))
+    judged = _judged(features, min_words, max_repeat_percent, min_usual_words, max_class_distance, max_word_distance)
+    return judged.where("kept").select("row.*")
