@@ -170,7 +170,7 @@ WHERE {NORM('roster_value')} <> '' AND {NORM('current_value')} <> '' AND {NORM('
 def grant_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Grants awarded and grants shown on rosters, per email."""
     key, none = normalize_key("email").alias("email_key"), F.lit(0).cast("long")
-    total = lambda c: F.sum(F.coalesce(c, F.lit(0.0)))
+    total = lambda c: F.sum(F.coalesce(c, F.lit(0.0)))
     awards = (_read(spark, folder, tb.GRANTS).select(key, "row_no", "grant_amount").where("email_key != ''")
               .groupBy("email_key").agg(F.count(F.lit(1)).alias("award_rows"), total("grant_amount").alias("awarded_total"),
                                         F.max(F.struct("row_no", "grant_amount")).alias("last")))

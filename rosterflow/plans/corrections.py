@@ -78,13 +78,13 @@ def merge_staff_edits(base: DataFrame, runs: DataFrame, staff: DataFrame) -> tup
     rows = materialize(tagged.groupBy(*KEYS).agg(*[F.max(F.when(F.col("side") == s, F.col("cells"))).alias(s) for s in sides]))
     both_added = ~_has_value("base") & _has_value("runs") & _has_value("staff")
     deleted = _has_value("base") & F.col("staff").isNull()
-    edited = lambda side, c: ~F.col(f"{side}.{c}").eqNullSafe(F.col(f"base.{c}"))
+    edited = lambda side, c: ~F.col(f"{side}.{c}").eqNullSafe(F.col(f"base.{c}"))
     cells = [F.when(both_added | edited("staff", c), F.col(f"staff.{c}")).otherwise(F.col(f"runs.{c}")).alias(c)
              for c in mg.ROSTER_VALUES]
     last = rows.groupBy(*mg.SHEET).agg(F.max("row_pos").alias("last"))
     moved = (rank_within(rows.where(both_added).select(*KEYS, "runs"), mg.SHEET, "row_pos", "k").join(last, mg.SHEET)
              .select(*mg.SHEET, (F.col("last") + F.col("k")).alias("row_pos"), "runs.*"))
-    differ = lambda c: (~F.col(f"staff.{c}").eqNullSafe(F.col(f"runs.{c}")) & edited("runs", c)
+    differ = lambda c: (~F.col(f"staff.{c}").eqNullSafe(F.col(f"runs.{c}")) & edited("runs", c)
                         & (both_added | deleted | edited("staff", c)))
     found = F.array(*[F.when(differ(c), F.struct(F.lit(c).alias("field"), _text("staff", c).alias("kept_value"),
                                                  _text("runs", c).alias("other_value"))) for c in mg.ROSTER_VALUES])
@@ -116,7 +116,7 @@ def join_split_people(roster: DataFrame, created: DataFrame, contacts: DataFrame
     parts = materialize(owned.join(split, group))
 
     one = [*mg.SHEET, "first_pos"]
-    key = lambda c: F.col(c) if c == "grant_amount" else normalize_key(c)
+    key = lambda c: F.col(c) if c == "grant_amount" else normalize_key(c)
     differs = [F.when(F.min(key(c)) != F.max(key(c)), F.lit(c)) for c in RECORD_FIELDS]
     notes = (parts.where("notes IS NOT NULL").groupBy(*one, "notes").agg(F.min("row_pos").alias("at")).groupBy(*one)
              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "notes"))), lambda x: x["notes"]), "; ")
@@ -178,7 +178,7 @@ def withdraw_run(ledger: RunLedger, run_id: str, extracts: DataFrame) -> None:
     brought = ledger.read(BROUGHT)
     gone = materialize(brought.where(of_run).select("seq", *mg.SHEET))
     sheets = gone.select(*mg.SHEET).distinct()
-    on_sheets = lambda df: df.join(sheets, mg.SHEET, "left_semi")
+    on_sheets = lambda df: df.join(sheets, mg.SHEET, "left_semi")
     entered = on_sheets(ledger.read(ENTERED, st.ROSTER_SCHEMA))
     folded = on_sheets(brought.where(~of_run)).groupBy(*KEYS).agg(*mg.first_non_null(RECORD_FIELDS))
     folded = folded.where(reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in RECORD_FIELDS]))

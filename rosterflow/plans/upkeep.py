@@ -109,7 +109,7 @@ def fill_late_grants(grants: DataFrame, sheets: DataFrame, roster: DataFrame) ->
     last = (grants.select(normalize_key("email").alias("email_key"),
                           F.struct("modified_at", "file_id", F.col("row_pos").alias("grant_row"), "grant_amount").alias("g"))
             .where("email_key != ''").groupBy("email_key").agg(F.max("g").alias("g")))
-    has = lambda h: F.array_contains("headers", F.lit(h))
+    has = lambda h: F.array_contains("headers", F.lit(h))
     registry = checked_broadcast(sheet_registry(sheets).where(has(mg.EMAIL_HEADER)).select(
         "program", "session", has(mg.FIELD_HEADERS["received_grant"]).alias("takes_flag"),
         has(mg.FIELD_HEADERS["grant_amount"]).alias("takes_amount")))
@@ -167,8 +167,8 @@ def purge_expired(tables: OfficeTables, keep_from: dt.datetime) -> DataFrame:
     """
     enrollments, users = tables.read(ENROLLMENTS), tables.read(USERS)
     contacts, emails = people.expired_people(enrollments, users, keep_from)
-    by_contact = lambda df: df.join(contacts, F.col("student_name_1") == F.col("contact"), "left_semi")
-    by_email = lambda df: df.withColumn("_key", normalize_key("email")).join(
+    by_contact = lambda df: df.join(contacts, F.col("student_name_1") == F.col("contact"), "left_semi")
+    by_email = lambda df: df.withColumn("_key", normalize_key("email")).join(
         emails.select(F.col("email").alias("_key")), "_key", "left_semi")
     doomed = {ENROLLMENTS: (by_contact(enrollments), ["seq"], "enrollment_extracts"),
               USERS: (by_contact(users), ["seq"], "user_extracts"),
