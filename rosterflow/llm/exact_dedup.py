@@ -42,7 +42,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = len(held)
         first = np.zeros(n, dtype=bool)
         first[0] = True
-        same = lambda value, kind: pa.repeat(pa.scalar(value, kind), n)
+        same = lambda value, kind: pa.repeat(pa.scalar(value, kind), n)
         columns = [
             held, same(digest, pa.string()), same(part, pa.int32()), same(held[0].as_py(), pa.int64()),
             pa.array(first), same(n, pa.int64()), same(edge, pa.bool_())]

@@ -215,7 +215,7 @@ def _between_components(members: DataFrame, groups: DataFrame, points: DataFrame
         "place", "doc_id", "component", (F.col("component") == F.coalesce("home", "least")).alias("main")))
     mixed = (told.groupBy("place").agg(F.count_if("main").alias("same"), F.count_if(~F.col("main")).alias("others"))
              .where("others > 0"))
-    blocks = lambda n: F.ceil(F.col(n) / BLOCK_MEMBERS).cast("int")
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK_MEMBERS).cast("int")
     placed = told.join(mixed.select("place", blocks("same").alias("same"), blocks("others").alias("others")), "place")
     # Blocks 0 .. others-1 hold the others, the rest the main component.
     own = F.when(F.col("main"), F.col("others") + F.pmod(F.xxhash64("doc_id"), "same")).otherwise(

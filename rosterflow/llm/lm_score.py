@@ -111,7 +111,7 @@ def _blocks(parts: int):
             pa.default_memory_pool().release_unused()
             learnt = np.repeat(folds != 0, lengths)
             pairs, at = _pairs(words, tokens)
-            count = lambda x, n: np.bincount(x[learnt], minlength=n)
+            count = lambda x, n: np.bincount(x[learnt], minlength=n)
             info = np.concatenate([lengths, folds])
             return _batch([
                 (number, TEXTS, 0, tune, pack(np.diff(words, prepend=np.uint64(0))), pack(tokens), ids.tobytes() + pack(info) + len(ids).to_bytes(8, "little")),
@@ -211,7 +211,7 @@ def _held_out_grid(total: int):
 
 def fit_mixture(cells: np.ndarray, n: np.ndarray, floor: float, rounds: int = 100) -> np.ndarray:
     """Per context level the weights of pair, word and equal shares, by expectation-maximisation."""
-    share = lambda c: np.where(c > 0, 2.0 ** ((c - GRID) / STEPS), 0)
+    share = lambda c: np.where(c > 0, 2.0 ** ((c - GRID) / STEPS), 0)
     level = cells // (GRID + 1) ** 2
     parts = np.stack([share(cells // (GRID + 1) % (GRID + 1)), share(cells % (GRID + 1)),
                       np.full(len(cells), floor)], axis=1)
@@ -233,7 +233,7 @@ def _score(weights: np.ndarray, total: int, distinct: int):
         p = (w[:, 0] * pair / np.maximum(context, 1) + w[:, 1] * word / max(total, 1) + w[:, 2] / (distinct + 1))
         base = np.log10((word + 0.1) / (total + 0.1 * (distinct + 1)))
         starts = np.cumsum(lengths) - lengths
-        per_text = lambda x: np.add.reduceat(x, starts)
+        per_text = lambda x: np.add.reduceat(x, starts)
         return pa.table({
             "doc_id": ids, "held_out": folds == 0, "n_tokens": lengths, "n_known": per_text((word > 0).astype(np.int64)),
             "train_tokens": np.full(len(ids), total), "base_score": per_text(base), "score": per_text(np.log10(p))})

@@ -33,7 +33,7 @@ BROADCAST_IDS = 1_000_000  # 8 MB; beyond it the ids are joined by a shuffle
 
 def _hash_functions(n: int) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(20)
-    draw = lambda: rng.integers(0, 1 << 64, (n, 1), dtype=np.uint64)
+    draw = lambda: rng.integers(0, 1 << 64, (n, 1), dtype=np.uint64)
     return draw(), draw() | np.uint64(1)
 
 

@@ -46,7 +46,7 @@ def text_features(docs: DataFrame, carried: list[str]) -> DataFrame:
         word_list(F.col("text")).alias("words"))
     # Each window is one number: its hash and, in the lowest bits, its place.
     # In order, windows with the same hash are neighbours.
-    shift = lambda name, x: F.call_function(name, x, F.col("place_bits"))
+    shift = lambda name, x: F.call_function(name, x, F.col("place_bits"))
     split = split.withColumn("place_bits", F.length(F.bin(F.size("words").cast("long"))))
     split = split.withColumn("windows", F.when(F.size("words") > 2, F.sort_array(F.transform(
         F.slice("words", F.lit(1), F.size("words") - 2),
@@ -73,7 +73,7 @@ def text_features(docs: DataFrame, carried: list[str]) -> DataFrame:
              .withColumn("no_letters", F.regexp_replace("no_lower", r"\p{L}+", ""))
              .withColumn("no_digits", F.regexp_replace("no_letters", r"\p{N}+", ""))
              .withColumn("symbols_only", F.regexp_replace("no_digits", r"[\p{P}&&[^#*%&]]+", "")))
-    length = lambda c: F.length(c).cast("double")
+    length = lambda c: F.length(c).cast("double")
     classes = F.array(length("text") - length("word_text"), length("word_text") - length("no_lower"),
                       length("no_lower") - length("no_letters"), length("no_letters") - length("no_digits"),
                       length("no_digits") - length("symbols_only"), length("symbols_only"))
@@ -101,8 +101,8 @@ def text_features(docs: DataFrame, carried: list[str]) -> DataFrame:
 
 def _distance(counts: Column, reference: Column) -> Column:
     """The Jensen-Shannon distance (root of the divergence in bits) between two histograms."""
-    total = lambda c: F.aggregate(c, F.lit(0.0), lambda a, x: a + x)
-    part = lambda p, m: F.when(p > 0, p * F.log2(p / m)).otherwise(0.0)
+    total = lambda c: F.aggregate(c, F.lit(0.0), lambda a, x: a + x)
+    part = lambda p, m: F.when(p > 0, p * F.log2(p / m)).otherwise(0.0)
     both = F.zip_with(F.transform(counts, lambda x: F.try_divide(x, total(counts))), reference,
                       lambda p, q: part(p, (p + q) / 2) + part(q, (p + q) / 2))
     return F.sqrt(F.greatest(F.aggregate(both, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
@@ -110,8 +110,8 @@ def _distance(counts: Column, reference: Column) -> Column:
 
 def _judged(features: DataFrame, min_words: int, max_repeat_percent: int, min_usual_words: int,
             max_class_distance: float, max_word_distance: float) -> DataFrame:
-    sums = lambda name, n: F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(n)])
-    share = lambda c: F.transform(c, lambda x: F.try_divide(x, F.aggregate(c, F.lit(0.0), lambda a, y: a + y)))
+    sums = lambda name, n: F.array(*[F.sum(F.get(name, F.lit(i))) for i in range(n)])
+    share = lambda c: F.transform(c, lambda x: F.try_divide(x, F.aggregate(c, F.lit(0.0), lambda a, y: a + y)))
     n_bins = max(map(len, COMMON_WORDS.values())) + 1
     # Written first: Spark then knows that it is one short row per language.
     reference = materialize(

@@ -177,7 +177,7 @@ def whiten(embeddings: DataFrame, components: int = 32, vector: str = "embedding
     total = np.zeros(width, np.int64)
     for i, s in sums.toLocalIterator():
         total[i] = s
-    centred = lambda x: (x * n - total) / n
+    centred = lambda x: (x * n - total) / n
     covariance = _summed(rows, lambda x: centred(x).T @ centred(x), width, width) / n
     values, axes = leading_eigenpairs((covariance + covariance.T) / 2, components)
     if not len(values):

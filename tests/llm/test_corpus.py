@@ -27,7 +27,7 @@ def words(text):
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(5)
-    some = lambda n: " ".join(rng.choice(["the", "of", "River", "stone", "a", "Über"]) + str(rng.randrange(40)) for _ in range(n))
+    some = lambda n: " ".join(rng.choice(["the", "of", "River", "stone", "a", "Über"]) + str(rng.randrange(40)) for _ in range(n))
     base = some(300)
     near = [" ".join(w if rng.random() > 0.01 else "new" for w in base.split()) for _ in range(12)]
     return [None, "", " \n\t", "one", "one two", "ONE two", base, base.upper(), *near, some(5000), "spam eggs ham " * 60,
@@ -41,7 +41,7 @@ def docs(spark, texts):
 
 
 def test_exact_duplicates(docs, texts):
-    fold = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
+    fold = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
     groups = {}
     for i, t in enumerate(texts):
         groups.setdefault(fold(t), []).append(i)
@@ -133,7 +133,7 @@ def test_language_model_scores(docs, texts, monkeypatch):
     monkeypatch.setattr(lm_score, "fit_mixture", lambda *a: fitted.append(fit(*a)) or fitted[0])
     monkeypatch.setattr(lm_score, "BLOCK_TOKENS", 1500)  # the longest text has more
     monkeypatch.setattr(lm_score, "SLICE_TOKENS", 400)
-    fold = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
+    fold = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
     tokens = {i: [*words(fold(t)), None] for i, t in enumerate(texts)}
     learnt = [ws for i, ws in tokens.items() if zlib.crc32(str(i).encode()) % 10]
     count = Counter(w for ws in learnt for w in ws)
@@ -169,9 +169,9 @@ def test_quality_counts(docs, texts):
 
 def test_quality_verdict_from_fifty_words_on(spark):
     rng = random.Random(2)
-    prose = lambda n: " ".join(rng.choice(["the", "of", "and", "to", f"river{rng.choice('abcdefgh')}", "stone", "walks",
+    prose = lambda n: " ".join(rng.choice(["the", "of", "and", "to", f"river{rng.choice('abcdefgh')}", "stone", "walks",
                                            "under", "green", "trees"]) for _ in range(n))
-    noise = lambda n: " ".join("".join(rng.choice("#*0123456789$%") for _ in range(6)) for _ in range(n))
+    noise = lambda n: " ".join("".join(rng.choice("#*0123456789$%") for _ in range(6)) for _ in range(n))
     texts = [prose(rng.randrange(50, 400)) for _ in range(80)] + [noise(60), noise(99), noise(300)]
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     rows = judge_quality(docs).where("NOT base_failed").collect()
@@ -200,7 +200,7 @@ def test_toxicity_on_held_out_texts(spark):
 
 def test_pipeline_packs_one_of_each_good_text(spark, tmp_path):
     rng = random.Random(4)
-    prose = lambda: " ".join(rng.choice(["the", "of", "and", "to"]) + " " + rng.choice(["w", "b", "k"]) + "o" * rng.randrange(9)
+    prose = lambda: " ".join(rng.choice(["the", "of", "and", "to"]) + " " + rng.choice(["w", "b", "k"]) + "o" * rng.randrange(9)
                              + rng.choice("abcdefghij") for _ in range(200))
     good = [prose() for _ in range(12)]
     near = good[0].rsplit(" ", 3)[0] + " one other end"

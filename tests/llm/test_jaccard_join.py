@@ -33,7 +33,7 @@ def test_groups_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_MEMBERS", 7)  # so that small groups are cut into blocks
     monkeypatch.setattr(jaccard_join, "TREE_ROWS", 50)
     rng = random.Random(6)
-    some = lambda n: " ".join(f"{rng.choice('abcde')}{rng.randrange(60)}" for _ in range(n))
+    some = lambda n: " ".join(f"{rng.choice('abcde')}{rng.randrange(60)}" for _ in range(n))
     passage = some(60)
     texts = [None, "", " \n", "one", "one two", "ONE two", "a b c d e f g h i j", "a b c d e f g h i j k"]
     for n in (9, 12, 20, 45, 100, 400, 3000):

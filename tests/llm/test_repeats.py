@@ -29,8 +29,8 @@ def test_removed_bytes_match_a_search_of_all_windows(spark):
     import random
 
     rng = random.Random(3)
-    word = lambda: "".join(rng.choice("abcdeéß") for _ in range(rng.randint(1, 9)))
-    prose = lambda n: " ".join(word() for _ in range(n))
+    word = lambda: "".join(rng.choice("abcdeéß") for _ in range(rng.randint(1, 9)))
+    prose = lambda n: " ".join(word() for _ in range(n))
     shared, other = prose(70), prose(60)
     texts = [prose(90) + shared + prose(30), shared + prose(80) + shared, prose(20) + other[:230] + prose(9), other,
              None, "", "x" * 500, "ab" * 130, prose(100), "short", other[5:] + "!", prose(300)]
