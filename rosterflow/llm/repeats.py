@@ -1,15 +1,17 @@
 """Remove long byte strings that occur more than once, by a distributed sort of suffixes.
 
-Equal windows of 200 bytes share their smallest 64-byte seed (by hash), so
-only suffixes that start at such seeds are sorted, and of these only the ones
-whose seed occurs twice.  Equal stretches of text around a seed are repeated as
-a whole, and one of them stands for all in the comparison with others.  Every
-task sorts its suffixes into runs, stores of each one only what differs from
-the one before, and sends the runs by range.
-A loser tree merges them and compares no byte that is already known to be
-equal.  Suffixes that share a seed are then neighbours, and their windows are
-compared.  A seed in very many different surroundings would be too much for one
-task: there, hashes of the windows are counted instead.
+Equal windows of 200 bytes have the same 64-byte seed (the one with the
+smallest hash) at the same place.  So only suffixes that start at seeds are
+sorted, and of these only the ones whose seed occurs twice.  Equal stretches of
+text around a seed are folded into one before they are sent.  Every task sorts
+its suffixes into runs, stores of each one only what differs from the one
+before, and sends the runs by seed.  A loser tree merges them and compares no
+byte that is already known to be equal.
+
+The common-prefix lengths of the merged order decide: a window that starts j
+bytes before its seed is repeated if another suffix shares 200 - j bytes with
+it and has the same j bytes before it.  A seed in very many different
+surroundings would be too much for one task: there, windows are counted by hash.
 """
 
 from __future__ import annotations
@@ -29,8 +31,9 @@ from rosterflow.session import materialize, release, ship_package
 SEED = 64
 BROADCAST_SEEDS = 1_000_000  # 8 MB; beyond it they are joined by a shuffle
 MAX_SURROUNDINGS = 10_000  # of a seed, to be compared in one task
+GROUP_SUFFIXES = 10_000  # merged at a time, on average
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
-_PLACES = "key long, seed long, head long, low int, high int, at int, twice boolean, whole long"
+_PLACES = "key long, seed long, low int, high int, at int, whole long"
 
 
 def _hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -59,18 +62,22 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def seed_places(data: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """Per stretch of windows with one seed: seed, first and last window, the seed's place, whether it is there twice."""
+    """Per stretch of windows with the same seed at the same place: seed, first and last window, and the place.
+
+    Where a window holds its seed more than once, the first place counts.
+    """
     width = window - SEED + 1
     hashes = _hashes(data, SEED)
     least = _sliding_least(hashes, width)
-    low = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    # A stretch ends where a smaller seed comes in, or where its own is the first thing in the window.
+    ends = (least[1:] != least[:-1]) | (hashes[: len(least) - 1] == least[:-1])
+    low = np.flatnonzero(np.concatenate([[True], ends]))
     high = np.append(low[1:], len(least)) - 1
-    at, last = np.empty_like(low), np.empty_like(low)
+    at = np.empty_like(low)
     for i in range(0, len(low), 10_000):
         part = slice(i, i + 10_000)
         at[part] = low[part] + hashes[low[part, None] + np.arange(width)].argmin(axis=1)
-        last[part] = high[part] + width - 1 - hashes[high[part, None] + np.arange(width)[::-1]].argmin(axis=1)
-    return least[low], low, high, at, last != at
+    return least[low], low, high, at
 
 
 def _find_seeds(window: int):
@@ -80,16 +87,14 @@ def _find_seeds(window: int):
             out = []
             for key, i, j in zip(batch.column(0).to_numpy(), bounds, bounds[1:]):
                 if j - i >= window:
-                    seed, low, high, at, twice = seed_places(data[i:j], window)
-                    eight = data[i + at[:, None] + np.arange(8)].astype(np.int64)
-                    head = (eight[:, :7] << (8 * np.arange(6, -1, -1))).sum(axis=1)
+                    seed, low, high, at = seed_places(data[i:j], window)
                     whole = _stretch_hashes(data[i:j], low, high + window).view(np.int64)
-                    out.append((np.full(len(low), key), seed.view(np.int64), head, low, high, at, twice, whole))
+                    out.append((np.full(len(low), key), seed.view(np.int64), low, high, at, whole))
             if out:
                 columns = [np.concatenate(c) for c in zip(*out)]
-                kinds = [pa.int64()] * 3 + [pa.int32()] * 3 + [pa.bool_(), pa.int64()]
+                kinds = [pa.int64()] * 2 + [pa.int32()] * 3 + [pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                                 names=["key", "seed", "head", "low", "high", "at", "twice", "whole"])
+                                                 names=["key", "seed", "low", "high", "at", "whole"])
     return run
 
 
@@ -103,7 +108,7 @@ def front_coded(suffixes: list[bytes]) -> list[tuple[int, bytes]]:
     return out
 
 
-def _sorted_runs(window: int, splitters: list[int]):
+def _sorted_runs(window: int, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -113,20 +118,19 @@ def _sorted_runs(window: int, splitters: list[int]):
             for key, text, places in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "places"))):
                 data = text.encode()
                 for p in places:
-                    found.append((data[p["at"]: p["high"] + window], data[p["low"]: p["at"]], key, p["low"],
-                                  int(np.searchsorted(splitters, p["head"], side="right"))))
+                    found.append((data[p["at"]: p["high"] + window], data[p["low"]: p["at"]], key, p["low"], p["seed"] % parts))
             if not found:
                 continue
             found.sort(key=lambda x: (x[4], x[0]))
             number += 1
-            parts = [x[4] for x in found]
-            new = [i == 0 or parts[i] != parts[i - 1] for i in range(len(parts))]
+            part = [x[4] for x in found]
+            new = [i == 0 or part[i] != part[i - 1] for i in range(len(part))]
             coded = []
             for i in [i for i, first in enumerate(new) if first]:
                 j = next((k for k in range(i + 1, len(new)) if new[k]), len(new))
                 coded += front_coded([x[0] for x in found[i:j]])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(parts, pa.int32()), pa.array([number] * len(found), pa.int64()),
+                [pa.array(part, pa.int32()), pa.array([number] * len(found), pa.int64()),
                  pa.array(range(len(found)), pa.int32()), pa.array([c[0] for c in coded], pa.int32()),
                  pa.array([c[1] for c in coded], pa.binary()), pa.array([x[1] for x in found], pa.binary()),
                  pa.array([x[2] for x in found], pa.int64()), pa.array([x[3] for x in found], pa.int32())],
@@ -186,42 +190,51 @@ def merge_runs(runs: list[list[tuple[int, bytes]]]) -> Iterator[tuple[int, int,
             node //= 2
 
 
-def _repeated_windows(window: int):
-    def spans(group: list[tuple[bytes, int, int]]) -> Iterator[tuple[int, int, int]]:
-        """Stretches covered by windows that are there twice, in texts (bytes, key, start) that share a seed."""
-        lengths = [len(t) - window + 1 for t, _, _ in group]
-        if sum(lengths) < 2:
-            return
-        data = np.frombuffer(b"".join(t for t, _, _ in group), np.uint8)
-        starts = np.cumsum([0] + [len(t) for t, _, _ in group])
-        own = np.concatenate([np.arange(s, s + n) for s, n in zip(starts, lengths)])
-        _, which, count = np.unique(_hashes(data, window)[own], return_inverse=True, return_counts=True)
-        again = count[which] > 1
-        first = 0
-        for (_, key, start), n in zip(group, lengths):
-            hit = np.flatnonzero(again[first: first + n])
-            first += n
-            if len(hit):
-                for part in np.split(hit, np.flatnonzero(np.diff(hit) > window) + 1):
-                    yield key, start + int(part[0]), start + int(part[-1]) + window
+def repeated_reach(shared: list[int], sizes: list[int], left: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
+    """How far before its suffix the last and the first repeated window of each suffix start.
+
+    The suffixes are sorted; ``shared`` is what each has in common with the one
+    before, ``sizes`` their lengths and ``left`` the bytes before them.  Where
+    no window is repeated, the second number is -1.
+    """
+    n, shared, sizes = len(left), np.array(shared), np.array(sizes)
+    before = np.array([len(x) for x in left])
+    back = [x[::-1] for x in left]
+    order = sorted(range(n), key=back.__getitem__)
+    same = np.array([k for k, _ in front_coded([back[i] for i in order])])
+    last, first, left_group = np.full(n, window), np.full(n, -1), np.empty(n, np.int64)
+    for j in range(window - SEED + 1):
+        able = np.flatnonzero((before >= j) & (sizes >= window - j))
+        # In sorted order, strings with the same start are neighbours.
+        left_group[order] = np.cumsum(same < j)
+        both = np.cumsum(shared < window - j) * (n + 1) + left_group
+        _, which, count = np.unique(both[able], return_inverse=True, return_counts=True)
+        hit = able[count[which] > 1]
+        last[hit] = np.minimum(last[hit], j)
+        first[hit] = j
+    return last, first
 
+
+def _repeated_windows(window: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("run", "ascending"), ("place", "ascending")])
-        rows = {c: table[c].to_pylist() for c in ("run", "shared", "rest", "left", "key", "low")}
+        rows = {c: table[c].to_pylist() for c in ("run", "shared", "rest", "left")}
         cuts = [i for i in range(len(table)) if i == 0 or rows["run"][i] != rows["run"][i - 1]]
         runs = [list(zip(rows["shared"][i:j], rows["rest"][i:j])) for i, j in zip(cuts, cuts[1:] + [len(table)])]
-        taken, group, out = list(cuts), [], []
-        for shared, r, suffix in merge_runs(runs):
-            if shared < SEED:
-                out += spans(group)
-                group = []
-            i = taken[r]
+        taken, order, shared, sizes = list(cuts), [], [], []
+        for k, r, suffix in merge_runs(runs):
+            order.append(taken[r])
+            shared.append(k)
+            sizes.append(len(suffix))
             taken[r] += 1
-            group.append((rows["left"][i] + suffix, rows["key"][i], rows["low"][i]))
-        out += spans(group)
-        columns = zip(*out) if out else ([], [], [])
-        return pa.table({n: pa.array(c, k) for n, c, k in zip(("key", "start", "stop"), columns,
-                                                             (pa.int64(), pa.int32(), pa.int32()))})
+        left = [rows["left"][i] for i in order]
+        last, first = repeated_reach(shared, sizes, left, window)
+        hit, order = first >= 0, np.array(order)
+        seed = table["low"].to_numpy()[order] + np.array([len(x) for x in left])
+        # Windows around one seed overlap, so that they make up one span.
+        return pa.table({"key": pa.array(table["key"].to_numpy()[order][hit], pa.int64()),
+                         "start": pa.array((seed - first)[hit], pa.int32()),
+                         "stop": pa.array((seed - last)[hit] + window, pa.int32())})
     return run
 
 
@@ -246,31 +259,33 @@ def _few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_SEEDS else rows
 
 
+def _joined(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans in order, with those that overlap or touch made into one."""
+    order = np.argsort(start, kind="stable")
+    start, stop = start[order], np.maximum.accumulate(stop[order])
+    new = np.flatnonzero(np.concatenate([[True], start[1:] > stop[:-1]])) if len(start) else order
+    return start[new], stop[np.append(new[1:], len(stop)) - 1] if len(stop) else stop
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-            data, at, kept, n = text.encode(), 0, hashlib.sha256(), 0
-            end = -1
-            for start, stop in sorted((s["start"], s["stop"]) for s in spans or []):
-                n += start > end
-                if start > at:
-                    kept.update(data[at:start])
-                at, end = max(at, stop), max(end, stop)
-            kept.update(data[at:])
-            out.append((len(data), n, kept.hexdigest(), _removed(spans)))
-        size, n, digest, removed = zip(*out) if out else ([], [], [], [])
+        data, bounds = text_bytes(batch.column("text"))
+        spans = batch.column("spans")
+        places = spans.offsets.to_numpy()
+        starts, stops = (spans.values.field(c).to_numpy(zero_copy_only=False) for c in ("start", "stop"))
+        removed, count, digests = [], [], []
+        for i, text_start in enumerate(bounds[:-1]):
+            start, stop = _joined(starts[places[i]: places[i + 1]], stops[places[i]: places[i + 1]])
+            kept = hashlib.sha256()
+            for a, b in zip([0, *stop], [*start, bounds[i + 1] - text_start]):
+                kept.update(data[text_start + a: text_start + b])
+            removed.append(int((stop - start).sum()))
+            count.append(len(start))
+            digests.append(kept.hexdigest())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(n, pa.int64()),
-             pa.array(digest, pa.string())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
-
-
-def _removed(spans: list[dict] | None) -> int:
-    total = end = 0
-    for start, stop in sorted((s["start"], s["stop"]) for s in spans or []):
-        total += max(0, stop - max(start, end))
-        end = max(end, stop)
-    return total
+            [batch.column("doc_id"), pa.array(np.diff(bounds), pa.int64()), pa.array(removed, pa.int64()),
+             pa.array(count, pa.int64()), pa.array(digests, pa.string())],
+            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
 def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
@@ -286,29 +301,26 @@ def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
     ship_package(spark)
     texts = docs.select("doc_id", whole_text(F.col("text")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
     places = materialize(texts.select("key", "text").mapInArrow(_find_seeds(window), _PLACES))
-    seeds = _few(places.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice"))
-                 .where("n > 1 OR twice").select("seed"))
+    seeds = _few(places.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed"))
     repeated = materialize(places.join(seeds, "seed", "left_semi").withColumn("size", F.col("high") - F.col("low")))
     release(places)
 
     # Equal stretches are repeated as a whole; one of each kind goes on.
     same = ["seed", "whole", "size"]
     kinds = materialize(repeated.groupBy(*same).agg(
-        F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice"),
-        F.min(F.struct("key", "head", "low", "high", "at")).alias("one")))
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "low", "high", "at")).alias("one")))
     copies = _few(kinds.where("n > 1").select(*same))
     found = repeated.join(copies, same, "left_semi").select(
         "key", F.col("low").alias("start"), (F.col("high") + window).alias("stop"))
-    unlike = _few(kinds.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), F.max(F.expr("twice AND n = 1")).alias("twice"))
-                  .where("n > 1 OR twice").select("seed", (F.col("n") > MAX_SURROUNDINGS).alias("crowded")))
+    unlike = _few(kinds.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                  .select("seed", (F.col("n") > MAX_SURROUNDINGS).alias("crowded")))
     compared = materialize(kinds.select("seed", "one").join(unlike, "seed").select("seed", "crowded", "one.*"))
 
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_out = compared.where("NOT crowded")
-    cuts = sorted_out.agg(F.percentile_approx("head", [i / parts for i in range(1, parts)])).first()[0] or []
-    by_text = sorted_out.groupBy("key").agg(F.collect_list(F.struct("head", "low", "high", "at")).alias("places"))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-sorted_out.count() // GROUP_SUFFIXES))
+    by_text = sorted_out.groupBy("key").agg(F.collect_list(F.struct("seed", "low", "high", "at")).alias("places"))
     found = found.unionByName(
-        texts.select("key", "text").join(by_text, "key").mapInArrow(_sorted_runs(window, sorted(set(cuts))),
+        texts.select("key", "text").join(by_text, "key").mapInArrow(_sorted_runs(window, parts),
                              "part int, run long, place int, shared int, rest binary, left binary, key long, low int")
         .groupBy("part").applyInArrow(_repeated_windows(window), "key long, start int, stop int"))
     if not compared.where("crowded").isEmpty():
