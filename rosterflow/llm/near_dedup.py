@@ -7,8 +7,10 @@
 3. Signatures are cut into bands.  Documents that share a band meet in a
    bucket; buckets with the same members count once.
 4. In each bucket all sets are compared in full and only the links that are
-   needed to connect its members are kept.  Large buckets are cut into blocks
-   that are compared two by two, so no task holds a whole bucket.
+   needed to connect its members are kept.  A large bucket is cut into blocks,
+   each of which also gets the same few members of the bucket (pivots).  What
+   is linked by then needs no more work: only the sets that are still apart
+   from the bucket's largest group are compared across blocks.
 5. Links become connected components; the smallest id names each.
 """
 
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.words import hashed_words, mix, shingle_set
@@ -28,6 +30,7 @@ from rosterflow.session import materialize, release, ship_package
 
 BAND_VALUES = 5
 BLOCK_MEMBERS = 1000
+PIVOTS = 4
 BROADCAST_IDS = 1_000_000  # 8 MB; beyond it the ids are joined by a shuffle
 
 
@@ -118,6 +121,59 @@ def _connect(percent: int):
     return run
 
 
+def _links(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect what is similar among the ``members`` with the same band, key, x and y."""
+    # Without this, every text would be shuffled to find the few that are needed.
+    wanted = materialize(members.select("doc_id").distinct())
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    sets = (texts.join(wanted, "doc_id", "left_semi").mapInArrow(_read_sets(width), "doc_id long, shingles binary")
+            .dropDuplicates(["doc_id"]))
+    return materialize(members.join(sets, "doc_id").groupBy("band", "key", "x", "y")
+                       .applyInPandas(_connect(percent), "a long, b long"))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), links)
+
+
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit("block")), blocks).cast("int")
+
+
+def _with_pivots(placed: DataFrame) -> DataFrame:
+    """Every member in its own block, and a few members of each large bucket in all of its blocks."""
+    lowest = [F.min(F.struct(F.xxhash64("doc_id", F.lit(i)), "doc_id"))["doc_id"] for i in range(PIVOTS)]
+    pivots = (placed.where("blocks > 1").groupBy("band", "key", "blocks").agg(F.array(*lowest).alias("ids"))
+              .select("band", "key", "blocks", F.explode(F.array_distinct("ids")).alias("doc_id"))
+              .select("doc_id", "band", "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("x")))
+    return placed.select("doc_id", "band", "key", F.col("own").alias("x")).unionByName(pivots).withColumn("y", F.col("x"))
+
+
+def _still_apart(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Blocks to compare: the members outside the largest group of their bucket, with each other and with that group.
+
+    The blocks of the largest group have numbers below zero.
+    """
+    grouped = materialize(large.join(groups, F.col("doc_id") == F.col("node"), "left")
+                          .select("doc_id", "band", "key", F.coalesce("component", "doc_id").alias("part")))
+    blocks = lambda n: F.ceil(n / BLOCK_MEMBERS).cast("int")
+    counts = (grouped.groupBy("band", "key", "part").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("band", "key").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("members"))
+              .where("members > main.n")
+              .select("band", "key", F.col("main.part").alias("main"), blocks(F.col("main.n")).alias("main_blocks"),
+                      blocks(F.col("members") - F.col("main.n")).alias("rest_blocks")))
+    placed = grouped.join(counts, ["band", "key"])
+    rest = F.sequence(F.lit(0), F.col("rest_blocks") - 1)
+    inside = (placed.where("part = main").withColumn("y", -1 - _block(F.col("main_blocks")))
+              .select("doc_id", "band", "key", F.explode(rest).alias("x"), "y"))
+    outside = (placed.where("part != main").withColumn("own", _block(F.col("rest_blocks")))
+               .select("doc_id", "band", "key", "own", F.explode(F.concat(
+                   rest, F.sequence(-F.col("main_blocks"), F.lit(-1)))).alias("other"))
+               .select("doc_id", "band", "key", F.greatest("own", "other").alias("x"), F.least("own", "other").alias("y")))
+    return materialize(inside.unionByName(outside))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, hashes: int = 60) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -147,26 +203,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, hashes:
                .where("members > 1")
                .groupBy("members", "who", "first").agg(F.min(F.struct("band", "key")).alias("b"))
                .select("b.band", "b.key", F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("doc_id", F.lit("block")), F.col("blocks")).cast("int")
-    members = materialize(
-        banded.join(buckets, ["band", "key"]).withColumn("own", own)
-        .select("doc_id", "band", "key", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("doc_id", "band", "key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")))
-
-    # Without this, every text would be shuffled to find the few that are needed.
-    wanted = materialize(members.select("doc_id").distinct())
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    sets = (texts.join(wanted, "doc_id", "left_semi").mapInArrow(_read_sets(width), "doc_id long, shingles binary")
-            .dropDuplicates(["doc_id"]))
-    links = materialize(members.join(sets, "doc_id").groupBy("band", "key", "x", "y")
-                        .applyInPandas(_connect(percent), "a long, b long"))
-
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    groups = connected_components(ends, links)
+    placed = materialize(banded.join(buckets, ["band", "key"])
+                         .select("doc_id", "band", "key", "blocks", _block(F.col("blocks")).alias("own")))
+    links = _links(texts, _with_pivots(placed), width, percent)
+    groups = _components(links)
+    large = placed.where("blocks > 1")
+    if not large.isEmpty():
+        groups = _components(links.unionByName(_links(texts, _still_apart(large, groups), width, percent)))
     whole = (distinct.join(groups, F.col("doc_id") == F.col("node"), "left")
              .select("same", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
-    release(members)
+    release(placed)
     return (signed.join(whole, ["same", "n_shingles"], "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
