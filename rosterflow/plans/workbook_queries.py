@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from itertools import count, groupby
+from operator import itemgetter
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from rosterflow.functions.names import workbook_path_basename
 from rosterflow.operators.enrich import RECORD_FIELDS
@@ -155,13 +160,12 @@ def export_flat(table: DataFrame, name: str, order: str, rows_per_part: int = wb
     ``order`` is a unique numeric column (the store order).  Rows are
     numbered with a range-split running count, so no task sorts the whole
     table, and cut into parts of at most ``rows_per_part`` rows; each part
-    is rendered by one task into its own workbook ``<name>-<part>.xlsx``
-    (part numbers from 1).
+    is written row by row by one task into its own workbook
+    ``<name>-<part>.xlsx`` (part numbers from 1).
     """
     if not 1 <= rows_per_part <= wb.MAX_SHEET_ROWS - 1:
         raise ValueError(f"a part holds 1 to {wb.MAX_SHEET_ROWS - 1} rows")
     columns = table.columns
-    integral = {f.name for f in table.schema.fields if isinstance(f.dataType, _INTEGRAL)}
     numbered = rank_within(table, [], order, "_rank", bucket_width)
     parted = numbered.select(
         *columns,
@@ -171,25 +175,19 @@ def export_flat(table: DataFrame, name: str, order: str, rows_per_part: int = wb
     texts = [F.col(c).cast("string").alias(c)
              if not isinstance(table.schema[c].dataType, (*_INTEGRAL, T.FloatType, T.DoubleType, T.StringType))
              else F.col(c) for c in columns]
-    parted = parted.select(*texts, "_part", "_row")
-
-    def render(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_row")
-        rows = []
-        for rec in pdf.to_dict("records"):
-            values = []
-            for c in columns:
-                v = rec[c]
-                if c in integral and isinstance(v, float) and not pd.isna(v):
-                    v = int(v)
-                values.append(v)
-            rows.append((int(rec["_row"]), *values))
-        part = int(pdf["_part"].iloc[0])
-        content = wb.pack_workbook([(name[:31], wb.render_sheet_xml(columns, rows))])
-        return pd.DataFrame({"name": [f"{name}-{part:05d}.xlsx"], "part": [part], "rows": [len(rows)],
-                             "content": [content]})
-
-    return parted.groupBy("_part").applyInPandas(render, FLAT_FILE)
+    parted = parted.select("_part", "_row", *texts)
+
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
+        for part, own in groupby(rows, key=itemgetter(0)):
+            n = count()
+            content = wb.pack_workbook([(name[:31], wb.sheet_xml(columns, (row[1:] for row, _ in zip(own, n))))])
+            yield pa.RecordBatch.from_pylist([{"name": f"{name}-{part:05d}.xlsx", "part": part, "rows": next(n),
+                                               "content": content}], schema=to_arrow_schema(FLAT_FILE))
+
+    # A number of tasks of its own keeps small parts from being put together in one task.
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parted.repartition(tasks, "_part").sortWithinPartitions("_part", "_row").mapInArrow(render, FLAT_FILE)
 
 
 def store_workbook_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import io
 import re
+import shutil
+import tempfile
+import time
 import zipfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
@@ -191,27 +194,34 @@ def _col_letters(n: int) -> str:
     return s
 
 
-def render_sheet_xml(header: list[str], rows: Iterable[tuple], first_row: int = 1, title: str | None = None) -> bytes:
-    """Worksheet XML with an optional title row, a header row and data rows, each with its row number first."""
-    out = ['<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-           f'<worksheet xmlns="{_NS["m"]}"><sheetData>']
+def sheet_xml(header: list[str], rows: Iterable[tuple], first_row: int = 1, title: str | None = None) -> Iterator[bytes]:
+    """Worksheet XML, row by row: an optional title row, a header row and data rows, each with its row number first."""
+    yield ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+           f'<worksheet xmlns="{_NS["m"]}"><sheetData>').encode()
     r = first_row
     if title is not None:
-        out.append(f'<row r="{r}">{_cell_xml(f"A{r}", title)}</row>')
+        yield f'<row r="{r}">{_cell_xml(f"A{r}", title)}</row>'.encode()
         r += 1
-    out.append(f'<row r="{r}">' + "".join(_cell_xml(f"{_col_letters(i)}{r}", h) for i, h in enumerate(header, 1)) + "</row>")
+    yield (f'<row r="{r}">' + "".join(_cell_xml(f"{_col_letters(i)}{r}", h) for i, h in enumerate(header, 1)) + "</row>").encode()
+    letters = [_col_letters(i) for i in range(1, len(header) + 1)]
     for row in rows:
         pos = row[0]
         if pos > MAX_SHEET_ROWS:
             raise ValueError(f"a sheet holds at most {MAX_SHEET_ROWS} rows")
-        out.append(f'<row r="{pos}">' + "".join(_cell_xml(f"{_col_letters(i)}{pos}", v)
-                                                  for i, v in enumerate(row[1:], 1)) + "</row>")
-    out.append("</sheetData></worksheet>")
-    return "".join(out).encode("utf-8")
+        yield (f'<row r="{pos}">' + "".join(_cell_xml(f"{c}{pos}", v) for c, v in zip(letters, row[1:])) + "</row>").encode()
+    yield b"</sheetData></worksheet>"
+
+
+def render_sheet_xml(header: list[str], rows: Iterable[tuple], first_row: int = 1, title: str | None = None) -> bytes:
+    """The whole of :func:`sheet_xml`."""
+    return b"".join(sheet_xml(header, rows, first_row, title))
+
 
+def pack_workbook(sheets: list[tuple[str, bytes | Iterable[bytes]]]) -> bytes:
+    """An xlsx file from (sheet name, worksheet XML) pairs, in order.
 
-def pack_workbook(sheets: list[tuple[str, bytes]]) -> bytes:
-    """An xlsx file from (sheet name, worksheet XML) pairs, in order."""
+    XML given piece by piece goes through a temporary file, so a long sheet is never whole in memory.
+    """
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         overrides = "".join(
@@ -242,5 +252,15 @@ def pack_workbook(sheets: list[tuple[str, bytes]]) -> bytes:
         z.writestr("xl/_rels/workbook.xml.rels",
                    f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<Relationships xmlns="{_NS["p"]}">{rels}</Relationships>')
         for i, (_, xml) in enumerate(sheets, 1):
-            z.writestr(f"xl/worksheets/sheet{i}.xml", xml)
+            name = f"xl/worksheets/sheet{i}.xml"
+            if isinstance(xml, bytes):
+                z.writestr(name, xml)
+                continue
+            with tempfile.TemporaryFile() as whole:
+                whole.writelines(xml)
+                entry = zipfile.ZipInfo(name, time.localtime()[:6])
+                entry.compress_type, entry.file_size = zipfile.ZIP_DEFLATED, whole.tell()
+                whole.seek(0)
+                with z.open(entry, "w") as out:
+                    shutil.copyfileobj(whole, out, 1 << 20)
     return buf.getvalue()

@@ -161,3 +161,20 @@ def test_sheet_registry_scan_lists_every_sheet(spark):
     scanned = {(r.path, r.session) for r in roster_workbook_scan(spark, folder).collect()}
     # A sheet with data rows has a header row.
     assert all(r.headers for r in got if (r.path, r.session) in scanned)
+
+
+def test_flat_export_writes_long_parts_row_by_row(spark):
+    table = spark.range(25_000).select((F.col("id") * 3).alias("seq"), F.concat(F.lit("name "), "id").alias("name"))
+    files = export_flat(table, "long", "seq", rows_per_part=12_000)
+    assert "InPandas" not in files._jdf.queryExecution().executedPlan().toString()
+    got = sorted(files.collect(), key=lambda f: f.part)
+    assert [(f.name, f.rows) for f in got] == [("long-00001.xlsx", 12_000), ("long-00002.xlsx", 12_000), ("long-00003.xlsx", 1000)]
+    last = [c for c in wb.workbook_cells("last", bytes(got[1].content)) if c[2] == 12_001]
+    assert [c[4] or c[5] for c in last] == [23_999 * 3, "name 23999"]
+
+
+def test_worksheet_given_piece_by_piece_is_the_same():
+    rows = [(2, "a & b", 1.5), (3, None, 2)]
+    whole = wb.render_sheet_xml(["text", "number"], rows)
+    book = wb.pack_workbook([("s", wb.sheet_xml(["text", "number"], iter(rows)))])
+    assert zipfile.ZipFile(io.BytesIO(book)).read("xl/worksheets/sheet1.xml") == whole
