@@ -152,8 +152,8 @@ class RunLedger(TableSet):
         """Distribute all enrollments into the roster as one run, and keep where each record went."""
         batch = prepare_batch(enrollments, users, grants, programs, sheets)
         incoming = materialize(batch.incoming)
-        records = materialize(records_from(incoming))
-        result = mg.roster_merge(records, roster)
+        records = records_from(incoming)
+        result = mg.roster_merge(records, roster, written=True)
         brought = (records.select("seq", *RECORD_FIELDS).join(result.targets.select("seq", *KEYS), "seq")
                    .join(enrollments.select("seq", "run_id"), "seq"))
         raw = enrollments.withColumn(st.ROW_KEY, st.row_fingerprint(enrollments, ENROLLMENT_DATA_COLUMNS))

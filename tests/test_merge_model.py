@@ -150,6 +150,18 @@ def test_hand_cases(spark):
     assert rows[("B", 3)].email is None and rows[("B", 4)].title is None
 
 
+def test_steps_hand_on_keys_and_only_names_that_are_sought(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(mg, "materialize", lambda df: written.append(df) or df)
+    roster, records = random_case(random.Random(3), "P01", 0)
+    # Invented for the test: nobody looks for these names, as every record has an email.
+    records = [r | {"has_email": True, "email_key": f"{i}@x.org", "full_name": "Bo"} for i, r in enumerate(records)]
+    rdf, cdf = _frames(spark, roster, records)
+    assert mg.roster_merge(cdf, rdf, written=True).merged.count()
+    assert not [df.columns for df in written if "organization" in df.columns]
+    assert [df.count() for df in written if {"name_key", "since"} <= set(df.columns)] == [0]
+
+
 def test_full_sheet_adds_one_row_to_the_ordered_step(spark):
     sheet = spark.range(3, 5003).selectExpr("'P01' AS program", "'2025 Fall' AS session", "id AS row_pos",
                                             "id != 4000 AS nonempty")
