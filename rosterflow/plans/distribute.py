@@ -11,8 +11,6 @@ header would grow again).
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
@@ -20,11 +18,12 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from rosterflow.functions.keys import with_route_keys
 from rosterflow.operators import merge as mg
 from rosterflow.operators.enrich import RECORD_FIELDS
+from rosterflow.operators.joins import checked_broadcast
 from rosterflow.operators.ranking import DEFAULT_BUCKET_WIDTH
 from rosterflow.operators.route import rejected_rows, route_to_sheet, sheet_registry
 from rosterflow.operators.validate import require_columns
 from rosterflow.plans.batch import prepare_batch, records_from
-from rosterflow.session import materialize
+from rosterflow.session import materialize, release
 from rosterflow.sources import stores as st
 from rosterflow.sources.snapshots import TableSet
 
@@ -76,21 +75,14 @@ def read_roster(spark: SparkSession, store: RosterStore) -> DataFrame:
     return store.read(ROSTER, st.ROSTER_SCHEMA)
 
 
-def changed_sheets(roster: DataFrame, folded: DataFrame) -> DataFrame:
-    """Sheets where the folded records fill an empty cell or add a row."""
-    keys = ["program", "session", "row_pos"]
-    before = roster.select(*keys, *[F.col(f).isNotNull().alias(f"_had_{f}") for f in RECORD_FIELDS])
-    fills = [F.col(f).isNotNull() & ~F.coalesce(F.col(f"_had_{f}"), F.lit(False)) for f in RECORD_FIELDS]
-    return (folded.join(before, keys, "left").where(reduce(lambda a, b: a | b, fills))
-            .select("program", "session").distinct())
-
-
 def stage_merge(store: RosterStore, records: DataFrame, roster: DataFrame, run_id: str,
                 bucket_width: int = DEFAULT_BUCKET_WIDTH):
-    """Merge records into the roster and stage the sheets that change."""
-    result = mg.roster_merge(records, roster, bucket_width)
-    changed = result.merged.join(changed_sheets(roster, result.folded), ["program", "session"], "left_semi")
-    return store.stage(ROSTER, st.clustered_by_sheet(changed), run_id)
+    """Merge records, selected from a written table, into the roster and stage the sheets that change."""
+    merged = materialize(mg.roster_merge(records, roster, bucket_width, written=True).marked)
+    changed = checked_broadcast(merged.where("changed").select(*mg.SHEET).distinct())
+    staged = store.stage(ROSTER, st.clustered_by_sheet(merged.join(changed, mg.SHEET, "left_semi")), run_id)
+    release(merged)
+    return staged
 
 
 def _fit(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -148,7 +148,7 @@ class TableSet:
         by = self.partitions[table]
         commit = re.sub(r"[^A-Za-z0-9-]", "-", run_id)[:60] + "-" + uuid.uuid4().hex[:12]
         folder = f"{self.root}/{table}/{COMMIT}={commit}"
-        writer = rows.write.mode("errorifexists")
+        writer = rows.write.mode("errorifexists").option("compression", "zstd")
         (writer.partitionBy(*by) if by else writer).parquet(folder)
         schema = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema]).json()
         if not by:
