@@ -12,3 +12,8 @@ CASES = ["conform_to_headers", "first_non_null_per_identity", "match_roster_by_e
 def test_roster_query_matches_sql(spark, folder, name):
     path = table_folder(folder)
     assert_same_rows(getattr(rq, name)(spark, path), duck_rows(path, getattr(rq, name.upper() + "_SQL")))
+
+
+def test_created_rows_are_read_without_the_rest_of_the_roster(spark):
+    rows = rq.merge_insert_new(spark, table_folder("sf0.001"))
+    assert "FullOuter" not in rows._jdf.queryExecution().analyzed().toString()
