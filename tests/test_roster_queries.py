@@ -14,6 +14,11 @@ def test_roster_query_matches_sql(spark, folder, name):
     assert_same_rows(getattr(rq, name)(spark, path), duck_rows(path, getattr(rq, name.upper() + "_SQL")))
 
 
+def test_merge_summary_counts_records_without_looking_up_profiles(spark):
+    summary = rq.roster_merge_summary(spark, table_folder("sf0.001"))
+    assert not [f for f in summary.inputFiles() if "user_extracts" in f]
+
+
 def test_created_rows_are_read_without_the_rest_of_the_roster(spark):
     rows = rq.merge_insert_new(spark, table_folder("sf0.001"))
     assert "FullOuter" not in rows._jdf.queryExecution().analyzed().toString()
