@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm.words import hashed_words, mix, shingle_set
 from rosterflow.operators.identity import connected_components
+from rosterflow.operators.joins import checked_broadcast
 from rosterflow.session import materialize, release, ship_package
 
 GROUPS = 64
@@ -36,6 +37,7 @@ CLASS_RATIO = 1.4  # sizes within a class; documents meet class by class
 BLOCK_MEMBERS = 1000
 TREE_ROWS = 2000
 FANOUT = 16
+IDS_SENT = 1_000_000
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -234,6 +236,13 @@ def _between_components(members: DataFrame, groups: DataFrame, points: DataFrame
     return pairs
 
 
+def _texts_of(ids: DataFrame, texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One text for each of ``ids``; up to ``IDS_SENT`` ids go to the texts, and only texts with a ``repeated`` id move."""
+    found = texts.join(checked_broadcast(ids, IDS_SENT), "doc_id", "left_semi")
+    return found.join(repeated, "doc_id", "left_anti").unionByName(
+        found.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+
 def jaccard_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -250,16 +259,21 @@ def jaccard_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
     distinct = materialize(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("same", "n_shingles")
                            .agg(F.min("doc_id").alias("doc_id")))
 
-    own = texts.join(distinct.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    places = materialize(own.mapInArrow(_places(width, percent), "place long, doc_id long"))
+    repeated = materialize(signed.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"))
+    places = materialize(_texts_of(distinct.select("doc_id"), texts, repeated)
+                         .mapInArrow(_places(width, percent), "place long, doc_id long"))
+    # The join rules out null places.  As the counts do so too, both read one shuffle.
+    met = places.where("place IS NOT NULL").repartition("place")
     # Meeting places with the same members count once.
-    shared = (places.groupBy("place").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("least"),
-                                          F.bit_xor(F.xxhash64("doc_id")).alias("who"))
+    shared = (met.groupBy("place").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("least"),
+                                       F.bit_xor(F.xxhash64("doc_id")).alias("who"))
               .where("n > 1").groupBy("n", "least", "who").agg(F.min("place").alias("place")).select("place", "least"))
-    members = materialize(places.join(shared, "place"))
+    members = materialize(met.join(shared, "place"))
     release(places)
-    sets = materialize(own.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    compared = materialize(members.select("doc_id").distinct())
+    sets = materialize(_texts_of(compared, texts, repeated)
                        .mapInArrow(_points(width), "doc_id long, shingles binary, point binary"))
+    release(compared, repeated)
 
     spokes = members.where("doc_id != least").select(F.col("least").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = _links(spokes, sets, percent)

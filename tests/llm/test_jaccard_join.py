@@ -6,6 +6,8 @@ from itertools import combinations
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from rosterflow.llm import jaccard_join
 from rosterflow.llm.jaccard_join import RTree, jaccard_groups, meeting_places
 
@@ -51,6 +53,15 @@ def test_groups_match_all_pairs(spark, monkeypatch):
     assert jaccard_groups(odd).count() == 63
 
 
+def test_only_texts_with_repeated_ids_move(spark):
+    texts = spark.range(0, 40, 1, 4).select((F.col("id") % 38).alias("doc_id"), F.col("id").cast("string").alias("text"))
+    ids, repeated = spark.range(30), spark.range(2)
+    at = F.spark_partition_id().alias("at")
+    found = jaccard_join._texts_of(ids.toDF("doc_id"), texts, repeated.toDF("doc_id")).select("doc_id", at).collect()
+    assert sorted(r.doc_id for r in found) == list(range(30))
+    assert {r.doc_id: r["at"] for r in found if r.doc_id > 1} == {i: i // 10 for i in range(2, 30)}
+
+
 def test_similar_sets_share_a_meeting_place():
     rng = np.random.default_rng(3)
     for _ in range(3000):
