@@ -37,7 +37,7 @@ CLASS_RATIO = 1.4  # sizes within a class; documents meet class by class
 BLOCK_MEMBERS = 1000
 TREE_ROWS = 2000
 FANOUT = 16
-IDS_SENT = 1_000_000
+IDS_SENT = 1_000_000  # ids or pairs of ids that go to the texts or sets instead of shuffling these
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -199,7 +199,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough."""
     first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    return materialize(pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y")
+    return materialize(checked_broadcast(pairs, IDS_SENT).join(first, "a").join(second, "b").select("a", "b", "x", "y")
                        .mapInArrow(_verify(percent), "a long, b long"))
 
 
