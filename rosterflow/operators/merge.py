join_split_roster_people: write the keys of records that no email places once

Symptom: Each step of a roster merge that deals with names read all records of the batch again.
Evidence: On the sf0.1 tables, by Spark's event log of a local session, deciding the target rows read 3,026,598 rows in join_split_roster_people for 150,332 records, 9,979 of which cannot be placed by email.
Fix: The keys of those records are written once, and the steps for names read only them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4026 -> 3653 s, shuffle 19.70 -> 17.39 GB, spill 0.00 -> 0.00 GB, read 11.58 -> 8.09 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 17846 -> 17007 s, shuffle 121.70 -> 107.78 GB, spill 0.17 -> 0.17 GB, read 72.13 -> 50.34 GB, longest task 40 -> 44 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 1 GB of input CPU 3836 -> 3671 s, shuffle 19.70 -> 17.39 GB, spill 0.00 -> 0.00 GB, read 11.58 -> 8.10 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -220,14 +220,18 @@ def plan_targets(records: DataFrame, roster: DataFrame, bucket_width: int = DEFA
     email_hit = email_groups.where(F.col("existing_pos").isNotNull())
     email_new = email_groups.where(F.col("existing_pos").isNull()).withColumnRenamed("first_seq", "created_seq")
 
+    # All other steps look only at records that no email can place: their keys are written once.
+    unplaced = materialize(rec.where(~F.col("can_email")).select(
+        "seq", *SHEET, "has_email", "can_name", "all_null", "name_key", "full_name"))
+
     # Records with an email that cannot be matched, and name-less records
     # without an email, each create their own row (unless they carry nothing).
-    keyless_email = rec.where(F.col("has_email") & ~F.col("can_email") & ~F.col("all_null"))
-    keyless_plain = rec.where(~F.col("has_email") & ~F.col("can_name") & ~F.col("all_null"))
+    keyless_email = unplaced.where(F.col("has_email") & ~F.col("all_null"))
+    keyless_plain = unplaced.where(~F.col("has_email") & ~F.col("can_name") & ~F.col("all_null"))
 
     # 2. Rows that have a name, with the seq from which they have it.  Only
     #    names that a name-only record looks for matter.
-    name_recs = rec.where(F.col("can_name")).select("seq", *SHEET, "name_key")
+    name_recs = unplaced.where(F.col("can_name")).select("seq", *SHEET, "name_key")
     sought = name_recs.select(*SHEET, "name_key").distinct()
     named_before = keyed.where(F.col("r_name_key").isNotNull()).select(
         *SHEET, F.col("r_name_key").alias("name_key"), F.lit(_BEFORE_BATCH).alias("since"),

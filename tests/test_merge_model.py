@@ -167,3 +167,15 @@ def test_full_sheet_adds_one_row_to_the_ordered_step(spark):
                                             "id != 4000 AS nonempty")
     got = sorted(tuple(r)[2:] for r in mg.occupied_by_gap(sheet, 512).collect())
     assert got == [(0, 3997), (1, 1002)]
+
+
+def test_records_are_scanned_once_however_many_steps_look_for_names(spark, tmp_path, monkeypatch):
+    roster, records = random_case(random.Random(3), "P01", 0)
+    rdf, cdf = _frames(spark, roster, records)
+    cdf.write.parquet(str(tmp_path / "records"))
+    written = []
+    real = mg.materialize
+    monkeypatch.setattr(mg, "materialize", lambda df: written.append(df) or real(df))
+    mg.plan_targets(spark.read.parquet(str(tmp_path / "records")), rdf)
+    scans = [df for df in written if any("/records/" in f for f in df.inputFiles())]
+    assert len(scans) == 2  # those that an email can place, and the others
