weekly_runs_backfill: look enrollments up once for all past runs

Symptom: Each run of a backfill read the enrollment and user extracts and all rosters again, so the work grew with runs times table size.
Evidence: On the sf0.1 tables (204,057 enrollments, five runs), by Spark's event log of a local session, weekly_runs_backfill read 10,953,719 rows in 466 stages and shuffled 162 MB; 3,264,912 of the rows were enrollments, read 16 times.
Fix: The rows of all runs still to be applied are routed and looked up together and written by run. A run then reads only its own records and the stored sheets that they reach.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4872 -> 3853 s, shuffle 17.28 -> 12.53 GB, spill 0.00 -> 0.00 GB, read 14.36 -> 7.62 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 419 -> 575 MB; at 6 GB of input CPU 16831 -> 13707 s, shuffle 105.41 -> 76.81 GB, spill 0.15 -> 0.14 GB, read 86.25 -> 45.39 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 1 GB of input CPU 4390 -> 4211 s, shuffle 17.28 -> 12.53 GB, spill 0.00 -> 0.00 GB, read 14.37 -> 7.62 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 419 -> 575 MB.

@@ -28,18 +28,20 @@ class PreparedBatch:
 
 
 def prepare_batch(enrollments: DataFrame, users: DataFrame, grants: DataFrame,
-                  programs: DataFrame, sheets: DataFrame, profiles_by_day: bool = False) -> PreparedBatch:
+                  programs: DataFrame, sheets: DataFrame, profiles_by_day: bool = False,
+                  keep: tuple[str, ...] = ()) -> PreparedBatch:
     """Key, route, enrich and conform one batch of enrollment rows.
 
     With ``profiles_by_day`` a row gets the latest profile stored up to the day
-    of its own extract instead of the latest of all.
+    of its own extract instead of the latest of all.  ``keep`` names columns of
+    the enrollments that the incoming records take along.
     """
     keyed = with_route_keys(enrollments)
     routed = route_to_sheet(keyed, programs, sheets)
     # What can be told from the row itself is added after the lookups, which move every row.
     ok = routed_rows(routed).select(
         "seq", "student_name_0", "contact_key", "email", "email_key", "program", "session", "workbook",
-        *(["extracted_at"] if profiles_by_day else []))
+        *keep, *(["extracted_at"] if profiles_by_day else []))
     found = enrich(ok, users, grants, join_profile_of_day if profiles_by_day else join_latest_profile)
     headers = checked_broadcast(sheet_registry(sheets).select("program", "session", "headers"))
     incoming = (found.drop("student_name_0", "contact_key").join(headers, ["program", "session"])

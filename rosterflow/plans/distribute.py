@@ -70,16 +70,16 @@ def open_store(spark: SparkSession, root: str, roster_rows: DataFrame, sheets: D
     return store if store.exists() else create_store(spark, root, roster_rows, sheets)
 
 
-def read_roster(spark: SparkSession, store: RosterStore) -> DataFrame:
-    """The stored roster rows."""
-    return store.read(ROSTER, st.ROSTER_SCHEMA)
+def read_roster(spark: SparkSession, store: RosterStore, only: list[list] | None = None) -> DataFrame:
+    """The stored roster rows, of all sheets or ``only`` some."""
+    return store.read(ROSTER, st.ROSTER_SCHEMA, only=only)
 
 
 def stage_merge(store: RosterStore, records: DataFrame, roster: DataFrame, run_id: str,
                 bucket_width: int = DEFAULT_BUCKET_WIDTH):
     """Merge records, selected from a written table, into the roster and stage the sheets that change."""
     merged = materialize(mg.roster_merge(records, roster, bucket_width, written=True).marked)
-    changed = checked_broadcast(merged.where("changed").select(*mg.SHEET).distinct())
+    changed = checked_broadcast(materialize(merged.where("changed").select(*mg.SHEET).distinct()))
     staged = store.stage(ROSTER, st.clustered_by_sheet(merged.join(changed, mg.SHEET, "left_semi")), run_id)
     release(merged)
     return staged
@@ -89,27 +89,36 @@ def _fit(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema])
 
 
+def check_inputs(enrollments: DataFrame, users: DataFrame, grants: DataFrame, programs: DataFrame, sheets: DataFrame) -> None:
+    """Stop before anything is written if a column is missing."""
+    require_columns({"enrollment_extracts": enrollments, "user_extracts": users,
+                     "grant_awards": grants, "program_catalog": programs, "roster_sheets": sheets})
+
+
 def distribute(spark: SparkSession, enrollments: DataFrame, users: DataFrame, grants: DataFrame,
                programs: DataFrame, sheets: DataFrame, store: RosterStore, run_id: str,
-               bucket_width: int = DEFAULT_BUCKET_WIDTH, profiles_by_day: bool = False) -> bool:
+               bucket_width: int = DEFAULT_BUCKET_WIDTH, prepared: tuple[DataFrame, DataFrame] | None = None) -> bool:
     """Distribute one batch into the store.  Returns False if ``run_id`` was
     already applied (nothing is done), True otherwise.
 
-    With ``profiles_by_day`` an enrollment only sees profiles stored up to the
-    day of its own extract.
+    ``prepared`` holds the batch's incoming records and rejects, both written,
+    where that was done for several runs at once.
     """
-    require_columns({"enrollment_extracts": enrollments, "user_extracts": users,
-                     "grant_awards": grants, "program_catalog": programs, "roster_sheets": sheets})
+    check_inputs(enrollments, users, grants, programs, sheets)
     if store.is_applied(run_id):
         return False
-    batch = prepare_batch(enrollments, users, grants, programs, sheets, profiles_by_day)
-    # The enriched records feed the history and several joins of the
-    # merge: write them once instead of re-running the lookups.
-    incoming = materialize(batch.incoming)
+    if prepared is None:
+        batch = prepare_batch(enrollments, users, grants, programs, sheets)
+        # The enriched records feed the history and several joins of the
+        # merge: write them once instead of re-running the lookups.
+        prepared = materialize(batch.incoming), batch.rejects
+    incoming, rejects = prepared
+    # Sheets without records stay as they are.
+    reached = [list(r) for r in incoming.select(*mg.SHEET).distinct().toLocalIterator()]
     store.commit({
-        ROSTER: stage_merge(store, records_from(incoming), read_roster(spark, store), run_id, bucket_width),
+        ROSTER: stage_merge(store, records_from(incoming), read_roster(spark, store, reached), run_id, bucket_width),
         HISTORY: stage_history(store, incoming, run_id),
-        REJECTS: stage_rejects(store, batch.rejects, run_id)}, run_id)
+        REJECTS: stage_rejects(store, rejects, run_id)}, run_id)
     return True
 
 

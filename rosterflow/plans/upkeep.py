@@ -18,11 +18,12 @@ from rosterflow.operators.joins import checked_broadcast
 from rosterflow.operators.route import MISSING_SHEET, sheet_registry
 from rosterflow.plans import distribute as ds
 from rosterflow.plans.batch import prepare_batch, records_from
-from rosterflow.session import materialize
+from rosterflow.session import materialize, release
 from rosterflow.sources import stores as st
 from rosterflow.sources.snapshots import TableSet
 
 WEEK = 7 * 86400
+PERIOD = "period_run"
 NEW_SHEET_HEADERS = ["Full Name", "Email Address", "Organization", "Title", "Phone Number", "Received FSG?",
                      "Grant Amount Received", "Notes"]
 
@@ -48,13 +49,26 @@ def backfill(spark: SparkSession, enrollments: DataFrame, users: DataFrame, gran
     Every period is a run of its own with history and rejects.  A backfill that
     was stopped goes on after the last run that was applied.  The result does
     not depend on ``weeks``.
+
+    What an enrollment brings depends on its day and not on the rosters, so the
+    rows of all periods are routed and looked up together; only the merges
+    follow one another.
     """
-    periods = extract_periods(enrollments, weeks)
-    for (run_id, first), (_, end) in zip(periods, [*periods[1:], (None, None)]):
-        rows = enrollments.where(F.col("seq") >= first)
-        if end is not None:
-            rows = rows.where(F.col("seq") < end)
-        ds.distribute(spark, rows, users, grants, programs, sheets, store, run_id, profiles_by_day=True)
+    ds.check_inputs(enrollments, users, grants, programs, sheets)
+    periods, applied = extract_periods(enrollments, weeks), store.applied_runs()
+    runs = [(run_id, first, end) for (run_id, first), (_, end) in zip(periods, [*periods[1:], (None, None)])
+            if run_id not in applied]
+    if not runs:
+        return
+    spans = F.broadcast(spark.createDataFrame(runs, f"{PERIOD} string, _first long, _end long"))
+    rows = enrollments.join(spans, (F.col("seq") >= F.col("_first")) & (F.col("_end").isNull() | (F.col("seq") < F.col("_end"))))
+    batch = prepare_batch(rows.drop("_first", "_end"), users, grants, programs, sheets, profiles_by_day=True, keep=(PERIOD,))
+    incoming, rejects = materialize(batch.incoming, PERIOD), materialize(batch.rejects, PERIOD)
+    for run_id, _, _ in runs:
+        of_run = F.col(PERIOD) == run_id
+        ds.distribute(spark, enrollments, users, grants, programs, sheets, store, run_id,
+                      prepared=(incoming.where(of_run), rejects.where(of_run)))
+    release(incoming, rejects)
 
 
 # ---------------------------------------------------------------- rows set aside

@@ -108,7 +108,7 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 _STAGED: dict[str, object] = {}
 
 
-def materialize(df):
+def materialize(df, *partition_by):
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Used where one intermediate result feeds several branches of a plan:
@@ -116,14 +116,15 @@ def materialize(df):
     with each reuse.  Unlike ``checkpoint()``, which computes the data a
     second time to save it, the rows are computed once.  The files live on
     shared storage, so a lost executor does not lose them.  ``release``
-    removes them early; the rest go when the process ends.
+    removes them early; the rest go when the process ends.  Readers that want
+    one value of the columns ``partition_by`` read only its files.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/rosterflow-stage/{uuid.uuid4().hex}"
     if not _STAGED:
         atexit.register(_release_all)
     _STAGED[path] = spark.sparkContext._jvm
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").partitionBy(*partition_by).parquet(path)
     staged = spark.read.schema(df.schema).parquet(path)
     staged.staged_path = path
     return staged

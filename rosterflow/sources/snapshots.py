@@ -101,23 +101,31 @@ class TableSet:
     def is_applied(self, run_id: str) -> bool:
         return run_id in self._latest()[1]["runs"]
 
+    def applied_runs(self) -> list[str]:
+        return self._latest()[1]["runs"]
+
     def runs_applied(self) -> int:
-        return len(self._latest()[1]["runs"])
+        return len(self.applied_runs())
 
     def entries(self, table: str) -> list[dict]:
         return self._latest()[1]["tables"].get(table, [])
 
     # ------------------------------------------------------------ reading
 
-    def read(self, table: str, schema: T.StructType | None = None, with_commit: bool = False) -> DataFrame:
+    def read(self, table: str, schema: T.StructType | None = None, with_commit: bool = False,
+             only: list[list] | None = None) -> DataFrame:
         """The table as the highest manifest has it; ``schema`` gives the columns of a table that may be empty.
 
+        ``only`` lists the values of the partitions to read; by default all are read.
         Folders written with other columns or types are brought together: a
         column that some lack is null there, one with several types takes
         their common one.
         """
         by_schema: dict[str, list[str]] = {}
+        wanted = None if only is None else {tuple(v) for v in only}
         for e in self.entries(table):
+            if wanted is not None and tuple(e["values"]) not in wanted:
+                continue
             by_schema.setdefault(e["schema"], []).append(f"{self.root}/{table}/{e['path']}")
         if not by_schema:
             if schema is None:

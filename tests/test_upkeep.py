@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import canon, table_folder
 from rosterflow.operators.enrich import RECORD_FIELDS
@@ -11,6 +12,7 @@ from rosterflow.operators.merge import FIELD_HEADERS, ROSTER_COLUMNS
 from rosterflow.plans import distribute as ds
 from rosterflow.plans import upkeep as up
 from rosterflow.plans import upkeep_queries as uq
+from rosterflow.plans.batch import prepare_batch
 from rosterflow.plans.workbook_queries import grant_workbook_rows
 from rosterflow.sources import tables as tb
 from test_merge_model import model_merge, norm
@@ -66,6 +68,24 @@ def test_backfill_gives_each_enrollment_the_profile_of_its_day(spark, folder, ro
     assert store._latest() == manifest
 
 
+def test_backfill_looks_rows_up_once_and_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
+    names = [tb.ENROLLMENTS, tb.USERS, tb.GRANTS, tb.PROGRAMS, tb.SHEETS, tb.ROSTER]
+    *tables, roster = [tb.read_table(spark, table_folder("sf0.001"), n) for n in names]
+    prepared = []
+    for module in (up, ds):
+        monkeypatch.setattr(module, "prepare_batch", lambda *a, **k: prepared.append(a) or prepare_batch(*a, **k))
+    whole, stopped = [ds.open_store(spark, str(tmp_path / n), roster) for n in ("whole", "stopped")]
+    up.backfill(spark, *tables, whole, weeks=220)
+    assert whole.runs_applied() > 1 and len(prepared) == 1
+    second = up.extract_periods(tables[0], 220)[1][1]
+    up.backfill(spark, tables[0].where(F.col("seq") < second), *tables[1:], stopped, weeks=220)
+    assert stopped.runs_applied() == 1
+    up.backfill(spark, *tables, stopped, weeks=220)
+    assert stopped.applied_runs() == whole.applied_runs()
+    for read in (ds.read_roster, ds.read_history, ds.read_rejects):
+        assert canon(read(spark, stopped).collect()) == canon(read(spark, whole).collect())
+
+
 def test_released_rows_reach_their_new_sheets_once(spark, folder, rows, tmp_path):
     t = {n: tb.read_table(spark, folder, n) for n in rows}
     store = ds.create_store(spark, str(tmp_path / "s"), t[tb.ROSTER], t[tb.SHEETS])
