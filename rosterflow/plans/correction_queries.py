@@ -27,7 +27,7 @@ def join_split_roster_people(spark: SparkSession, folder: str) -> DataFrame:
                                                     *contact_people(*inputs[:2]))
     store = co.CorrectedRosters(spark, new_work_dir(spark, "split_people") + "/rosters")
     store.start(merged)
-    store.correct(after, conflicts)
+    store.correct(after, conflicts, changed=joined)
     return joined
 
 

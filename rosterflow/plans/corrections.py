@@ -36,17 +36,22 @@ class CorrectedRosters(TableSet):
     def start(self, roster: DataFrame) -> None:
         self.commit({ds.ROSTER: self.stage(ds.ROSTER, st.clustered_by_sheet(roster))})
 
-    def correct(self, after: DataFrame, conflicts: DataFrame) -> None:
-        """Make ``after`` the rosters and keep the list of conflicts."""
-        self.commit({ds.ROSTER: stage_changed_sheets(self, self.read(ds.ROSTER, st.ROSTER_SCHEMA), after),
+    def correct(self, after: DataFrame, conflicts: DataFrame, changed: DataFrame | None = None) -> None:
+        """Make ``after`` the rosters and keep the list of conflicts; ``changed`` names the sheets that differ, where known."""
+        self.commit({ds.ROSTER: stage_changed_sheets(self, self.read(ds.ROSTER, st.ROSTER_SCHEMA), after, changed=changed),
                      CONFLICTS: self.stage_anew(CONFLICTS, conflicts)})
 
 
-def stage_changed_sheets(store: TableSet, before: DataFrame, after: DataFrame, run_id: str = "") -> Staged:
-    """Write the sheets of ``after`` that differ from ``before``; sheets without rows afterwards go."""
+def stage_changed_sheets(store: TableSet, before: DataFrame, after: DataFrame, run_id: str = "",
+                         changed: DataFrame | None = None) -> Staged:
+    """Write the sheets of ``after`` that differ from ``before``; sheets without rows afterwards go.
+
+    Rows are compared to find these sheets unless they are known to be ``changed``.
+    """
     before, after = [df.select(*KEYS, F.struct(*mg.ROSTER_VALUES).alias(side)) for df, side in ((before, "_b"), (after, "_a"))]
-    changed = materialize(before.join(after, KEYS, "full_outer").where(~F.col("_b").eqNullSafe(F.col("_a")))
-                          .select(*mg.SHEET).distinct())
+    if changed is None:
+        changed = before.join(after, KEYS, "full_outer").where(~F.col("_b").eqNullSafe(F.col("_a")))
+    changed = materialize(changed.select(*mg.SHEET).distinct())
     rows = after.join(changed, mg.SHEET, "left_semi").select(*KEYS, "_a.*")
     staged = store.stage(ds.ROSTER, st.clustered_by_sheet(rows), run_id)
     return Staged(staged.entries, [list(r) for r in changed.toLocalIterator()])  # no more than there are sheets

@@ -104,6 +104,19 @@ def test_people_on_several_rows_are_joined(spark, folder, rows):
     assert want and canon(cq.join_split_roster_people(spark, folder).collect()) == canon(want)
 
 
+def test_sheets_known_to_change_are_written_without_comparing_rosters(spark, tmp_path):
+    # Made-up rosters of two sheets, one of which loses a row.
+    row = lambda program, pos: (program, "2025 Fall", pos, f"Name {pos}", *[None] * 9)
+    before, after = [spark.createDataFrame([row("P1", 3), row("P2", 3), *more], st.ROSTER_SCHEMA) for more in ([row("P1", 4)], [])]
+    store = co.CorrectedRosters(spark, str(tmp_path / "s"))
+    store.start(before)
+    path = lambda: {e["values"][0]: e["path"] for e in store.entries(ds.ROSTER)}
+    first = path()
+    store.correct(after, spark.createDataFrame([], co.CONFLICT_SCHEMA), changed=before.where("row_pos = 4"))
+    assert canon(store.read(ds.ROSTER, st.ROSTER_SCHEMA).collect()) == canon(after.collect())
+    assert path()["P2"] == first["P2"] and path()["P1"] != first["P1"]
+
+
 def test_a_run_is_taken_back_once(spark, folder, rows, tmp_path):
     inputs = [tb.read_table(spark, folder, n) for n in cq.INPUTS]
     ledger = co.RunLedger(spark, str(tmp_path / "l"))
