@@ -155,17 +155,16 @@ class RunLedger(TableSet):
     def start(self, enrollments: DataFrame, users: DataFrame, grants: DataFrame, programs: DataFrame, sheets: DataFrame,
               roster: DataFrame, run_id: str) -> None:
         """Distribute all enrollments into the roster as one run, and keep where each record went."""
-        batch = prepare_batch(enrollments, users, grants, programs, sheets)
+        batch = prepare_batch(enrollments, users, grants, programs, sheets, keep=("run_id",))
         incoming = materialize(batch.incoming)
-        records = records_from(incoming)
-        result = mg.roster_merge(records, roster, written=True)
-        brought = (records.select("seq", *RECORD_FIELDS).join(result.targets.select("seq", *KEYS), "seq")
-                   .join(enrollments.select("seq", "run_id"), "seq"))
+        # Each record with its row, written once: for the ledger and for the rosters.
+        brought = mg.roster_merge(records_from(incoming, keep=("run_id",)), roster, written=True).targets
+        merged = mg.apply_fold(roster, mg.fold_records(brought))
         raw = enrollments.withColumn(st.ROW_KEY, st.row_fingerprint(enrollments, ENROLLMENT_DATA_COLUMNS))
         self.commit({
-            ds.ROSTER: self.stage(ds.ROSTER, st.clustered_by_sheet(result.merged), run_id),
+            ds.ROSTER: self.stage(ds.ROSTER, st.clustered_by_sheet(merged), run_id),
             ENTERED: self.stage(ENTERED, st.clustered_by_sheet(roster), run_id),
-            BROUGHT: self.stage(BROUGHT, brought.repartitionByRange("run_id", "seq"), run_id),
+            BROUGHT: self.stage(BROUGHT, brought.select("seq", *RECORD_FIELDS, *KEYS, "run_id").repartitionByRange("run_id", "seq"), run_id),
             RAW: self.stage(RAW, st.dedup_keep_first(raw, [st.ROW_KEY]), run_id),
             ds.HISTORY: ds.stage_history(self, incoming, run_id),
             ds.REJECTS: ds.stage_rejects(self, batch.rejects, run_id)}, run_id)
@@ -182,21 +181,20 @@ def withdraw_run(ledger: RunLedger, run_id: str, extracts: DataFrame) -> None:
     of_run = F.col("run_id") == F.lit(run_id)
     brought = ledger.read(BROUGHT)
     gone = materialize(brought.where(of_run).select("seq", *mg.SHEET))
-    sheets = gone.select(*mg.SHEET).distinct()
-    on_sheets = lambda df: df.join(sheets, mg.SHEET, "left_semi")
-    entered = on_sheets(ledger.read(ENTERED, st.ROSTER_SCHEMA))
-    folded = on_sheets(brought.where(~of_run)).groupBy(*KEYS).agg(*mg.first_non_null(RECORD_FIELDS))
+    sheets = materialize(gone.select(*mg.SHEET).distinct())
+    reached = [list(r) for r in sheets.toLocalIterator()]  # no more than there are sheets
+    entered = ledger.read(ENTERED, st.ROSTER_SCHEMA, only=reached)
+    folded = brought.where(~of_run).join(sheets, mg.SHEET, "left_semi").groupBy(*KEYS).agg(*mg.first_non_null(RECORD_FIELDS))
     folded = folded.where(reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in RECORD_FIELDS]))
     raw = ledger.read(RAW)
     raw_gone = materialize(raw.where(of_run).select("seq", st.ROW_KEY))
     others = extracts.where(~of_run)
     copies = (others.withColumn(st.ROW_KEY, st.row_fingerprint(others, ENROLLMENT_DATA_COLUMNS))
               .join(raw_gone.select(st.ROW_KEY), st.ROW_KEY, "left_semi"))
-    history = ledger.read(ds.HISTORY, ds.HISTORY_SCHEMA)
-    of_history = history.select("seq").join(extracts.where(of_run).select("seq"), "seq", "left_semi")
-    rejects = ledger.read(ds.REJECTS, ds.REJECT_SCHEMA).where(of_run).select("seq")
+    of_history = materialize(extracts.where(of_run).select("seq"))
+    rejects = materialize(ledger.read(ds.REJECTS, ds.REJECT_SCHEMA).where(of_run).select("seq"))
     ledger.commit({
-        ds.ROSTER: stage_changed_sheets(ledger, on_sheets(ledger.read(ds.ROSTER, st.ROSTER_SCHEMA)), mg.apply_fold(entered, folded)),
+        ds.ROSTER: stage_changed_sheets(ledger, ledger.read(ds.ROSTER, st.ROSTER_SCHEMA, only=reached), mg.apply_fold(entered, folded)),
         BROUGHT: Staged([], [[run_id]]),
         RAW: [ledger.stage_without(RAW, raw_gone, ["seq"]),
               ledger.stage(RAW, st.dedup_keep_first(copies, [st.ROW_KEY]).select(*raw.columns))],

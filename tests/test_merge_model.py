@@ -179,3 +179,12 @@ def test_records_are_scanned_once_however_many_steps_look_for_names(spark, tmp_p
     mg.plan_targets(spark.read.parquet(str(tmp_path / "records")), rdf)
     scans = [df for df in written if any("/records/" in f for f in df.inputFiles())]
     assert len(scans) == 2  # those that an email can place, and the others
+
+
+def test_targets_keep_what_their_records_carry(spark):
+    roster, records = random_case(random.Random(3), "P01", 0)
+    rdf, cdf = _frames(spark, roster, records)
+    result = mg.roster_merge(cdf.selectExpr("*", "concat('run-', seq) AS run_id"), rdf)
+    targets = result.targets.collect()
+    assert targets and all(t.run_id == f"run-{t.seq}" for t in targets)
+    assert canon(mg.fold_records(result.targets).collect()) == canon(result.folded.collect())
